@@ -114,28 +114,41 @@ _RAW_SESSION_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f
 def external_view(spark: SparkSession, location: str, view: str, spec: TableSpec = WEBSITE_SESSIONS) -> DataFrame:
     """Register ``view`` over the CSV files at ``location``, re-read on every query.
 
-    Files are read in parallel (one task per file split) under the declared
-    schema, never inferred. Quoted empty fields stay empty strings, unquoted
-    ones are NULL. A record with the wrong field count or a value its type
-    cannot hold makes a query of the view fail.
+    An external table (schema and location, storing nothing) holds the raw
+    text columns; the view types them in SQL. Both are resolved again on each
+    query, so files added or removed at ``location`` are seen. Files are read
+    in parallel, one task per file, under the declared schema, never inferred.
+    Quoted empty fields stay empty strings, unquoted ones are NULL. A record
+    with the wrong field count or a value its type cannot hold makes a query of
+    the view fail.
     """
-    raw = (spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in spec.schema.fields]))
-           .option("header", "false").option("multiLine", "true").option("mode", "FAILFAST")
-           .option("quote", '"').option("escape", '"').option("nullValue", X.UNQUOTED_EMPTY)
-           .csv(location))
-    cols = []
+    raw_table = f"{view}_files"
+    columns = ", ".join(f"`{f.name}` STRING" for f in spec.schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS `{raw_table}`")
+    spark.sql(
+        f"CREATE TABLE `{raw_table}` ({columns}) USING csv OPTIONS (header 'false', multiLine 'true', "
+        f"mode 'FAILFAST', quote '\\\"', escape '\\\"', nullValue '\\u0001') LOCATION '{location}'")
+    typed = []
     for f in spec.schema.fields:
-        c = F.col(f.name)
+        c = f"`{f.name}`"
         if isinstance(f.dataType, T.StringType):
-            cols.append(c)
-            continue
-        if isinstance(f.dataType, T.TimestampNTZType):
-            typed = F.to_timestamp_ntz(c, F.lit("y-M-d H:m:s"))
+            typed.append(c)
+        elif isinstance(f.dataType, T.TimestampNTZType):
+            typed.append(f"CASE WHEN {c} = '' THEN NULL ELSE to_timestamp_ntz({c}, 'y-M-d H:m:s') END AS {c}")
         else:
-            typed = F.trim(c).cast(f.dataType)
-        cols.append(F.when(c == "", F.lit(None).cast(f.dataType)).otherwise(typed).alias(f.name))
-    df = raw.select(*cols)
-    df.createOrReplaceTempView(view)
+            typed.append(f"CASE WHEN {c} = '' THEN NULL ELSE CAST(trim({c}) AS {f.dataType.simpleString()}) END AS {c}")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{view}` AS SELECT {', '.join(typed)} FROM `{raw_table}`")
+    return read_external_view(spark, view)
+
+
+def read_external_view(spark: SparkSession, view: str) -> DataFrame:
+    """Query an external view, listing its files anew first.
+
+    Spark caches the file listing of catalog tables; refreshing the external
+    table before the query makes files added or removed since the last query
+    visible, so every query reads the folder as it is now.
+    """
+    spark.sql(f"REFRESH TABLE `{view}_files`")
     return spark.table(view)
 
 
@@ -167,7 +180,7 @@ def direct_csv_load_reconcile(spark: SparkSession, folder: str, buckets: int = 2
     direct = external_view(spark, location, view)
     layout = Layout("hash", "website_session_id")
     wh.write(direct.limit(0), "sessions_direct", layout)
-    wh.append(spark.table(view), "sessions_direct")
+    wh.append(read_external_view(spark, view), "sessions_direct")
 
     checked = checked_exports(records, (WEBSITE_SESSIONS,))
     outcomes = file_outcomes(_session_files(records), checked)
@@ -180,6 +193,7 @@ def direct_csv_load_reconcile(spark: SparkSession, folder: str, buckets: int = 2
         ("original", original.count()),
     ]
     spark.catalog.dropTempView(view)
+    spark.sql(f"DROP TABLE IF EXISTS `{view}_files`")
     return spark.createDataFrame(counts, "method string, rows bigint")
 
 
