@@ -64,3 +64,17 @@ def run_tag(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder path under the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/storefront/{run_tag(spark)}/{label}-{uuid.uuid4().hex[:10]}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when sent to executors.
+
+    Functions that run inside tasks (pandas batch functions, stream state
+    functions) then work on executors that do not have this package
+    installed, with no files to distribute.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
