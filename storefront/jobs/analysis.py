@@ -23,3 +23,21 @@ def approx_top_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.page_transition_rank(shop_frames(spark, folder, ("website_pageviews",))["website_pageviews"])
+
+
+def conversion_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    from storefront.plans import models
+    from storefront.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    t = shop_frames(spark, folder, ("website_sessions", "website_pageviews", "shop_orders"))
+    return models.conversion_propensity(t["website_sessions"], t["website_pageviews"], t["shop_orders"])
+
+
+def refund_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from storefront.plans import models
+    from storefront.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    t = shop_frames(spark, folder, ("order_items", "shop_orders", "website_sessions", "order_item_refunds"))
+    return models.refund_risk(t["order_items"], t["shop_orders"], t["website_sessions"], t["order_item_refunds"])

@@ -62,10 +62,12 @@ def stage_exports(spark: SparkSession, lines: DataFrame, staging: Warehouse) ->
     """Check every export file, write one staging table per table from its
     loaded files (replacing earlier content), and return each file's outcome."""
     records = assembled_records(spark, lines)
-    checked = checked_exports(records)
+    checked = {name: df.persist() for name, df in checked_exports(records).items()}
     outcomes = file_outcomes(records, checked).checkpoint()
     for spec in SHOP_TABLES:
         staging.write(staged_records(checked, outcomes, spec.name), spec.name, Layout("random"))
+    for df in checked.values():
+        df.unpersist()
     return outcomes
 
 

@@ -152,11 +152,12 @@ def activity_bursts(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 
 def ingest_export_files(spark: SparkSession, landing: str, staging: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 64) -> DataFrame:
     """Stage export files as they land, each exactly once, surviving restarts.
 
     ``landing`` receives Parquet files of export lines (file_name, line_no,
-    line), each holding whole export files. Every micro-batch parses, checks
+    line), each holding whole export files; a micro-batch takes up to
+    ``files_per_batch`` of the files that have landed. Every micro-batch parses, checks
     and stages its files exactly as the batch staging does; records of loaded
     files are appended under ``staging/<table>`` and each file's outcome under
     ``staging/_outcomes``. Both are written to folders named by the batch id,
@@ -169,14 +170,14 @@ def ingest_export_files(spark: SparkSession, landing: str, staging: str, checkpo
 
     def stage(batch: DataFrame, epoch: int) -> None:
         records = export_records(batch).persist()
-        checked = checked_exports(records)
+        checked = {name: df.persist() for name, df in checked_exports(records).items()}
         outcomes = file_outcomes(records, checked).persist()
         for spec in SHOP_TABLES:
             (staged_records(checked, outcomes, spec.name).write.mode("overwrite")
              .parquet(f"{staging}/{spec.name}/batch={epoch}"))
         outcomes.write.mode("overwrite").parquet(f"{staging}/_outcomes/batch={epoch}")
-        outcomes.unpersist()
-        records.unpersist()
+        for df in (outcomes, records, *checked.values()):
+            df.unpersist()
 
     lines = read_stream(spark, landing, "file_name string, line_no bigint, line string", files_per_batch)
     run(lines.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
