@@ -10,25 +10,37 @@ from pyspark.sql import functions as F
 from storefront.model import SPECS
 from storefront.operators.layout import Warehouse, load_tables
 from storefront.session import checkpoint_dir, configure, run_tag
-from storefront.sources.tables import read_table, source_fingerprint, table_path
+from storefront.sources.tables import read_table, table_path
 
 # Bytes of the largest table per bucket when the bucket count is derived from data size.
 TARGET_BUCKET_BYTES = 1 << 30
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    row = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-           .agg(F.sum("length").alias("n")).first())
-    return int(row["n"] or 0)
-
-
-def data_sized_buckets(spark: SparkSession, folder: str, names: tuple[str, ...]) -> int:
+def source_stats(spark: SparkSession, folder: str, names: tuple[str, ...]) -> dict[str, tuple[int, str]]:
+    """Per table: total bytes and a digest of its files, sizes and modification
+    times. One metadata-only listing job for all tables (file content is never
+    read); the per-table digest tells whether a stored copy is still current."""
+    paths = [table_path(folder, n) for n in names]
+    table = F.coalesce(*[F.when(F.col("path").contains(f"/{n}.parquet"), F.lit(n)) for n in names])
+    rows = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+            .select(table.alias("t"), "length",
+                    F.xxhash64("path", "length", F.col("modificationTime").cast("long")).alias("h"))
+            .groupBy("t").agg(F.sum("length").alias("bytes"), F.count("*").alias("n"),
+                              F.sum(F.col("h").cast("decimal(38,0)")).alias("s"))
+            .collect())
+    found = {r["t"]: (int(r["bytes"]), f"{r['n']}:{r['s']}") for r in rows}
+    missing = [n for n in names if n not in found]
+    if missing:
+        raise FileNotFoundError(f"no files for {missing} under {folder}")
+    return found
+
+
+def data_sized_buckets(spark: SparkSession, largest_bytes: int) -> int:
     """Bucket count for analytic tables: enough buckets for every core of the
     cluster (capped at 64 for small data) and at most about 1 GiB of the largest
     table per bucket."""
-    largest = max(folder_bytes(spark, table_path(folder, n)) for n in names)
     cores = spark.sparkContext.defaultParallelism
-    return max(2, min(cores, 64), math.ceil(largest / TARGET_BUCKET_BYTES))
+    return max(2, min(cores, 64), math.ceil(largest_bytes / TARGET_BUCKET_BYTES))
 
 
 def session_warehouse(spark: SparkSession, label: str = "wh", buckets: int = 2) -> Warehouse:
@@ -49,10 +61,12 @@ def loaded_warehouse(spark: SparkSession, folder: str, names: tuple[str, ...], *
     Tables already copied from unchanged source files are reused, so repeated
     reports over one folder load it once.
     """
-    buckets = buckets or data_sized_buckets(spark, folder, names)
+    configure(spark)
+    stats = source_stats(spark, folder, names)
+    buckets = buckets or data_sized_buckets(spark, max(b for b, _ in stats.values()))
     wh = session_warehouse(spark, label, buckets)
     frames = {n: read_table(spark, folder, n) for n in names}
-    stamps = {n: f"{table_path(folder, n)}#{source_fingerprint(spark, table_path(folder, n))}" for n in names}
+    stamps = {n: f"{table_path(folder, n)}#{stats[n][1]}" for n in names}
     load_tables(wh, frames, stamps)
     return wh
 

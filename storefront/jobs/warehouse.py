@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.buckets import DEFAULT_BUCKETS, bucket_id
-from storefront.jobs.common import session_warehouse, shop_frames
+from storefront.jobs.common import session_warehouse, shop_frames, source_stats
 from storefront.model import SPECS, Layout
 from storefront.operators import loads, quality
-from storefront.sources.tables import source_fingerprint, table_path
+from storefront.sources.tables import table_path
 
 SHOP = tuple(SPECS)
 
@@ -92,7 +92,8 @@ def refresh_warehouse(spark: SparkSession, folder: str, buckets: int = DEFAULT_B
     equals its source as a multiset, whatever an earlier stopped run left."""
     wh = session_warehouse(spark, label, buckets)
     frames = shop_frames(spark, folder)
-    stamps = {n: f"{table_path(folder, n)}#{source_fingerprint(spark, table_path(folder, n))}" for n in frames}
+    stats = source_stats(spark, folder, tuple(frames))
+    stamps = {n: f"{table_path(folder, n)}#{stats[n][1]}" for n in frames}
     result = loads.refresh(wh, frames, stamps)
     return spark.createDataFrame(result, "table_name string, rows bigint, equal_to_source boolean")
 

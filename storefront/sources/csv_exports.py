@@ -205,3 +205,16 @@ def check_records(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 def staged_columns(spec: TableSpec) -> list[Column]:
     """Checked records cast to the staging types of the table."""
     return [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+
+
+# Records per shop table over all export files, in DuckDB SQL: a line starts a
+# record when the lines before it in its file hold an even number of quotes;
+# header lines and blank lines outside quotes are not records.
+EXPORT_RECORD_COUNTS_SQL = """
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM export_lines),
+q AS (SELECT *, (length(line) - length(replace(line, '"', ''))) % 2 AS q FROM l),
+p AS (SELECT *, COALESCE(SUM(q) OVER (PARTITION BY file_name ORDER BY line_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 AS inside FROM q),
+f AS (SELECT regexp_extract(file_name, '([^/]+)$', 1) AS base FROM p WHERE inside = 0 AND line_no > 1 AND line <> '')
+SELECT CASE WHEN base = 'orders.csv' THEN 'shop_orders' ELSE replace(base, '.csv', '') END AS table_name,
+       CAST(COUNT(*) AS BIGINT) AS rows FROM f GROUP BY 1"""

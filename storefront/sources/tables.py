@@ -33,19 +33,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_shop_tables(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     return {n: read_table(spark, folder, n) for n in (names or tuple(SPECS))}
-
-
-def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the files, sizes and modification times under ``path``.
-
-    Reads file metadata only (the content column is never selected) and folds
-    it into one order-independent number inside Spark, so it tells whether a
-    stored copy is still current without listing files on the driver.
-    """
-    row = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        .select(F.xxhash64("path", "length", F.col("modificationTime").cast("long")).alias("h"))
-        .agg(F.count("*").alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s"))
-        .first()
-    )
-    return f"{row['n']}:{row['s']}"
