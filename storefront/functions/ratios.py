@@ -57,3 +57,14 @@ def rounded_ratio_sql(numerator: str, denominator: str, *, percent: bool = False
         f"(CASE WHEN ({denominator}) = 0 THEN NULL ELSE CAST(((({factor}::HUGEINT * ({numerator})) "
         f"+ ({denominator})) // (2 * ({denominator}))) AS DECIMAL(38,0)) / 100 END)::DECIMAL(18,2)"
     )
+
+
+def sorted_summary(df, *order):
+    """Sort a summary whose rows are bounded by a small dimension (traffic
+    sources, products, calendar days, funnel steps) inside one partition.
+
+    A global sort would first sample the data to pick range boundaries, an
+    extra job that costs more than sorting a few thousand rows in one task.
+    Never use it for results with a row per session, user or item.
+    """
+    return df.coalesce(1).orderBy(*order)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.ratios import rounded_ratio, rounded_ratio_sql
+from storefront.functions.ratios import rounded_ratio, rounded_ratio_sql, sorted_summary
 
 SID = "website_session_id"
 
@@ -57,8 +57,8 @@ def conversion_by_source(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Per traffic source, most sessions first. NULL sources (direct traffic) are
     dropped; the text 'NULL' and case or space variants are separate sources."""
     return (
-        conversion_by(sessions, orders, ["utm_source"], where=F.col("utm_source").isNotNull())
-        .orderBy(F.desc("sessions"), F.asc("utm_source"))
+        sorted_summary(conversion_by(sessions, orders, ["utm_source"], where=F.col("utm_source").isNotNull()),
+                       F.desc("sessions"), F.asc("utm_source"))
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.ratios import rounded_ratio, rounded_ratio_sql
+from storefront.functions.ratios import rounded_ratio, rounded_ratio_sql, sorted_summary
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -34,15 +34,12 @@ def revenue_by_product(items: DataFrame, products: DataFrame, refunds: DataFrame
         .join(refunds.select("order_id", "order_item_id", "refund_amount_usd"),
               ["order_id", "order_item_id"], "left")
     )
-    return (
-        joined.groupBy("product_name")
-        .agg(
-            F.count("order_item_id").alias("items_sold"),
-            F.sum("price_usd").cast(MONEY_SUM).alias("revenue"),
-            F.coalesce(F.sum("refund_amount_usd"), _zero()).cast(MONEY_SUM).alias("refunds"),
-        )
-        .orderBy(F.desc_nulls_first("revenue"), F.asc("product_name"))
+    summary = joined.groupBy("product_name").agg(
+        F.count("order_item_id").alias("items_sold"),
+        F.sum("price_usd").cast(MONEY_SUM).alias("revenue"),
+        F.coalesce(F.sum("refund_amount_usd"), _zero()).cast(MONEY_SUM).alias("refunds"),
     )
+    return sorted_summary(summary, F.desc_nulls_first("revenue"), F.asc("product_name"))
 
 
 REVENUE_BY_PRODUCT_SQL = """
