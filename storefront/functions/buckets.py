@@ -41,8 +41,14 @@ CREATE OR REPLACE MACRO sf_bucket_id(k, n) AS CAST(((sf_signed32(sf_hash_bigint(
 """
 
 
-def bucket_id_sql(relation: str, key: str, buckets: int = DEFAULT_BUCKETS, out: str = "bucket_id") -> str:
-    """A DuckDB SELECT adding ``out`` = the bucket id of ``key`` to ``relation``.
+def hash_sql(relation: str, key: str, out: str = "key_hash") -> str:
+    """A DuckDB SELECT adding ``out`` = Spark's signed 32-bit hash of BIGINT ``key``."""
+    return bucket_id_sql(relation, key, None, out)
+
+
+def bucket_id_sql(relation: str, key: str, buckets: int | None = DEFAULT_BUCKETS, out: str = "bucket_id") -> str:
+    """A DuckDB SELECT adding ``out`` = the bucket id of ``key`` to ``relation``
+    (the signed hash itself when ``buckets`` is None).
 
     The same Murmur3 as the macros above, written as one statement of nested
     selects so it can sit inside a single reference query.
@@ -74,7 +80,6 @@ def bucket_id_sql(relation: str, key: str, buckets: int = DEFAULT_BUCKETS, out:
         sql = f"(SELECT *, {step} FROM {sql})"
     signed = f"(CASE WHEN {key} IS NULL THEN 42 WHEN _r >= 2147483648 THEN _r - {m} ELSE _r END)"
     drop = "_lo, _hi, " + ", ".join(f"_{c}{t}" for t in "12" for c in "abcdes") + ", _f, _g, _h, _r"
-    return (
-        f"SELECT * EXCLUDE ({drop}), CAST((({signed} % {buckets}) + {buckets}) % {buckets} AS INTEGER) AS {out} "
-        f"FROM {sql}"
-    )
+    value = (f"CAST({signed} AS BIGINT)" if buckets is None
+             else f"CAST((({signed} % {buckets}) + {buckets}) % {buckets} AS INTEGER)")
+    return f"SELECT * EXCLUDE ({drop}), {value} AS {out} FROM {sql}"

@@ -88,3 +88,9 @@ def referential_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_key_report(shop_frames(spark, folder, tuple(SPECS)))
+
+
+def bucket_count_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket balance of each hash-laid table at bucket counts 2 to 1024."""
+    frames = shop_frames(spark, folder, HASHED)
+    return audit.bucket_count_profile({s.name: (frames[s.name], s.layout.key) for s in HASHED_TABLES})

@@ -67,7 +67,7 @@ def loaded_warehouse(spark: SparkSession, folder: str, names: tuple[str, ...], *
     wh = session_warehouse(spark, label, buckets)
     frames = {n: read_table(spark, folder, n) for n in names}
     stamps = {n: f"{table_path(folder, n)}#{stats[n][1]}" for n in names}
-    load_tables(wh, frames, stamps)
+    load_tables(wh, frames, stamps, source_bytes={n: stats[n][0] for n in names})
     return wh
 
 

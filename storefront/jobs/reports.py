@@ -20,9 +20,18 @@ def _warehouse(spark: SparkSession, folder: str, *names: str):
     return loaded_warehouse(spark, folder, names)
 
 
-def pageviews_by_device(spark: SparkSession, folder: str) -> DataFrame:
+def pageviews_by_device(spark: SparkSession, folder: str, split_hot_sessions: bool = False) -> DataFrame:
+    """Pageviews per session by device over the bucketed copies.
+
+    By default both tables are read by bucket, so the join runs inside buckets
+    and moves no rows. With ``split_hot_sessions`` the pageview files are read
+    as plain splits instead: per-session counts are partially aggregated in
+    every split and only those counts are shuffled to the session buckets, so
+    a session holding a large share of all pageviews is not read by one task.
+    """
     wh = _warehouse(spark, folder, "website_sessions", "website_pageviews")
-    return traffic.pageviews_by_device(wh.table("website_sessions"), wh.table("website_pageviews"))
+    pageviews = wh.files("website_pageviews") if split_hot_sessions else wh.table("website_pageviews")
+    return traffic.pageviews_by_device(wh.table("website_sessions"), pageviews)
 
 
 def revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:

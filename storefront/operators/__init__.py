@@ -1,0 +1 @@
+"""Operators on tables: layout, loads, audits, quality checks, sketches, graphs."""

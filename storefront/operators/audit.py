@@ -243,3 +243,65 @@ def _default_candidates() -> list[tuple[str, str]]:
 
 
 KEY_PROFILE_SQL = _key_profile_sql(_default_candidates(), DEFAULT_BUCKETS)
+
+
+# Bucket counts the profile tries: powers of two up to 1024.
+CANDIDATE_BUCKETS = tuple(2**i for i in range(1, 11))
+
+
+def bucket_count_profile(tables: dict[str, tuple[DataFrame, str]], candidates: tuple[int, ...] = CANDIDATE_BUCKETS,
+                         threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """For each table and candidate bucket count: the fullest and emptiest
+    bucket (missing buckets count 0), their gap in points of the table, and
+    the verdict.
+
+    Rows are first counted per key hash (partial aggregation absorbs hot keys),
+    then every count is placed in each candidate's bucket; a key holding a
+    large share of the rows keeps the gap high at every bucket count, which
+    tells that a different key or a split of that key is needed.
+    """
+    parts = []
+    for name, (df, key) in tables.items():
+        per_key = df.groupBy(F.hash(F.col(key).cast("bigint")).alias("h")).agg(F.count("*").alias("c"))
+        parts.append(per_key.select(F.lit(name).alias("table_name"), "h", "c"))
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    placed = keys.select("table_name", "h", "c",
+                         F.explode(F.array(*[F.lit(int(n)) for n in candidates])).alias("buckets"))
+    per_bucket = (placed.groupBy("table_name", "buckets", F.pmod(F.col("h"), F.col("buckets")).alias("bucket_id"))
+                  .agg(F.sum("c").alias("rows")))
+    spread = per_bucket.groupBy("table_name", "buckets").agg(
+        F.sum("rows").alias("total"), F.max("rows").alias("largest_rows"),
+        F.min("rows").alias("smallest"), F.count("*").alias("non_empty"))
+    smallest = F.when(F.col("non_empty") < F.col("buckets"), F.lit(0)).otherwise(F.col("smallest"))
+    return (spread.select("table_name", F.col("buckets").cast("int").alias("buckets"),
+                          F.col("largest_rows").cast("bigint").alias("largest_rows"),
+                          smallest.cast("bigint").alias("smallest_rows"),
+                          (F.lit(100.0) * (F.col("largest_rows") - smallest) / F.col("total")).alias("gap_pct"))
+            .withColumn("balance", threshold_label("gap_pct", threshold)))
+
+
+def _bucket_count_profile_sql(tables: list[tuple[str, str]], candidates: tuple[int, ...]) -> str:
+    from storefront.functions.buckets import hash_sql
+
+    keys = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, key_hash, COUNT(*) AS c FROM ({hash_sql(t, k)}) GROUP BY key_hash"
+        for t, k in tables)
+    values = ", ".join(f"({n})" for n in candidates)
+    return f"""
+WITH k AS ({keys}),
+n(buckets) AS (VALUES {values}),
+b AS (SELECT table_name, buckets, ((key_hash % buckets) + buckets) % buckets AS bucket_id, SUM(c) AS rows
+      FROM k, n GROUP BY 1, 2, 3),
+s AS (SELECT table_name, buckets, SUM(rows) AS total, MAX(rows) AS largest, MIN(rows) AS smallest,
+             COUNT(*) AS non_empty FROM b GROUP BY 1, 2)
+SELECT table_name, CAST(buckets AS INTEGER) AS buckets, CAST(largest AS BIGINT) AS largest_rows,
+       CAST(CASE WHEN non_empty < buckets THEN 0 ELSE smallest END AS BIGINT) AS smallest_rows,
+       100.0 * (largest - CASE WHEN non_empty < buckets THEN 0 ELSE smallest END) / total AS gap_pct,
+       CASE WHEN 100.0 * (largest - CASE WHEN non_empty < buckets THEN 0 ELSE smallest END) / total < 10
+            THEN 'OK' ELSE 'SKEW!' END AS balance
+FROM s"""
+
+
+BUCKET_COUNT_PROFILE_SQL = _bucket_count_profile_sql(AUDITED_KEYS, CANDIDATE_BUCKETS)

@@ -64,6 +64,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.fq(name))
 
+    def location(self, name: str) -> str:
+        return self._describe(name)["Location"]
+
+    def files(self, name: str) -> DataFrame:
+        """The table's files read without its bucket spec: plain file splits,
+        so a hot bucket is read by many tasks instead of one."""
+        return self.spark.read.schema(self.table(name).schema).parquet(self.location(name))
+
     # -- writing -----------------------------------------------------------
     def _writer(self, df: DataFrame, layout: Layout, buckets: int, files_per_bucket: int = 1):
         if layout.policy == "hash":
@@ -110,6 +118,10 @@ class Warehouse:
         old table dropped and the copy renamed into its place.
         """
         scratch = f"{name}__relayout"
+        if not self.exists(name) and self.exists(scratch):
+            # An earlier run stopped after dropping the old table: its complete
+            # copy is the table now, so finish that swap first.
+            self.spark.sql(f"ALTER TABLE {self.fq(scratch)} RENAME TO {self.fq(name)}")
         properties = {k: v for k, v in self.properties(name).items() if k != POLICY_PROPERTY}
         self.write(self.table(name), scratch, layout, buckets=buckets, properties=properties)
         self.spark.sql(f"DROP TABLE {self.fq(name)}")
@@ -175,12 +187,19 @@ class Warehouse:
         return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
+# Bytes per writer task when a large table's buckets are split over several writers.
+WRITER_BYTES = 512 * 1024 * 1024
+
+
 def load_tables(warehouse: Warehouse, frames: dict[str, DataFrame], sources: dict[str, str] | None = None,
-                layouts: dict[str, Layout] | None = None) -> dict[str, DataFrame]:
+                layouts: dict[str, Layout] | None = None,
+                source_bytes: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """Write each frame as a warehouse table in its declared layout.
 
     ``sources`` maps a table to a fingerprint of its source; a table whose
     recorded fingerprint and bucket count match is left as it is.
+    ``source_bytes`` sizes the writers: a bucket gets one writer task per
+    ``WRITER_BYTES`` of its share of the table.
     """
     out = {}
     for name, df in frames.items():
@@ -193,5 +212,8 @@ def load_tables(warehouse: Warehouse, frames: dict[str, DataFrame], sources: dic
             if props.get(SOURCE_PROPERTY) == stamp and same_layout:
                 out[name] = warehouse.table(name)
                 continue
-        out[name] = warehouse.write(df, name, layout, properties={SOURCE_PROPERTY: stamp} if stamp else None)
+        size = (source_bytes or {}).get(name, 0)
+        writers = max(1, -(-size // (warehouse.buckets * WRITER_BYTES)))
+        out[name] = warehouse.write(df, name, layout, properties={SOURCE_PROPERTY: stamp} if stamp else None,
+                                    files_per_bucket=writers)
     return out

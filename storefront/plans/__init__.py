@@ -1,0 +1 @@
+"""Reports as functions of DataFrames, independent of where the tables live."""

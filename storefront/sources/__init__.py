@@ -1,0 +1 @@
+"""Readers and writers: Parquet folders, CSV exports, JDBC staging databases."""

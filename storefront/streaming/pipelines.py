@@ -125,7 +125,7 @@ def revenue_by_product(spark: SparkSession, items_source: str, products: DataFra
                        checkpoint: str) -> DataFrame:
     """Running distinct items and revenue per catalog product."""
     items = read_stream(spark, items_source, ORDER_ITEMS.schema).dropDuplicates(["order_item_id"])
-    totals = (items.join(F.broadcast(products.select("product_id", "product_name")), "product_id")
+    totals = (items.join(products.select("product_id", "product_name"), "product_id")
               .groupBy("product_id", "product_name")
               .agg(F.count("*").alias("items"), F.sum("price_usd").cast("decimal(20,2)").alias("revenue")))
     run(_overwrite_each_batch(totals, sink, checkpoint))

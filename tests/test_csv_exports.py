@@ -147,12 +147,16 @@ def test_hand_made_exports_match_reference(spark):
     assert want[("batch_0001/website_sessions.csv", 13)] == "length"
 
 
-def test_real_exports_match_reference(spark, sf001):
-    table = pq.read_table(f"{sf001}/export_lines.parquet").to_pylist()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_real_exports_match_reference(spark, scale):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    table = pq.read_table(f"{folder}/export_lines.parquet").to_pylist()
     files = {}
     for r in sorted(table, key=lambda r: (r["file_name"], r["line_no"])):
         files.setdefault(r["file_name"], []).append(r["line"])
-    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
+    lines = spark.read.parquet(f"{folder}/export_lines.parquet")
     assert spark_reasons(spark, lines) == reference_reasons(files)
 
 

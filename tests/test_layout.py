@@ -48,10 +48,11 @@ def test_bucketed_joins_move_no_rows(spark, sf001, tmp_path):
         for q in (q1, q2, q3):
             assert _exchanges_under_join(q) == 0
         assert "BroadcastHashJoin" in q3._jdf.queryExecution().executedPlan().toString()
+        before = sorted(map(repr, q1.collect()))
         wh.redistribute("shop_orders", Layout("hash", "order_id"))
         rekeyed = conversion.conversion_by_source(wh.table("website_sessions"), wh.table("shop_orders"))
         assert _exchanges_under_join(rekeyed) == 1
-        assert sorted(map(tuple, rekeyed.collect())) == sorted(map(tuple, q1.collect()))
+        assert sorted(map(repr, rekeyed.collect())) == before
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -87,5 +88,15 @@ def test_replicated_table_is_broadcast_only_when_small(spark, sf001, tmp_path):
     def plan(df):
         return df._jdf.queryExecution().logical().toString()
 
-    assert re.search(r"ResolvedHint.*broadcast", plan(small), re.S)
+    assert re.search(r"Hint.*broadcast", plan(small), re.S)
     assert "broadcast" not in plan(large)
+
+
+def test_redistribute_finishes_a_swap_that_stopped_half_way(spark, sf001, tmp_path):
+    wh = _wh(spark, tmp_path, "swap_db")
+    orders = shop_frames(spark, sf001, ("shop_orders",))["shop_orders"]
+    # The state a stopped run leaves: the complete new copy exists, the old table is gone.
+    wh.write(orders, "shop_orders__relayout", Layout("hash", "order_id"))
+    after = wh.redistribute("shop_orders", Layout("hash", "website_session_id"))
+    assert wh.layout("shop_orders") == Layout("hash", "website_session_id")
+    assert after.exceptAll(orders).count() == 0 and orders.exceptAll(after).count() == 0

@@ -41,6 +41,7 @@ CASES = [
     (audits.balance_verdict, audit.BALANCE_VERDICT_SQL),
     (audits.distribution_audit, audit.DISTRIBUTION_AUDIT_SQL),
     (audits.key_profile, audit.KEY_PROFILE_SQL),
+    (audits.bucket_count_profile, audit.BUCKET_COUNT_PROFILE_SQL),
     (audits.table_row_counts, audit.TABLE_ROW_COUNTS_SQL),
     (audits.constraint_check, quality.CONSTRAINT_CHECK_SQL),
     (audits.referential_orphans, quality.REFERENTIAL_ORPHANS_SQL),
