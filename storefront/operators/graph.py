@@ -8,8 +8,8 @@ tasks; each task emits the pairs inside its sorted slice, and the pairs that
 cross slice boundaries are rebuilt from each slice's first and last row, a
 table of two rows per task.
 
-PageRank is then power iteration over DataFrames with the dangling mass spread
-evenly, checkpointed every few rounds to keep the plan short.
+PageRank is then power iteration over DataFrames, several rounds per plan,
+checkpointed between steps to keep the plan short.
 """
 
 from __future__ import annotations
@@ -83,46 +83,65 @@ def transitions(pageviews: DataFrame, slices: int | None = None) -> DataFrame:
     return inner.unionByName(crossing).groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-              max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+# Largest rank vector (16 bytes per node: id and value) sent to every task.
+BROADCAST_RANK_BYTES = 64 * 1024 * 1024
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
+              max_rounds: int = 2000, rounds_per_step: int = 10) -> DataFrame:
     """PageRank of ``nodes`` (column ``node``) over weighted ``edges`` (src, dst, weight).
 
     rank(b) = (1 - d)/N + d * (sum_a rank(a) * w(a,b) / out(a) + D/N), where D
-    is the rank held by nodes without out-links. Iterates until the L1 change
-    is below ``tolerance``.
+    is the rank held by nodes without out-links. That vector equals x / sum(x)
+    for the solution of x = 1 + d * M x, in which the dangling mass is simply
+    dropped: summing both equations shows the scale factors agree. Iterating x
+    needs no global sum per round, so ``rounds_per_step`` rounds are chained in
+    one plan and checkpointed together; iteration stops when a step changes x
+    by less than ``tolerance`` relative to its total.
+
+    Nodes are numbered, so a round carries (id, x) pairs only. When the node
+    count proves the vector fits in ``BROADCAST_RANK_BYTES`` it is broadcast
+    to the tasks holding the links, leaving one shuffle per round (summing
+    contributions by target); otherwise both joins shuffle. Nodes with no
+    in-link keep x = 1 and are not carried.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+    ids = nodes.select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
+    n = ids.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    links = (edges.join(out, "src").select(F.col("src").alias("node"), "dst",
-                                           (F.col("weight") / F.col("out")).alias("p")).checkpoint())
-    flagged = (nodes.join(out.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-               .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")).checkpoint())
-    ranks = flagged.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
-    d_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_rounds):
-        contrib = links.join(ranks.select("node", "rank"), "node").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c"))
-        base = (1.0 - damping) / n + damping * d_mass / n
-        new = (flagged.join(contrib, "node", "left")
-               .select("node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        # One action per round: the L1 change and the next round's dangling mass.
-        stats = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
-                      F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("d_mass"))
-                 .first())
-        ranks.unpersist()
-        ranks, d_mass = new, stats["d_mass"] or 0.0
-        if stats["change"] < tolerance:
+    links = (edges.join(out, "src")
+             .join(ids.select(F.col("node").alias("src"), F.col("id").alias("a")), "src")
+             .join(ids.select(F.col("node").alias("dst"), F.col("id").alias("b")), "dst")
+             .select("a", "b", (F.col("weight") / F.col("out")).alias("p")).checkpoint())
+    small = n * 16 <= BROADCAST_RANK_BYTES
+
+    def spread(x: DataFrame) -> DataFrame:
+        side = F.broadcast(x) if small else x
+        return (links.join(side.withColumnRenamed("id", "a"), "a", "left")
+                .groupBy(F.col("b").alias("id"))
+                .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.coalesce("x", F.lit(1.0)) * F.col("p"))).alias("x")))
+
+    x = spark.createDataFrame([], "id bigint, x double")
+    done = 0
+    while done < max_rounds:
+        step = x
+        for _ in range(rounds_per_step):
+            step = spread(step)
+        step = step.checkpoint()
+        done += rounds_per_step
+        change = (step.join(x.withColumnRenamed("x", "old"), "id", "full")
+                  .agg(F.sum(F.abs(F.coalesce("x", F.lit(1.0)) - F.coalesce("old", F.lit(1.0)))).alias("d"),
+                       F.sum(F.coalesce("x", F.lit(1.0))).alias("t")).first())
+        x = step
+        if change["t"] is None or change["d"] <= tolerance * change["t"]:
             break
-    return ranks.select("node", "rank")
+    full = ids.join(x, "id", "left").select("node", F.coalesce("x", F.lit(1.0)).alias("x")).checkpoint()
+    total = full.agg(F.sum("x")).first()[0]
+    return full.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def page_transition_rank(pageviews: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def page_transition_rank(pageviews: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
     """PageRank of every URL in the graph of consecutive pageviews within sessions."""
     kept = pageviews.where(F.col(SID).isNotNull() & F.col("created_at").isNotNull()
                            & F.col("pageview_url").isNotNull())
