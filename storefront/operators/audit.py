@@ -255,14 +255,19 @@ def bucket_count_profile(tables: dict[str, tuple[DataFrame, str]], candidates: t
     bucket (missing buckets count 0), their gap in points of the table, and
     the verdict.
 
-    Rows are first counted per key hash (partial aggregation absorbs hot keys),
-    then every count is placed in each candidate's bucket; a key holding a
-    large share of the rows keeps the gap high at every bucket count, which
-    tells that a different key or a split of that key is needed.
+    Every candidate divides the largest one, so a row's bucket under any
+    candidate follows from its bucket under the largest: rows are counted per
+    bucket of the largest candidate only (at most that many groups per table,
+    aggregated before any shuffle), and those counts are folded into each
+    candidate. A key holding a large share of the rows keeps the gap high at
+    every bucket count, which tells that another key or a split is needed.
     """
+    base = max(candidates)
+    if any(base % n for n in candidates):
+        raise ValueError("every candidate bucket count must divide the largest")
     parts = []
     for name, (df, key) in tables.items():
-        per_key = df.groupBy(F.hash(F.col(key).cast("bigint")).alias("h")).agg(F.count("*").alias("c"))
+        per_key = df.groupBy(bucket_id(key, base).alias("h")).agg(F.count("*").alias("c"))
         parts.append(per_key.select(F.lit(name).alias("table_name"), "h", "c"))
     keys = parts[0]
     for p in parts[1:]:
