@@ -199,3 +199,14 @@ def test_external_view_keeps_quoted_empty_and_fails_on_bad_files(spark, tmp_path
         f.write("3,not a time,1,0,a,b,c,d,e\n")
     with pytest.raises(Exception):
         exports.read_external_view(spark, "v_sessions").collect()
+
+
+def test_exports_reach_the_staging_database_from_loaded_files_only(spark, sf001):
+    from storefront.jobs import staging_db
+
+    outcomes = exports.stage_csv_exports(spark, sf001).collect()
+    want = {}
+    for r in outcomes:
+        want[r.table_name] = want.get(r.table_name, 0) + (r.rows if r.status == "loaded" else 0)
+    got = {r.table_name: r.rows for r in staging_db.exports_to_staging_db(spark, sf001).collect()}
+    assert got == {name: want.get(name, 0) for name in got}
