@@ -61,6 +61,13 @@ def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
 
     Blank lines outside quotes are dropped; the header record is kept and
     flagged so callers can count or check it.
+
+    Lines are shuffled twice: once into chunks (file, line_no div chunk_lines)
+    sorted by line number, and once into records. Within a chunk, each line's
+    quote parity and the last record start so far are computed for both
+    possible parities entering the chunk; the small table of per-chunk totals
+    then settles the real entering parity and the last start carried in from
+    earlier chunks, and is joined back to the lines.
     """
     clean = F.regexp_replace(F.col("line"), "\r$", "")
     clean = F.when(F.col("line_no") == 1, F.regexp_replace(clean, "^\ufeff", "")).otherwise(clean)
@@ -72,22 +79,28 @@ def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    local = base.withColumn("q_before", F.coalesce(F.sum("q").over(before), F.lit(0)))
-
-    chunks = local.groupBy("file_name", "chunk").agg(F.sum("q").alias("q_total"))
-    previous = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("q_carry", F.coalesce(F.sum("q_total").over(previous), F.lit(0)))
-
-    starts = local.join(chunks.select("file_name", "chunk", "q_carry"), ["file_name", "chunk"]).withColumn(
-        "starts", ((F.col("q_before") + F.col("q_carry")) % 2) == 0)
-    starts = starts.withColumn(
-        "local_start", F.max(F.when(F.col("starts"), F.col("line_no"))).over(upto))
-    last_start = starts.groupBy("file_name", "chunk").agg(
-        F.max(F.when(F.col("starts"), F.col("line_no"))).alias("chunk_last_start"))
-    last_start = last_start.withColumn(
-        "start_carry", F.max("chunk_last_start").over(previous))
-    located = starts.join(last_start.select("file_name", "chunk", "start_carry"), ["file_name", "chunk"]).select(
-        "file_name", "line_no", "line", F.coalesce("local_start", "start_carry").alias("first_line"))
+    even_start = (F.coalesce(F.sum("q").over(before), F.lit(0)) % 2) == 0
+    local = base.select(
+        "file_name", "chunk", "line_no", "line", "q",
+        # the line starts a record if the chunk is entered outside (even) / inside (odd) quotes
+        even_start.alias("starts_even"), (~even_start).alias("starts_odd"),
+    ).select(
+        "*",
+        F.max(F.when(F.col("starts_even"), F.col("line_no"))).over(upto).alias("last_even"),
+        F.max(F.when(F.col("starts_odd"), F.col("line_no"))).over(upto).alias("last_odd"),
+    )
+
+    chunks = local.groupBy("file_name", "chunk").agg(
+        F.sum("q").alias("q_total"), F.max("last_even").alias("end_even"), F.max("last_odd").alias("end_odd"))
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("odd_in", (F.coalesce(F.sum("q_total").over(earlier), F.lit(0)) % 2) == 1)
+    chunks = chunks.withColumn("end", F.when(F.col("odd_in"), F.col("end_odd")).otherwise(F.col("end_even")))
+    chunks = chunks.select("file_name", "chunk", "odd_in", F.max("end").over(earlier).alias("start_carry"))
+
+    located = local.join(chunks, ["file_name", "chunk"]).select(
+        "file_name", "line_no", "line",
+        F.coalesce(F.when(F.col("odd_in"), F.col("last_odd")).otherwise(F.col("last_even")),
+                   F.col("start_carry")).alias("first_line"))
 
     records = located.groupBy("file_name", "first_line").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
