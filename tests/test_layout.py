@@ -100,3 +100,19 @@ def test_redistribute_finishes_a_swap_that_stopped_half_way(spark, sf001, tmp_pa
     after = wh.redistribute("shop_orders", Layout("hash", "website_session_id"))
     assert wh.layout("shop_orders") == Layout("hash", "website_session_id")
     assert after.exceptAll(orders).count() == 0 and orders.exceptAll(after).count() == 0
+
+
+def test_catalog_statistics_of_orders(spark, sf001):
+    from duck import connect
+    from storefront.jobs import warehouse
+
+    got = {r.column_name: r for r in warehouse.analyze_table_stats(spark, sf001).collect()}
+    con = connect(sf001)
+    for column in ("order_id", "created_at", "website_session_id", "user_id", "primary_product_id",
+                   "items_purchased", "price_usd", "cogs_usd"):
+        rows, nulls, lo, hi, distinct = con.execute(
+            f"SELECT COUNT(*), COUNT(*) - COUNT({column}), CAST(MIN({column}) AS VARCHAR), "
+            f"CAST(MAX({column}) AS VARCHAR), COUNT(DISTINCT {column}) FROM shop_orders").fetchone()
+        r = got[column]
+        assert (r.rows, r.nulls, r.min_value, r.max_value) == (rows, nulls, lo, hi)
+        assert abs(r.distinct_estimate - distinct) <= 0.1 * distinct
