@@ -127,3 +127,8 @@ def late_pageview_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.cohort_retention(shop_frames(spark, folder, ("website_sessions",))["website_sessions"])
+
+
+def funnel_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_frames(spark, folder, ("website_sessions", "website_pageviews"))
+    return traffic.funnel_by_source(t["website_sessions"], t["website_pageviews"])

@@ -148,6 +148,63 @@ SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(sessions AS BIGINT) AS se
        {rounded_ratio_sql('sessions', 'total', percent=True)} AS pct_of_all FROM a, t"""
 
 
+def _reached_steps(pageviews: DataFrame) -> DataFrame:
+    """Distinct (session, step_no) pairs: step 1 for any pageview, other steps
+    when the URL equals the step's path (step 3: starts with '/toy/')."""
+    url = F.col("pageview_url")
+    step = F.when(url == "/catalog", 2).when(url.startswith("/toy/"), 3).when(url == "/basket", 4) \
+        .when(url == "/delivery", 5).when(url == "/payment", 6).when(url == "/order-complete", 7)
+    return (pageviews.where(F.col(SID).isNotNull())
+            .select(SID, F.explode(F.array_compact(F.array(F.lit(1), step))).alias("step_no"))
+            .distinct())
+
+
+def funnel_by_source(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """The checkout funnel per traffic source and device (NULLs are groups).
+
+    Each (source, device) group of a session's rows gets every step its
+    pageviews reach; ``pct_of_all`` is the share of the group's sessions with
+    any pageview. Pageviews are first reduced to distinct (session, step)
+    pairs, at most seven per session, before meeting the sessions.
+    """
+    groups = (sessions.where(F.col(SID).isNotNull())
+              .select("utm_source", "device_type", SID).distinct())
+    counted = (groups.join(_reached_steps(pageviews), SID)
+               .groupBy("utm_source", "device_type", "step_no").agg(F.count("*").alias("sessions")))
+    # At most seven (step, count) entries per group, gathered into a map so
+    # missing steps read 0 and NULL groups need no join.
+    per_group = counted.groupBy("utm_source", "device_type").agg(
+        F.map_from_entries(F.collect_list(F.struct("step_no", "sessions"))).alias("m"))
+    steps = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(label).alias("label")) for n, label, _ in FUNNEL_STEPS])
+    rows = per_group.select("utm_source", "device_type", "m", F.explode(steps).alias("s"))
+    sessions_at = F.coalesce(F.col("m")[F.col("s.n")], F.lit(0)).cast("bigint")
+    base = F.coalesce(F.col("m")[F.lit(1)], F.lit(0)).cast("bigint")
+    return rows.select("utm_source", "device_type", F.col("s.n").cast("int").alias("step_no"),
+                       F.col("s.label").alias("step"), sessions_at.alias("sessions"),
+                       rounded_ratio(sessions_at, base, percent=True).alias("pct_of_all"))
+
+
+FUNNEL_BY_SOURCE_SQL = f"""
+WITH steps(step_no, step) AS (VALUES (1, 'any'), (2, '/catalog'), (3, '/toy/'), (4, '/basket'),
+                                     (5, '/delivery'), (6, '/payment'), (7, '/order-complete')),
+g AS (SELECT DISTINCT utm_source, device_type, website_session_id FROM website_sessions
+      WHERE website_session_id IS NOT NULL),
+p AS (SELECT website_session_id, pageview_url FROM website_pageviews WHERE website_session_id IS NOT NULL),
+r AS (SELECT DISTINCT p.website_session_id, st.step_no FROM steps st JOIN p ON
+        st.step_no = 1 OR (st.step_no = 3 AND starts_with(p.pageview_url, '/toy/'))
+        OR (st.step_no NOT IN (1, 3) AND p.pageview_url = st.step)),
+c AS (SELECT utm_source, device_type, step_no, COUNT(*) AS sessions FROM g JOIN r
+      ON g.website_session_id = r.website_session_id GROUP BY 1, 2, 3),
+k AS (SELECT DISTINCT utm_source, device_type FROM c),
+f AS (SELECT k.utm_source, k.device_type, st.step_no, st.step, COALESCE(c.sessions, 0) AS sessions
+      FROM k CROSS JOIN steps st LEFT JOIN c ON c.utm_source IS NOT DISTINCT FROM k.utm_source
+        AND c.device_type IS NOT DISTINCT FROM k.device_type AND c.step_no = st.step_no),
+b AS (SELECT utm_source, device_type, sessions AS base FROM f WHERE step_no = 1)
+SELECT f.utm_source, f.device_type, CAST(f.step_no AS INTEGER) AS step_no, f.step,
+       CAST(f.sessions AS BIGINT) AS sessions, {rounded_ratio_sql('f.sessions', 'b.base', percent=True)} AS pct_of_all
+FROM f JOIN b ON f.utm_source IS NOT DISTINCT FROM b.utm_source AND f.device_type IS NOT DISTINCT FROM b.device_type"""
+
+
 def top_sessions_by_pageviews(pageviews: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` sessions with the most distinct pageviews, ranked 1..n
     (ties by session id). Per-partition top-n, then a merge of n rows each."""

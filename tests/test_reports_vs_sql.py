@@ -32,6 +32,7 @@ CASES = [
     (reports.session_depth_histogram, traffic.SESSION_DEPTH_HISTOGRAM_SQL),
     (reports.landing_page_performance, traffic.LANDING_PAGE_PERFORMANCE_SQL),
     (reports.checkout_funnel, traffic.CHECKOUT_FUNNEL_SQL),
+    (reports.funnel_by_source, traffic.FUNNEL_BY_SOURCE_SQL),
     (reports.top_sessions_by_pageviews, traffic.TOP_SESSIONS_BY_PAGEVIEWS_SQL),
     (reports.top_pageview_urls, traffic.TOP_PAGEVIEW_URLS_SQL),
     (reports.late_pageview_report, traffic.LATE_PAGEVIEW_REPORT_SQL),
