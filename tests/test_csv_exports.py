@@ -8,6 +8,7 @@ from decimal import Decimal, InvalidOperation
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storefront.jobs import exports
 from storefront.model import SPEC_BY_EXPORT_FILE
@@ -17,6 +18,7 @@ from storefront.sources import csv_exports as X
 INT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
 DEC = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
 TS = re.compile(r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$")
+WEBSITE_TS = T.TimestampNTZType()
 
 
 def _readable(value, dtype):
@@ -210,3 +212,22 @@ def test_exports_reach_the_staging_database_from_loaded_files_only(spark, sf001)
         want[r.table_name] = want.get(r.table_name, 0) + (r.rows if r.status == "loaded" else 0)
     got = {r.table_name: r.rows for r in staging_db.exports_to_staging_db(spark, sf001).collect()}
     assert got == {name: want.get(name, 0) for name in got}
+
+
+def test_session_values_parse_as_written(spark, sf001):
+    from storefront.jobs import operators
+
+    rows = operators.parse_session_values(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        if r.user_id_text is None:
+            assert r.user_id is None
+        if r.user_id is not None:
+            assert int(r.user_id_text) == r.user_id
+        if r.created_at is not None:
+            m = TS.match(r.created_at_text)
+            assert m and tuple(int(g) for g in m.groups()) == (
+                r.created_at.year, r.created_at.month, r.created_at.day,
+                r.created_at.hour, r.created_at.minute, r.created_at.second)
+        elif r.created_at_text is not None:
+            assert not _readable(r.created_at_text, WEBSITE_TS)

@@ -3,7 +3,7 @@
 import pytest
 
 from duck import connect, same_rows
-from storefront.jobs import audits, conversion, reports, warehouse
+from storefront.jobs import audits, conversion, operators, reports, warehouse
 from storefront.operators import audit, loads, quality
 from storefront.plans import conversion as conv
 from storefront.plans import sales, traffic
@@ -56,6 +56,21 @@ CASES = [
     (warehouse.transfer_to_warehouse, audit.TABLE_ROW_COUNTS_SQL),
     (warehouse.filtered_load, loads.FILTERED_LOAD_SQL),
     (warehouse.dedup_exact_rows, quality.DEDUP_EXACT_ROWS_SQL),
+    (operators.table_scan, operators.TABLE_SCAN_SQL),
+    (operators.project_alias, operators.PROJECT_ALIAS_SQL),
+    (operators.filter_not_null, operators.FILTER_NOT_NULL_SQL),
+    (operators.join_inner, operators.JOIN_INNER_SQL),
+    (operators.join_left, operators.JOIN_LEFT_SQL),
+    (operators.join_left_composite, operators.JOIN_LEFT_COMPOSITE_SQL),
+    (operators.join_broadcast, operators.JOIN_BROADCAST_SQL),
+    (operators.join_colocated, operators.JOIN_COLOCATED_SQL),
+    (operators.count_all, operators.COUNT_ALL_SQL),
+    (operators.group_count, operators.GROUP_COUNT_SQL),
+    (operators.count_distinct, operators.COUNT_DISTINCT_SQL),
+    (operators.sum_decimal, operators.SUM_DECIMAL_SQL),
+    (operators.min_max_total, operators.MIN_MAX_TOTAL_SQL),
+    (operators.order_by, operators.ORDER_BY_SQL),
+    (operators.join_redistributed, operators.JOIN_INNER_SQL),
 ]
 
 
