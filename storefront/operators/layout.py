@@ -22,7 +22,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.functions.buckets import DEFAULT_BUCKETS
+from storefront.functions.buckets import DEFAULT_BUCKETS, bucket_id
 from storefront.model import SPECS, Layout
 from storefront.session import configure
 
@@ -79,10 +79,13 @@ class Warehouse:
             if files_per_bucket > 1:
                 # Spread a bucket over several writer tasks by a deterministic
                 # salt of the whole row, so a hot key does not land in one task
-                # and a retried task writes the same rows.
+                # and a retried task writes the same rows. Range partitioning on
+                # (bucket, salt) keeps each task to about one bucket, hence one
+                # or two files per task.
                 salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
-                df = df.repartition(buckets * files_per_bucket, key, salt)
+                df = df.repartitionByRange(buckets * files_per_bucket, bucket_id(key, buckets), salt)
             else:
+                # Same hash and modulus as the bucketed writer: one bucket per task.
                 df = df.repartition(buckets, key)
             return df.write.bucketBy(buckets, layout.key).sortBy(layout.key)
         if layout.policy == "random":

@@ -116,3 +116,12 @@ def test_catalog_statistics_of_orders(spark, sf001):
         r = got[column]
         assert (r.rows, r.nulls, r.min_value, r.max_value) == (rows, nulls, lo, hi)
         assert abs(r.distinct_estimate - distinct) <= 0.1 * distinct
+
+
+def test_buckets_split_over_several_writers_keep_placement(spark, sf001, tmp_path):
+    wh = _wh(spark, tmp_path, "salted_db", 4)
+    pv = shop_frames(spark, sf001, ("website_pageviews",))["website_pageviews"]
+    stored = wh.write(pv, "website_pageviews", Layout("hash", "website_session_id"), files_per_bucket=3)
+    file_bucket = F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{5})(\.c\d+)?\.", 1).cast("int")
+    assert stored.where(file_bucket != bucket_id("website_session_id", 4)).count() == 0
+    assert stored.exceptAll(pv).count() == 0 and pv.exceptAll(stored).count() == 0
