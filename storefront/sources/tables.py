@@ -29,7 +29,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
         for f in spec.schema.fields
     ])
-
-
-def read_shop_tables(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
-    return {n: read_table(spark, folder, n) for n in (names or tuple(SPECS))}
