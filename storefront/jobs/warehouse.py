@@ -65,7 +65,7 @@ def analyze_table_stats(spark: SparkSession, folder: str, buckets: int = DEFAULT
              Layout("hash", "website_session_id"))
     wh.analyze("shop_orders")
     table = wh.table("shop_orders")
-    rows = int(wh._describe("shop_orders")["Statistics"].split(" bytes, ")[1].split(" rows")[0])
+    rows = wh.row_count_statistic("shop_orders")
     catalog = []
     for c in table.columns:
         st = wh.column_statistics("shop_orders", c)

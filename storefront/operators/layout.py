@@ -168,6 +168,12 @@ class Warehouse:
         m = re.match(r"(\d+) bytes", stats)
         return int(m.group(1)) if m else None
 
+    def row_count_statistic(self, name: str) -> int | None:
+        """Rows recorded in the catalog by the last ``ANALYZE``."""
+        stats = self._describe(name).get("Statistics") or ""
+        m = re.search(r"(\d+) rows", stats)
+        return int(m.group(1)) if m else None
+
     def analyze(self, name: str) -> None:
         """Collect table and per-column statistics into the catalog."""
         self.spark.sql(f"ANALYZE TABLE {self.fq(name)} COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -34,6 +34,7 @@ def _pageviews(spark, rows):
 
 
 def test_golden_conversion_pageviews_revenue(spark):
+    # Made-up shop rows for the test: repeats, NULLs, the text 'NULL', orphans.
     sessions = _sessions(spark, [(1, "gsearch", "desktop"), (2, "gsearch", "mobile"), (3, "gsearch", "desktop"),
                                  (4, "bsearch", "mobile"), (5, None, "desktop"), (6, "NULL", None)])
     orders = _orders(spark, [(10, 1), (11, 1), (12, 5), (13, 99)])
@@ -77,6 +78,7 @@ def test_url_host(spark):
 
 
 def test_published_skews_and_edge_cases(spark):
+    # Per-bucket counts fed straight to the audits; the last two are made up.
     cases = [(1, 3), (236511, 236360), (593999, 594125), (16166, 16147), (19955, 20070), (831, 900), (55, 45),
              (100, None)]
     rows = []
