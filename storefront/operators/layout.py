@@ -168,6 +168,27 @@ class Warehouse:
         m = re.match(r"(\d+) bytes", stats)
         return int(m.group(1)) if m else None
 
+    def bucket_bytes(self, name: str) -> list[int]:
+        """Stored bytes per bucket of a hash-laid table, from file metadata
+        only (no data is read); one number per bucket, empty buckets 0."""
+        count = self.bucket_count(name)
+        if not count:
+            return []
+        sizes = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .option("recursiveFileLookup", "true").load(self.location(name))
+                 .select(F.regexp_extract("path", r"_(\d{5})(\.c\d+)?\.[^/]*$", 1).cast("int").alias("b"),
+                         "length")
+                 .groupBy("b").agg(F.sum("length").alias("n")).collect())
+        found = {r["b"]: int(r["n"]) for r in sizes}
+        return [found.get(b, 0) for b in range(count)]
+
+    def has_hot_bucket(self, name: str, factor: float = 4.0) -> bool:
+        """Whether the largest stored bucket exceeds ``factor`` times the median."""
+        sizes = sorted(self.bucket_bytes(name))
+        if not sizes:
+            return False
+        return sizes[-1] > factor * max(sizes[len(sizes) // 2], 1)
+
     def row_count_statistic(self, name: str) -> int | None:
         """Rows recorded in the catalog by the last ``ANALYZE``."""
         stats = self._describe(name).get("Statistics") or ""

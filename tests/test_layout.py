@@ -125,3 +125,15 @@ def test_buckets_split_over_several_writers_keep_placement(spark, sf001, tmp_pat
     file_bucket = F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{5})(\.c\d+)?\.", 1).cast("int")
     assert stored.where(file_bucket != bucket_id("website_session_id", 4)).count() == 0
     assert stored.exceptAll(pv).count() == 0 and pv.exceptAll(stored).count() == 0
+
+
+def test_hot_bucket_is_detected_from_file_sizes(spark, sf001, tmp_path):
+    wh = _wh(spark, tmp_path, "hot_db", 8)
+    pv = shop_frames(spark, sf001, ("website_pageviews",))["website_pageviews"]
+    wh.write(pv, "balanced", Layout("hash", "website_pageview_id"))
+    assert not wh.has_hot_bucket("balanced")
+    # Made-up skew for the test: every row moved onto one session id.
+    hot = pv.withColumn("website_session_id", F.lit(1).cast("bigint"))
+    wh.write(hot.unionByName(pv), "skewed", Layout("hash", "website_session_id"))
+    assert wh.has_hot_bucket("skewed")
+    assert len(wh.bucket_bytes("skewed")) == 8
