@@ -131,8 +131,11 @@ def split_fields(records: DataFrame, spec: TableSpec) -> DataFrame:
     """
     n = len(spec.columns)
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(n)])
+    # A small input buffer: the parser allocates one per record, and longer
+    # records are read in several refills.
     options = {"mode": "PERMISSIVE", "quote": '"', "escape": '"', "nullValue": UNQUOTED_EMPTY,
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "inputBufferSize": "4096"}
     return records.select(
         "file_name", "table_name", "first_line",
         field_count(F.col("text")).alias("fields"),
