@@ -86,8 +86,7 @@ def monthly_conversion_by_source(sessions: DataFrame, orders: DataFrame) -> Data
         conversion_by(sessions, orders, [month, "utm_source"],
                       where=F.col("utm_source").isNotNull() & F.col("created_at").isNotNull())
         .select("month", "utm_source", "sessions", "orders", "conv_rate")
-        .orderBy("month", F.desc("sessions"), "utm_source")
-    )
+    ).transform(lambda df: sorted_summary(df, "month", F.desc("sessions"), "utm_source"))
 
 
 def _reference_sql(group: str, where: str, select: str | None = None) -> str:

@@ -106,8 +106,7 @@ def gross_margin_by_product(items: DataFrame, products: DataFrame) -> DataFrame:
         agg.join(products.select("product_id", "product_name"), "product_id", "left")
         .select("product_id", "product_name", "items", "revenue", "cogs",
                 (F.col("revenue") - F.col("cogs")).cast(MONEY_SUM).alias("margin"))
-        .orderBy(F.desc("margin"), F.asc("product_id"))
-    )
+    ).transform(lambda df: sorted_summary(df, F.desc("margin"), F.asc("product_id")))
 
 
 GROSS_MARGIN_BY_PRODUCT_SQL = """
@@ -136,8 +135,7 @@ def daily_sessions_orders(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         .select("day", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
                 F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
                 F.coalesce("revenue", _zero()).cast(MONEY_SUM).alias("revenue"))
-        .orderBy("day")
-    )
+    ).transform(lambda df: sorted_summary(df, "day"))
 
 
 DAILY_SESSIONS_ORDERS_SQL = """
@@ -163,8 +161,7 @@ def monthly_revenue_margin(orders: DataFrame) -> DataFrame:
     return (
         agg.select("month", "orders", "revenue", "cogs", margin.alias("margin"))
         .withColumn("margin_pct", rounded_ratio("margin", "revenue", percent=True, unit_scale=2))
-        .orderBy("month")
-    )
+    ).transform(lambda df: sorted_summary(df, "month"))
 
 
 MONTHLY_REVENUE_MARGIN_SQL = """
@@ -212,8 +209,7 @@ def repeat_customer_orders(orders: DataFrame) -> DataFrame:
     return (
         per_user.groupBy("order_count")
         .agg(F.count("*").alias("users"), F.coalesce(F.sum("revenue"), _zero()).cast(MONEY_SUM).alias("revenue"))
-        .orderBy("order_count")
-    )
+    ).transform(lambda df: sorted_summary(df, "order_count"))
 
 
 REPEAT_CUSTOMER_ORDERS_SQL = """

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefront.functions.ratios import rounded_ratio, rounded_ratio_sql
+from storefront.functions.ratios import rounded_ratio, rounded_ratio_sql, sorted_summary
 
 SID = "website_session_id"
 PVID = "website_pageview_id"
@@ -61,8 +61,7 @@ def session_depth_histogram(sessions: DataFrame, pageviews: DataFrame) -> DataFr
         ids.join(session_depths(pageviews), SID, "left")
         .groupBy(F.coalesce("depth", F.lit(0)).cast("bigint").alias("depth"))
         .agg(F.count("*").alias("sessions"))
-        .orderBy("depth")
-    )
+    ).transform(lambda df: sorted_summary(df, "depth"))
 
 
 SESSION_DEPTH_HISTOGRAM_SQL = """
@@ -132,7 +131,8 @@ def checkout_funnel(spark: SparkSession, pageviews: DataFrame) -> DataFrame:
         "step_no", "step", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"))
     # Seven rows: the window over all of them is trivially small.
     first = F.max(F.when(F.col("step_no") == 1, F.col("sessions"))).over(Window.partitionBy())
-    return counted.withColumn("pct_of_all", rounded_ratio(F.col("sessions"), first, percent=True)).orderBy("step_no")
+    return sorted_summary(counted.withColumn("pct_of_all", rounded_ratio(F.col("sessions"), first, percent=True)),
+                          "step_no")
 
 
 CHECKOUT_FUNNEL_SQL = f"""
