@@ -11,14 +11,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.llm.words import mix, run_starts
 
-SHARED_SCHEMA = "doc_key long, keys binary"
-
-
 def slots(spark: SparkSession) -> int:
     """One slot per shuffle partition, so that a larger cluster deals out smaller slots."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -64,9 +62,9 @@ def send_keys(keys: np.ndarray, docs: np.ndarray, n: int) -> Iterator[pa.RecordB
     picked by document, so that a key that very many documents hold does not fill one partition.
     """
     order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], docs[order]
-    starts = run_starts(keys)
-    nth = np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
+    starts = run_starts(keys[order])
+    nth = np.empty(len(keys), np.int64)
+    nth[order] = np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
     for sure, rows in ((False, nth < 2), (True, nth >= 2)):
         if rows.any():
             to = slot_of(mix(docs[rows].astype(np.uint64)) if sure else keys[rows], n)
@@ -78,40 +76,48 @@ SENT_SCHEMA = "slot int, keys binary, docs binary, sure boolean"
 
 
 def shared_keys(sent: DataFrame) -> DataFrame:
-    """For each ``doc_key``, those of its keys that were sent at least twice in all, as binary arrays of 64-bit integers.
+    """``doc_key, shared``: those of a document's keys that were sent at least twice in all, packed in one binary value.
 
-    ``sent`` holds rows of ``send_keys``. A document may get several rows.
+    ``sent`` holds rows of ``send_keys``. Documents without a shared key have no row.
     """
+    n = slots(sent.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, docs = [], []
         for b in batches:
-            sure = b["sure"].to_numpy(zero_copy_only=False)
-            for row in range(b.num_rows):
-                k, d = unpack(b["keys"].slice(row, 1), np.uint64), unpack(b["docs"].slice(row, 1), np.int64)
-                if sure[row]:
-                    yield by_document(k, d)
-                else:
+            for sure in (False, True):
+                rows = b.filter(pa.compute.equal(b["sure"], sure))
+                k, d = unpack(rows["keys"], np.uint64), unpack(rows["docs"], np.int64)
+                if sure and len(k):
+                    yield to_documents(k, d, n)
+                elif len(k):
                     keys.append(k.copy())
                     docs.append(d.copy())
         if keys:
             k, d = np.concatenate(keys), np.concatenate(docs)
             del keys, docs
             order = np.argsort(k, kind="stable")
-            k, d = k[order], d[order]
-            starts = run_starts(k)
+            starts = run_starts(k[order])
             copies = np.diff(np.append(starts, len(k)))
-            several = np.repeat(copies > 1, copies)
-            yield by_document(k[several], d[several])
+            several = order[np.repeat(copies > 1, copies)]
+            yield to_documents(k[several], d[several], n)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(unpack(b["keys"], np.uint64).copy(), unpack(b["docs"], np.int64).copy()) for b in batches]
+        if parts:
+            keys, docs = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(docs, kind="stable")
+            starts = run_starts(docs[order])
+            yield pa.RecordBatch.from_arrays([pa.array(docs[order][starts]), binary_rows(keys[order], np.append(starts, len(docs)))], ["doc_key", "shared"])
 
-    return to_slots(sent).mapInArrow(count, SHARED_SCHEMA)
+    found = to_slots(sent).mapInArrow(count, "slot int, keys binary, docs binary")
+    return to_slots(found).mapInArrow(gather, "doc_key long, shared binary")
 
 
-def by_document(keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(docs, kind="stable")
-    keys, docs = keys[order], docs[order]
-    starts = run_starts(docs)
-    return pa.RecordBatch.from_arrays([pa.array(docs[starts]), binary_rows(keys, np.append(starts, len(docs)))], ["doc_key", "keys"])
+def to_documents(keys: np.ndarray, docs: np.ndarray, n: int) -> pa.RecordBatch:
+    """Packed rows that send each key to the slot of its document."""
+    order = np.argsort(docs, kind="stable")  # equal neighbours take little room once compressed
+    return pack(slot_of(mix(docs[order].astype(np.uint64)), n), keys=keys[order], docs=docs[order])
 
 
 def with_shared_keys(docs: DataFrame, send: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], source: DataFrame) -> DataFrame:
@@ -119,5 +125,4 @@ def with_shared_keys(docs: DataFrame, send: Callable[[Iterator[pa.RecordBatch]],
 
     ``send`` maps batches of ``source`` to rows of ``send_keys``.
     """
-    found = shared_keys(source.mapInArrow(send, SENT_SCHEMA)).groupBy("doc_key").agg(F.collect_list("keys").alias("shared"))
-    return docs.join(found, "doc_key", "left")
+    return docs.join(shared_keys(source.mapInArrow(send, SENT_SCHEMA)), "doc_key", "left")

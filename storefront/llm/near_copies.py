@@ -107,10 +107,19 @@ def possible_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
         alone = np.repeat(low == high, np.diff(np.append(starts, len(short))))
         private = np.bincount(owner[alone], minlength=len(known)) // sent  # a set that several batches sent counts once
         size_here = np.bincount(owner, minlength=len(known)) // sent
-        yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(private), pa.array(size_here)], ["set_key", "private", "n"])
+        yield pack(slot_of(mix(known), n), sets=known, private=private.astype(np.int32), sizes=size_here.astype(np.int32))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(unpack(b["sets"], np.uint64).copy(), unpack(b["private"], np.int32).copy(), unpack(b["sizes"], np.int32).copy()) for b in batches]
+        if parts:
+            sets, private, sizes = (np.concatenate(x) for x in zip(*parts))
+            known, number = np.unique(sets, return_inverse=True)
+            sums = [pa.array(np.bincount(number, weights=x).astype(np.int64)) for x in (private, sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), *sums], ["set_key", "private", "n"])
 
     sent = texts.select("text").mapInArrow(send, "slot int, short binary, sets binary, lengths binary")
-    counts = to_slots(sent).mapInArrow(count, "set_key long, private long, n long").groupBy("set_key").agg(F.sum("private").alias("private"), F.sum("n").alias("n"))
+    counts = to_slots(sent).mapInArrow(count, "slot int, sets binary, private binary, sizes binary")
+    counts = to_slots(counts).mapInArrow(total, "set_key long, private long, n long")
     return counts.where(F.col("private") <= F.expr(f"n - (n * {percent} + 99) div 100")).select("set_key")
 
 

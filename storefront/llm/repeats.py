@@ -114,14 +114,13 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, window: int) -> np.nda
 
 
 def member(keys: np.ndarray, rows: np.ndarray, shared: pa.Array) -> np.ndarray:
-    """Whether ``keys[i]`` is among the shared keys of row ``rows[i]``; ``shared`` is a list of binary arrays per row."""
-    parts = shared.flatten()
-    if not len(parts) or not len(keys):
+    """Whether ``keys[i]`` is among the keys packed in ``shared[rows[i]]``."""
+    known = unpack(shared, np.uint64)
+    if not len(known) or not len(keys):
         return np.zeros(len(keys), bool)
-    known = unpack(parts.cast(pa.binary()), np.uint64)
-    lists = np.repeat(np.arange(len(shared)), shared.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-    sizes = np.diff(np.frombuffer(parts.buffers()[1], np.int32)[parts.offset : parts.offset + len(parts) + 1]) // 8
-    known = np.sort(mix(known) + np.repeat(lists, sizes).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    sizes = np.diff(np.frombuffer(shared.buffers()[1], np.int32)[shared.offset : shared.offset + len(shared) + 1]) // 8
+    lists = np.repeat(np.arange(len(shared)), sizes)
+    known = np.sort(mix(known) + lists.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     sought = mix(keys) + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     at = np.minimum(np.searchsorted(known, sought), len(known) - 1)
     return known[at] == sought
