@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import near_copies, repeats
+from storefront.llm import byte_bpe, near_copies, packing, repeats
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +23,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 35 words or more that occur elsewhere, as a digest."""
     kept = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens. ``tokenizers``: the folder of tokenizer files (default: TOKENIZER_DIR)."""
+    vocabulary = byte_bpe.read_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    placed = packing.pack_documents(table(spark, folder, "documents"), vocabulary, end_id=1, length=2048)
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -61,8 +61,11 @@ class Words:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and where each text starts in them; a null is an empty text."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """The bytes of a string or binary column and where each text starts in them; a null is an empty text."""
+    if pa.types.is_binary(texts.type):
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+    else:
+        texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
