@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import byte_bpe, near_copies, packing, repeats
+from storefront.llm import byte_bpe, language, near_copies, packing, repeats
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,15 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     coded = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def fold(share: int) -> Column:
+    """The fold (0 to ``share`` - 1) of a document, by the CRC-32 of its id as text; rows without an id are in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % share, F.lit(0))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two folds of three."""
+    docs = table(spark, folder, "documents").withColumn("held_out", fold(3) == 1)
+    model = language.train(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
