@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import byte_bpe, language, near_copies, packing, repeats
+from storefront.llm import byte_bpe, language, near_copies, packing, quality, repeats, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").withColumn("held_out", fold(3) == 1)
     model = language.train(docs.where("not held_out"))
     return language.identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``text, quality, toxic`` of labelled documents outside the held-out fold."""
+    labels = table(spark, folder, "labels").where(fold(4) != 2)
+    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "quality", "toxic")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three folds of the labels; 0.3 and more counts as toxic."""
+    docs = table(spark, folder, "documents").select("doc_id", (fold(4) == 2).alias("held_out"), "text")
+    scored = toxicity.score(docs, toxicity.train(labelled_documents(spark, folder)))
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    trusted = labelled_documents(spark, folder).where("quality = 1")
+    return quality.train(trusted, table(spark, folder, "documents").where(fold(4) != 2))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from good documents of three folds and unlabelled ones; 0.7 and more counts as good."""
+    docs = table(spark, folder, "documents").select("doc_id", (fold(4) == 2).alias("held_out"), "text")
+    scored = quality.score(docs, quality_model(spark, folder))
+    return scored.select("doc_id", "held_out", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
