@@ -52,8 +52,11 @@ def cutting_patterns(widths: np.ndarray, demand: np.ndarray, stock: int) -> list
     left, used = demand.astype(np.int64).copy(), []
     if len(widths):
         basis = np.diag((stock // widths).astype(float))
-        inverse, amounts = np.linalg.inv(basis), demand / (stock // widths)
-        while True:
+        inverse, amounts = np.diag(1.0 / (stock // widths)), demand / (stock // widths)
+        least, idle = np.inf, 0
+        while idle < 50:  # at a corner that several bases share, columns may be exchanged for nothing forever
+            idle = 0 if amounts.sum() < least * (1 - 1e-6) else idle + 1
+            least = min(least, amounts.sum())
             value, pattern = best_pattern(np.maximum(inverse.sum(0), 0), widths, stock)
             if value <= 1 + TOLERANCE:
                 break

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import byte_bpe, language, near_copies, packing, quality, repeats, toxicity
+from storefront.llm import (byte_bpe, language, language_model, near_copies, near_vectors, nearest, packing, quality, repeats,
+                            toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,13 +26,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
 
 
-def token_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens. ``tokenizers``: the folder of tokenizer files (default: TOKENIZER_DIR)."""
+def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``docs`` packed into sequences of 2048 tokens. ``tokenizers``: the folder of tokenizer files (default: TOKENIZER_DIR)."""
     vocabulary = byte_bpe.read_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    placed = packing.pack_documents(table(spark, folder, "documents"), vocabulary, end_id=1, length=2048)
+    placed = packing.pack_documents(docs, vocabulary, end_id=1, length=2048)
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packed(table(spark, folder, "documents"))
+
+
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
@@ -75,3 +81,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", (fold(4) == 2).alias("held_out"), "text")
     scored = quality.score(docs, quality_model(spark, folder))
     return scored.select("doc_id", "held_out", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document under language models learned from six folds of seven."""
+    docs = table(spark, folder, "documents")
+    scores = language_model.score(docs, docs.where(fold(7) != 2))
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest.nearest(table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)

@@ -16,9 +16,9 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_patterns_meet_demand():
     rng = np.random.default_rng(5)
-    for _ in range(5):
+    for most in (2, 3, 10, 400, 100_000):
         widths = np.sort(rng.choice(np.arange(1, 65), 20, replace=False))
-        demand = rng.integers(1, 400, 20)
+        demand = rng.integers(1, most, 20)
         patterns = cutting_patterns(widths, demand, 64)
         assert all(p @ widths <= 64 for p, _ in patterns)
         assert (sum(p * times for p, times in patterns) == demand).all()
