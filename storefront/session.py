@@ -7,8 +7,8 @@ partitions, AQE thresholds) stays as the cluster configures it.
 
 from __future__ import annotations
 
-import os
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,16 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs put their scratch tables, streaming progress and lineage cuts here.
-    When the setting is missing (a bare local session) a folder is created under
-    the system temporary directory and recorded in the session, so later calls
-    agree.
+    Without the setting, the folder given to ``SparkContext.setCheckpointDir``
+    counts. A local session that has neither gets a new temporary folder; on a
+    cluster that is an error, since executors share no such folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"storefront-checkpoints-{uuid.uuid4().hex[:8]}")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="storefront-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
