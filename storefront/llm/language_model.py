@@ -24,7 +24,7 @@ from storefront.llm.exchange import pack, slot_of, slots, to_slots, unpack
 from storefront.llm.words import mix, run_starts, small_batches, split_words
 from storefront.session import checkpoint_dir, ship_with_tasks
 
-OWN_CLASS, ENDINGS = 24, 40
+OWN_CLASS, ENDINGS = 12, 20
 CLASSES = OWN_CLASS + ENDINGS
 FREQUENT = 50_000  # a word is frequent if it is at least one in so many tokens: there are at most so many of them
 BUCKETS = 1 << 13
