@@ -66,16 +66,9 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_bucket_shares(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS,
                           fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bucket shares of pageviews from a Bernoulli sample.
-
-    The sampling fraction is ``fraction`` unless the table is too small for a
-    1-point error at 0.99 confidence, in which case it is raised just enough.
-    The row count comes from Parquet footers, which costs no scan.
-    """
+    """Bucket shares of pageviews from a sample that keeps each row with probability ``fraction``."""
     pv = shop_frames(spark, folder, ("website_pageviews",))["website_pageviews"]
-    rows = pv.count()
-    return audit.sampled_bucket_shares(pv, "website_session_id", buckets,
-                                       audit.sample_fraction_for(rows, fraction), seed)
+    return audit.sampled_bucket_shares(pv, "website_session_id", buckets, fraction, seed)
 
 
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from storefront.operators.layout import Warehouse, load_tables
 from storefront.session import checkpoint_dir, configure, run_tag
 from storefront.sources.tables import read_table, table_path
 
-# Bytes of the largest table per bucket when the bucket count is derived from data size.
-TARGET_BUCKET_BYTES = 1 << 30
+# Buckets of the tables that reports join; pass another number for a larger cluster.
+REPORT_BUCKETS = 16
 
 
 def source_stats(spark: SparkSession, folder: str, names: tuple[str, ...]) -> dict[str, tuple[int, str]]:
@@ -35,14 +34,6 @@ def source_stats(spark: SparkSession, folder: str, names: tuple[str, ...]) -> di
     return found
 
 
-def data_sized_buckets(spark: SparkSession, largest_bytes: int) -> int:
-    """Bucket count for analytic tables: enough buckets for every core of the
-    cluster (capped at 64 for small data) and at most about 1 GiB of the largest
-    table per bucket."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(2, min(cores, 64), math.ceil(largest_bytes / TARGET_BUCKET_BYTES))
-
-
 def session_warehouse(spark: SparkSession, label: str = "wh", buckets: int = 2) -> Warehouse:
     """A warehouse database private to this application and ``label``.
 
@@ -55,7 +46,7 @@ def session_warehouse(spark: SparkSession, label: str = "wh", buckets: int = 2)
 
 
 def loaded_warehouse(spark: SparkSession, folder: str, names: tuple[str, ...], *, label: str = "wh",
-                     buckets: int | None = None) -> Warehouse:
+                     buckets: int = REPORT_BUCKETS) -> Warehouse:
     """The session warehouse holding current copies of ``names`` from ``folder``.
 
     Tables already copied from unchanged source files are reused, so repeated
@@ -63,11 +54,10 @@ def loaded_warehouse(spark: SparkSession, folder: str, names: tuple[str, ...], *
     """
     configure(spark)
     stats = source_stats(spark, folder, names)
-    buckets = buckets or data_sized_buckets(spark, max(b for b, _ in stats.values()))
     wh = session_warehouse(spark, label, buckets)
     frames = {n: read_table(spark, folder, n) for n in names}
     stamps = {n: f"{table_path(folder, n)}#{stats[n][1]}" for n in names}
-    load_tables(wh, frames, stamps, source_bytes={n: stats[n][0] for n in names})
+    load_tables(wh, frames, stamps)
     return wh
 
 

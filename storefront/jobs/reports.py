@@ -20,27 +20,15 @@ def _warehouse(spark: SparkSession, folder: str, *names: str):
     return loaded_warehouse(spark, folder, names)
 
 
-# A bucket this many times the median bucket size is read by file splits instead.
-HOT_BUCKET_FACTOR = 4
+def pageviews_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Pageviews per session by device.
 
-
-def pageviews_by_device(spark: SparkSession, folder: str, split_hot_sessions: bool | None = None) -> DataFrame:
-    """Pageviews per session by device over the bucketed copies.
-
-    Co-located, both tables are read by bucket, so the join runs inside buckets
-    and moves no rows. Split, the pageview files are read as plain splits:
-    per-session counts are partially aggregated in every split and only those
-    counts are shuffled to the session buckets, so a session holding a large
-    share of all pageviews is not read by one task. With ``split_hot_sessions``
-    left as None the choice is made from the stored bucket sizes (file
-    metadata only): split when the largest bucket exceeds ``HOT_BUCKET_FACTOR``
-    times the median.
+    Pageviews are read as plain file splits and counted per session in each
+    split; only those counts move to the sessions' buckets. A session that holds
+    a large share of all pageviews is thus counted by many tasks.
     """
     wh = _warehouse(spark, folder, "website_sessions", "website_pageviews")
-    if split_hot_sessions is None:
-        split_hot_sessions = wh.has_hot_bucket("website_pageviews", HOT_BUCKET_FACTOR)
-    pageviews = wh.files("website_pageviews") if split_hot_sessions else wh.table("website_pageviews")
-    return traffic.pageviews_by_device(wh.table("website_sessions"), pageviews)
+    return traffic.pageviews_by_device(wh.table("website_sessions"), wh.files("website_pageviews"))
 
 
 def revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:

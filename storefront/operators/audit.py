@@ -152,21 +152,10 @@ def sampled_bucket_shares(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKET
         "bucket_id", F.coalesce("sampled_rows", F.lit(0)).cast("bigint").alias("sampled_rows"))
     size = F.sum("sampled_rows").over(Window.partitionBy())  # n rows: one per bucket
     return counted.select("bucket_id", "sampled_rows",
-                          F.when(size > 0, F.lit(100.0) * F.col("sampled_rows") / size).otherwise(F.lit(0.0))
+                          F.when(size > 0, F.lit(100.0) * F.col("sampled_rows") / size)
                           .alias("pct_estimate"))
 
 
-def sample_fraction_for(rows: int, fraction: float = 0.01, max_error_points: float = 1.0,
-                        z: float = 3.0) -> float:
-    """The sampling fraction, raised where needed so that a bucket share is
-    within ``max_error_points`` at ``z`` standard errors (3, over 0.99 confidence):
-    at least (z * 50 / error)^2 sampled rows are expected."""
-    if rows <= 0:
-        return 1.0
-    needed = (z * 50.0 / max_error_points) ** 2
-    return min(1.0, max(fraction, needed / rows))
-
-
 def _bucket_counts_sql(tables: list[tuple[str, str]], buckets: int) -> str:
     from storefront.functions.buckets import bucket_id_sql
 

@@ -136,6 +136,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         x = step
         if change["t"] is None or change["d"] <= tolerance * change["t"]:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {done} rounds")
     full = ids.join(x, "id", "left").select("node", F.coalesce("x", F.lit(1.0)).alias("x")).checkpoint()
     total = full.agg(F.sum("x")).first()[0]
     return full.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -18,6 +18,7 @@ the old one is dropped and the new one renamed into its place.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,35 +74,34 @@ class Warehouse:
         return self.spark.read.schema(self.table(name).schema).parquet(self.location(name))
 
     # -- writing -----------------------------------------------------------
-    def _writer(self, df: DataFrame, layout: Layout, buckets: int, files_per_bucket: int = 1):
+    def _spread(self, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Sort rows into ranges of (bucket, key, whole row). Ranges end anywhere,
+        so a bucket or a single key with very many rows is written by many
+        tasks; small neighbouring ranges are merged at run time."""
+        return df.repartitionByRange(bucket_id(F.col(key), buckets), F.col(key), F.xxhash64(*df.columns))
+
+    def _writer(self, df: DataFrame, layout: Layout, buckets: int):
         if layout.policy == "hash":
-            key = F.col(layout.key)
-            if files_per_bucket > 1:
-                # Spread a bucket over several writer tasks by a deterministic
-                # salt of the whole row, so a hot key does not land in one task
-                # and a retried task writes the same rows. Range partitioning on
-                # (bucket, salt) keeps each task to about one bucket, hence one
-                # or two files per task.
-                salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
-                df = df.repartitionByRange(buckets * files_per_bucket, bucket_id(key, buckets), salt)
-            else:
-                # Same hash and modulus as the bucketed writer: one bucket per task.
-                df = df.repartition(buckets, key)
-            return df.write.bucketBy(buckets, layout.key).sortBy(layout.key)
+            return self._spread(df, layout.key, buckets).write.bucketBy(buckets, layout.key).sortBy(layout.key)
         if layout.policy == "random":
-            return df.repartition(buckets).write
+            return df.hint("rebalance").write
         if layout.policy == "replicated":
             return df.coalesce(1).write
         raise ValueError(f"unknown layout policy {layout.policy!r}")
 
     def write(self, df: DataFrame, name: str, layout: Layout, *, buckets: int | None = None,
-              properties: dict[str, str] | None = None, files_per_bucket: int = 1) -> DataFrame:
-        """Full refresh: drop ``name`` if present and write ``df`` in ``layout``."""
+              properties: dict[str, str] | None = None) -> DataFrame:
+        """Full refresh: write ``df`` in ``layout`` and put it in the place of ``name``.
+
+        The new table is complete before the old one goes. Each write has a name
+        and folder of its own, so what a killed write left behind is not in the way.
+        """
         buckets = buckets or self.buckets
+        fresh = f"{name}__{uuid.uuid4().hex[:8]}"
+        self._writer(df, layout, buckets).format("parquet").saveAsTable(self.fq(fresh))
+        self._set_properties(fresh, {POLICY_PROPERTY: layout.describe(), **(properties or {})})
         self.spark.sql(f"DROP TABLE IF EXISTS {self.fq(name)}")
-        (self._writer(df, layout, buckets, files_per_bucket)
-         .format("parquet").mode("overwrite").saveAsTable(self.fq(name)))
-        self._set_properties(name, {POLICY_PROPERTY: layout.describe(), **(properties or {})})
+        self.spark.sql(f"ALTER TABLE {self.fq(fresh)} RENAME TO {self.fq(name)}")
         return self.table(name)
 
     def append(self, df: DataFrame, name: str) -> None:
@@ -111,7 +111,7 @@ class Warehouse:
         if len(df.columns) != len(target_cols):
             raise ValueError(f"{name}: {len(df.columns)} columns given, table has {len(target_cols)}")
         if layout.policy == "hash":
-            df = df.repartition(self.bucket_count(name), F.col(df.columns[target_cols.index(layout.key)]))
+            df = self._spread(df, df.columns[target_cols.index(layout.key)], self.bucket_count(name))
         df.write.insertInto(self.fq(name))
 
     def redistribute(self, name: str, layout: Layout, *, buckets: int | None = None) -> DataFrame:
@@ -168,27 +168,6 @@ class Warehouse:
         m = re.match(r"(\d+) bytes", stats)
         return int(m.group(1)) if m else None
 
-    def bucket_bytes(self, name: str) -> list[int]:
-        """Stored bytes per bucket of a hash-laid table, from file metadata
-        only (no data is read); one number per bucket, empty buckets 0."""
-        count = self.bucket_count(name)
-        if not count:
-            return []
-        sizes = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                 .option("recursiveFileLookup", "true").load(self.location(name))
-                 .select(F.regexp_extract("path", r"_(\d{5})(\.c\d+)?\.[^/]*$", 1).cast("int").alias("b"),
-                         "length")
-                 .groupBy("b").agg(F.sum("length").alias("n")).collect())
-        found = {r["b"]: int(r["n"]) for r in sizes}
-        return [found.get(b, 0) for b in range(count)]
-
-    def has_hot_bucket(self, name: str, factor: float = 4.0) -> bool:
-        """Whether the largest stored bucket exceeds ``factor`` times the median."""
-        sizes = sorted(self.bucket_bytes(name))
-        if not sizes:
-            return False
-        return sizes[-1] > factor * max(sizes[len(sizes) // 2], 1)
-
     def row_count_statistic(self, name: str) -> int | None:
         """Rows recorded in the catalog by the last ``ANALYZE``."""
         stats = self._describe(name).get("Statistics") or ""
@@ -217,19 +196,12 @@ class Warehouse:
         return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
-# Bytes per writer task when a large table's buckets are split over several writers.
-WRITER_BYTES = 512 * 1024 * 1024
-
-
 def load_tables(warehouse: Warehouse, frames: dict[str, DataFrame], sources: dict[str, str] | None = None,
-                layouts: dict[str, Layout] | None = None,
-                source_bytes: dict[str, int] | None = None) -> dict[str, DataFrame]:
+                layouts: dict[str, Layout] | None = None) -> dict[str, DataFrame]:
     """Write each frame as a warehouse table in its declared layout.
 
     ``sources`` maps a table to a fingerprint of its source; a table whose
     recorded fingerprint and bucket count match is left as it is.
-    ``source_bytes`` sizes the writers: a bucket gets one writer task per
-    ``WRITER_BYTES`` of its share of the table.
     """
     out = {}
     for name, df in frames.items():
@@ -242,8 +214,5 @@ def load_tables(warehouse: Warehouse, frames: dict[str, DataFrame], sources: dic
             if props.get(SOURCE_PROPERTY) == stamp and same_layout:
                 out[name] = warehouse.table(name)
                 continue
-        size = (source_bytes or {}).get(name, 0)
-        writers = max(1, -(-size // (warehouse.buckets * WRITER_BYTES)))
-        out[name] = warehouse.write(df, name, layout, properties={SOURCE_PROPERTY: stamp} if stamp else None,
-                                    files_per_bucket=writers)
+        out[name] = warehouse.write(df, name, layout, properties={SOURCE_PROPERTY: stamp} if stamp else None)
     return out

@@ -23,6 +23,8 @@ REQUIRED_CONF = {
     # Runtime re-planning: coalesces small shuffles, splits skewed join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Distinct counts in column statistics stay well within 10 %.
+    "spark.sql.statistics.ndv.maxError": "0.02",
     # Bucketed tables must keep their layout when read back.
     "spark.sql.sources.bucketing.enabled": "true",
     # A join on (order_item_id, order_id) of two tables bucketed by order_id

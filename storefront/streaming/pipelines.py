@@ -29,7 +29,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 SID = "website_session_id"
 PVID = "website_pageview_id"
 # A burst continues while the gap to the previous pageview is at most 30 minutes.
-BURST_GAP = "30 minutes 1 microsecond"
+BURST_GAP = "30 minutes"
 
 
 def prepare(spark: SparkSession) -> None:

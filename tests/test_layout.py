@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from storefront.functions.buckets import bucket_id
 from storefront.jobs.common import shop_frames
 from storefront.model import SPECS, Layout
+from storefront.operators.loads import table_checksum
 from storefront.operators.layout import Warehouse
 from storefront.plans import conversion, sales, traffic
 
@@ -121,19 +123,39 @@ def test_catalog_statistics_of_orders(spark, sf001):
 def test_buckets_split_over_several_writers_keep_placement(spark, sf001, tmp_path):
     wh = _wh(spark, tmp_path, "salted_db", 4)
     pv = shop_frames(spark, sf001, ("website_pageviews",))["website_pageviews"]
-    stored = wh.write(pv, "website_pageviews", Layout("hash", "website_session_id"), files_per_bucket=3)
+    stored = wh.write(pv, "website_pageviews", Layout("hash", "website_session_id"))
     file_bucket = F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{5})(\.c\d+)?\.", 1).cast("int")
     assert stored.where(file_bucket != bucket_id("website_session_id", 4)).count() == 0
     assert stored.exceptAll(pv).count() == 0 and pv.exceptAll(stored).count() == 0
 
 
-def test_hot_bucket_is_detected_from_file_sizes(spark, sf001, tmp_path):
-    wh = _wh(spark, tmp_path, "hot_db", 8)
+def test_a_hot_key_is_written_by_many_tasks(spark, sf001, tmp_path):
+    wh = _wh(spark, tmp_path, "hot_db", 4)
     pv = shop_frames(spark, sf001, ("website_pageviews",))["website_pageviews"]
-    wh.write(pv, "balanced", Layout("hash", "website_pageview_id"))
-    assert not wh.has_hot_bucket("balanced")
-    # Made-up skew for the test: every row moved onto one session id.
-    hot = pv.withColumn("website_session_id", F.lit(1).cast("bigint"))
-    wh.write(hot.unionByName(pv), "skewed", Layout("hash", "website_session_id"))
-    assert wh.has_hot_bucket("skewed")
-    assert len(wh.bucket_bytes("skewed")) == 8
+    # Made-up skew for the test: half of all rows moved onto one session id.
+    hot = pv.withColumn("website_session_id", F.when(F.xxhash64("website_pageview_id") % 2 == 0, F.lit(1).cast("bigint")).otherwise(F.col("website_session_id")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small ranges would be merged
+    try:
+        stored = wh.write(hot, "skewed", Layout("hash", "website_session_id"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    task = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1)
+    rows = [r["count"] for r in stored.groupBy(task.alias("task")).count().collect()]
+    assert max(rows) <= 2 * sum(rows) / 8
+
+
+def test_a_killed_write_leaves_nothing_in_the_way(spark, sf001, tmp_path):
+    wh = _wh(spark, tmp_path, "killed_db", 2)
+    orders = shop_frames(spark, sf001, ("shop_orders",))["shop_orders"]
+    broken = orders.withColumn("order_id", F.raise_error(F.lit("stopped")).cast("bigint"))
+    wh.write(orders, "shop_orders", Layout("hash", "order_id"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.write(broken, "shop_orders", Layout("hash", "order_id"))
+    assert wh.table("shop_orders").count() == orders.count()
+    wh.write(orders, "shop_orders", Layout("hash", "order_id"))
+    assert wh.table("shop_orders").count() == orders.count()
+
+
+def test_checksum_tells_swapped_nulls(spark):
+    a = spark.createDataFrame([("x", None), (None, "x")], "a string, b string")
+    assert table_checksum(a.limit(1)) != table_checksum(a.offset(1))
