@@ -89,6 +89,7 @@ def train(trusted: DataFrame, unlabelled: DataFrame, most: int = 6_000) -> Quali
     Without either kind there is nothing to learn: every text then scores 0.5.
     """
     ship()
+    width = features(pa.array([""])).shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in small_batches(batches):
@@ -97,11 +98,10 @@ def train(trusted: DataFrame, unlabelled: DataFrame, most: int = 6_000) -> Quali
 
     def sample(rows: DataFrame) -> np.ndarray:
         found = bounded_sample(rows.where("text is not null").select("text"), most, "text").mapInArrow(run, "x binary").toPandas()["x"]
-        return np.frombuffer(b"".join(found), np.float32).reshape(len(found), -1).astype(float)
+        return np.frombuffer(b"".join(found), np.float32).reshape(len(found), width).astype(float)
 
     p, u = sample(trusted), sample(unlabelled)
     if not len(p) or not len(u):
-        width = features(pa.array([""])).shape[1]
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width + 1), 0.5)
     mean, scale = u.mean(0), u.std(0) + 0.01
     p, u = (np.clip((x - mean) / scale, -5, 5) for x in (p, u))
