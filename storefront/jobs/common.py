@@ -46,7 +46,7 @@ def session_warehouse(spark: SparkSession, label: str = "wh", buckets: int = 2)
 
 
 def loaded_warehouse(spark: SparkSession, folder: str, names: tuple[str, ...], *, label: str = "wh",
-                     buckets: int = REPORT_BUCKETS) -> Warehouse:
+                     buckets: int | None = None) -> Warehouse:
     """The session warehouse holding current copies of ``names`` from ``folder``.
 
     Tables already copied from unchanged source files are reused, so repeated
@@ -54,7 +54,7 @@ def loaded_warehouse(spark: SparkSession, folder: str, names: tuple[str, ...], *
     """
     configure(spark)
     stats = source_stats(spark, folder, names)
-    wh = session_warehouse(spark, label, buckets)
+    wh = session_warehouse(spark, label, buckets or REPORT_BUCKETS)
     frames = {n: read_table(spark, folder, n) for n in names}
     stamps = {n: f"{table_path(folder, n)}#{stats[n][1]}" for n in names}
     load_tables(wh, frames, stamps)
