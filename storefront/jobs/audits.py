@@ -65,8 +65,11 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_bucket_shares(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS,
-                          fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bucket shares of pageviews from a sample that keeps each row with probability ``fraction``."""
+                          fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+    """Bucket shares of pageviews from a sample that keeps each row with probability ``fraction``.
+
+    Without a ``seed`` every run draws a new sample.
+    """
     pv = shop_frames(spark, folder, ("website_pageviews",))["website_pageviews"]
     return audit.sampled_bucket_shares(pv, "website_session_id", buckets, fraction, seed)
 

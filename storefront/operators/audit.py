@@ -137,7 +137,7 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def sampled_bucket_shares(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS, fraction: float = 0.01,
-                          seed: int = 17) -> DataFrame:
+                          seed: int | None = None) -> DataFrame:
     """Estimate each bucket's share of rows from a Bernoulli sample.
 
     Each row is kept independently with probability ``fraction``; every bucket

@@ -48,14 +48,15 @@ def test_heavy_hitters_bounds(spark, sf001):
 
 
 def test_sampled_bucket_shares_close_to_exact(spark, sf001):
-    sampled = audits.sampled_bucket_shares(spark, sf001).collect()
-    shares = {r.bucket_id: r.pct_estimate for r in sampled}
-    tolerance = max(1.0, 150 / sum(r.sampled_rows for r in sampled) ** 0.5)
     exact = {r.bucket_id: r.pct for r in audits.bucket_distribution(spark, sf001).collect()
              if r.table_name == "website_pageviews"}
-    assert set(shares) == {0, 1}
-    for b, pct in exact.items():
-        assert abs(shares[b] - pct) <= tolerance
+    outside = 0
+    for seed in range(12, 20):
+        sampled = audits.sampled_bucket_shares(spark, sf001, seed=seed).collect()
+        assert {r.bucket_id for r in sampled} == {0, 1}
+        tolerance = max(1.0, 150 / sum(r.sampled_rows for r in sampled) ** 0.5)
+        outside += any(abs(r.pct_estimate - exact[r.bucket_id]) > tolerance for r in sampled)
+    assert outside <= 1  # the bound holds for 99 samples of 100, not for each
 
 
 def _dense_rank(pageviews, damping=0.85):
