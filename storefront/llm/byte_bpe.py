@@ -28,7 +28,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space and the text up to the next: no piece reaches beyond such a part.
 PART = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 NONE = np.int32(2**31 - 1)
-KNOWN_PARTS = 1_000_000
+KNOWN_PARTS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -175,13 +175,14 @@ def part_encoder(ranks: dict[bytes, int], special: dict[str, int] | None = None)
 
 def add_column(df: DataFrame, column: str, kind: str, make: Callable[[], Callable[[pa.RecordBatch], pa.Array]], source: str) -> DataFrame:
     """``df`` with ``column`` computed from ``source`` in bounded batches; ``make`` runs once per task."""
-    kept = [c for c in df.columns if c != column]
-    rows = df.select(F.struct(*kept).alias("row"), F.col(source).alias("source"))
+    rows = df.select(F.struct(*[c for c in df.columns if c != column]).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for b in small_batches(batches, "source"):
-            yield pa.RecordBatch.from_arrays([b["row"], compute(b["source"])], ["row", "out"])
+        for b in batches:
+            with_source = pa.RecordBatch.from_arrays([b["row"], b["row"].field(source)], ["row", "source"])
+            for part in small_batches([with_source], "source", most_bytes=1_000_000):
+                yield pa.RecordBatch.from_arrays([part["row"], compute(part["source"])], ["row", "out"])
 
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, out {kind}").select("row.*", F.col("out").alias(column))
 

@@ -105,7 +105,7 @@ def cut_documents(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = by_parts(part_encoder(*vocabulary))
-        for b in small_batches(batches):
+        for b in small_batches(batches, most_bytes=1_000_000):
             rows = []
             for doc, ids in zip(b["doc_id"].to_pylist(), encode(b["text"].fill_null("").to_pylist())):
                 ids += end

@@ -11,7 +11,17 @@ from storefront.llm import (byte_bpe, language, language_model, near_copies, nea
                             toxicity)
 
 
+# Texts reach Python in batches of about this size; a longer text is a batch of its own.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the memory of Python workers small, however long the documents are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -28,6 +38,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """``docs`` packed into sequences of 2048 tokens. ``tokenizers``: the folder of tokenizer files (default: TOKENIZER_DIR)."""
+    bound_batches(docs.sparkSession)
     vocabulary = byte_bpe.read_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     placed = packing.pack_documents(docs, vocabulary, end_id=1, length=2048)
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
@@ -41,7 +52,8 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    coded = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    ids = byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks).select("doc_id", "ids")
+    coded = byte_bpe.decode(ids, ranks)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
