@@ -8,6 +8,8 @@ checkpoint folder before reusing them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -238,3 +240,25 @@ def append_export_batch(spark: SparkSession, folder: str, buckets: int = 2) -> D
         wh.append(batch, spec.name)
         rows.append((spec.name, before, appended, wh.table(spec.name).count()))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint")
+
+
+def load_latency_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export batch: records staged and rejected, and how long after its newest record it was first loaded.
+
+    A file with a bad record is rejected whole. A batch is the folder of its files; full and delta exports both count.
+    """
+    configure(spark)
+    full, delta, log = (spark.read.parquet(table_path(folder, t)) for t in ("export_lines", "delta_lines", "batch_loads"))
+    lines = full.select("file_name", "line_no", "line").unionByName(delta.select("file_name", "line_no", "line"))
+    parts = [df.select("file_name", "reason", *[c for c, f in zip(X.staged_columns(SPECS[name]), SPECS[name].columns) if f == "created_at"])
+             for name, df in checked_exports(assembled_records(spark, lines)).items()]
+    per_file = reduce(DataFrame.unionByName, parts).groupBy("file_name").agg(
+        F.count("*").alias("records"), (F.count("reason") == 0).alias("passes"), F.max("created_at").alias("newest"))
+    batch = F.regexp_extract("file_name", "^(.*)/[^/]*$", 1).alias("batch")
+    per_batch = lines.select("file_name").distinct().join(per_file, "file_name", "left").groupBy(batch).agg(
+        F.coalesce(F.sum(F.when(F.col("passes"), F.col("records"))), F.lit(0)).alias("rows_staged"),
+        F.coalesce(F.sum(F.when(~F.col("passes"), F.col("records"))), F.lit(0)).alias("rows_rejected"),
+        F.max(F.when(F.col("passes"), F.col("newest"))).alias("newest_record_at"))
+    loads = log.groupBy("batch").agg(F.min("loaded_at").alias("loaded_at"))
+    micros = [F.unix_micros(F.col(c).cast("timestamp_ltz")) for c in ("loaded_at", "newest_record_at")]
+    return per_batch.join(loads, "batch", "left").withColumn("delay_seconds", (micros[0] - micros[1]) / 1e6)

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.jobs.common import loaded_warehouse, shop_frames
-from storefront.plans import sales, traffic
+from storefront.jobs.common import REPORT_BUCKETS, loaded_warehouse, session_warehouse, shop_frames
+from storefront.model import Layout
+from storefront.plans import demand, journeys, sales, traffic
 
 
 def _warehouse(spark: SparkSession, folder: str, *names: str):
@@ -129,3 +130,18 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def funnel_by_source(spark: SparkSession, folder: str) -> DataFrame:
     t = shop_frames(spark, folder, ("website_sessions", "website_pageviews"))
     return traffic.funnel_by_source(t["website_sessions"], t["website_pageviews"])
+
+
+def session_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide session table, stored in the warehouse by session id."""
+    names = ("website_sessions", "website_pageviews", "shop_orders", "order_item_refunds")
+    facts = journeys.session_facts(*shop_frames(spark, folder, names).values())
+    return session_warehouse(spark, "facts", REPORT_BUCKETS).write(facts, "session_facts", Layout("hash", "website_session_id"))
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.channel_attribution(*shop_frames(spark, folder, ("website_sessions", "shop_orders")).values())
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.demand_forecast(shop_frames(spark, folder, ("order_items",))["order_items"])

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.buckets import DEFAULT_BUCKETS, bucket_id
-from storefront.jobs.common import session_warehouse, shop_frames, source_stats
+from storefront.jobs.common import REPORT_BUCKETS, session_warehouse, shop_frames, source_stats
 from storefront.model import SPECS, Layout
 from storefront.operators import loads, quality
+from storefront.operators.clean_load import clean_load
 from storefront.sources.tables import table_path
 
 SHOP = tuple(SPECS)
@@ -124,3 +125,8 @@ def dedup_exact_rows(spark: SparkSession, folder: str, buckets: int = DEFAULT_BU
     wh = session_warehouse(spark, "dedup", buckets)
     pv = shop_frames(spark, folder, ("website_pageviews",))["website_pageviews"]
     return wh.write(quality.dedup_exact_rows(pv), "website_pageviews_dedup", Layout("hash", "website_session_id"))
+
+
+def clean_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop tables loaded under the staging rules, with what was dropped, set aside and loaded per table."""
+    return clean_load(session_warehouse(spark, "clean", REPORT_BUCKETS), shop_frames(spark, folder))

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 SHOP = ("products", "website_sessions", "website_pageviews", "shop_orders", "order_items",
-        "order_item_refunds", "export_lines")
+        "order_item_refunds", "export_lines", "delta_lines", "batch_loads")
 
 
 def connect(folder: str | None = None, frames: dict | None = None) -> duckdb.DuckDBPyConnection:
