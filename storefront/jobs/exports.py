@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storefront.jobs.common import session_warehouse, shop_frames
-from storefront.model import SHOP_TABLES, SPECS, WEBSITE_SESSIONS, Layout, TableSpec
+from storefront.jobs.common import REPORT_BUCKETS, session_warehouse, shop_frames
+from storefront.model import PRODUCTS, SHOP_TABLES, SPECS, WEBSITE_SESSIONS, Layout, TableSpec
+from storefront.operators import loads
 from storefront.operators.layout import Warehouse
 from storefront.session import checkpoint_dir, configure, new_scratch_path
 from storefront.sources import csv_exports as X
@@ -221,8 +222,6 @@ def append_export_batch(spark: SparkSession, folder: str, buckets: int = 2) -> D
     least one loaded export file then gets those records appended, placed by
     its hash key. Counts are read from storage before and after.
     """
-    from storefront.operators import loads
-
     wh = session_warehouse(spark, "append", buckets)
     loads.transfer(wh, shop_frames(spark, folder))
     records = assembled_records(spark, export_lines(spark, folder))
@@ -242,6 +241,11 @@ def append_export_batch(spark: SparkSession, folder: str, buckets: int = 2) -> D
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint")
 
 
+def batch_of_file() -> Column:
+    """The export batch a file belongs to: the folder part of its name."""
+    return F.regexp_extract("file_name", "^(.*)/[^/]*$", 1).alias("batch")
+
+
 def load_latency_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per export batch: records staged and rejected, and how long after its newest record it was first loaded.
 
@@ -254,11 +258,27 @@ def load_latency_by_batch(spark: SparkSession, folder: str) -> DataFrame:
              for name, df in checked_exports(assembled_records(spark, lines)).items()]
     per_file = reduce(DataFrame.unionByName, parts).groupBy("file_name").agg(
         F.count("*").alias("records"), (F.count("reason") == 0).alias("passes"), F.max("created_at").alias("newest"))
-    batch = F.regexp_extract("file_name", "^(.*)/[^/]*$", 1).alias("batch")
-    per_batch = lines.select("file_name").distinct().join(per_file, "file_name", "left").groupBy(batch).agg(
+    per_batch = lines.select("file_name").distinct().join(per_file, "file_name", "left").groupBy(batch_of_file()).agg(
         F.coalesce(F.sum(F.when(F.col("passes"), F.col("records"))), F.lit(0)).alias("rows_staged"),
         F.coalesce(F.sum(F.when(~F.col("passes"), F.col("records"))), F.lit(0)).alias("rows_rejected"),
         F.max(F.when(F.col("passes"), F.col("newest"))).alias("newest_record_at"))
     loads = log.groupBy("batch").agg(F.min("loaded_at").alias("loaded_at"))
     micros = [F.unix_micros(F.col(c).cast("timestamp_ltz")) for c in ("loaded_at", "newest_record_at")]
     return per_batch.join(loads, "batch", "left").withColumn("delay_seconds", (micros[0] - micros[1]) / 1e6)
+
+
+def merge_delta_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse tables brought up to date from delta exports, with what happened to each exported key.
+
+    Files with a bad record change nothing. The catalog has no deltas.
+    """
+    specs = tuple(s for s in SHOP_TABLES if s.name != PRODUCTS.name)
+    wh = session_warehouse(spark, "merged", REPORT_BUCKETS)
+    loads.transfer(wh, shop_frames(spark, folder, tuple(s.name for s in specs)))
+    lines = spark.read.parquet(table_path(folder, "delta_lines")).select("file_name", "line_no", "line")
+    records = assembled_records(spark, lines)
+    checked = checked_exports(records, specs)
+    passing = file_outcomes(records, checked).where(F.col("status") == "loaded").select("file_name").checkpoint()
+    return reduce(DataFrame.unionByName, [
+        loads.merge_newest(wh, s.name, checked[s.name].join(passing, "file_name", "left_semi").select(batch_of_file(), *X.staged_columns(s)))
+        for s in specs])

@@ -12,6 +12,7 @@ from storefront.jobs import exports, reports, warehouse
 from storefront.jobs.common import session_warehouse
 from storefront.model import PRODUCTS, SPECS
 from storefront.operators.clean_load import ConstraintViolation, clean_load, require_clean
+from storefront.operators.loads import merge_newest
 from storefront.plans import journeys
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -113,3 +114,33 @@ def test_load_latency(spark, tmp_path):
     spark.createDataFrame(log, "load_id long, batch string, loaded_at timestamp_ntz").write.parquet(f"{tmp_path}/batch_loads.parquet")
     got = {tuple(r) for r in exports.load_latency_by_batch(spark, str(tmp_path)).collect()}
     assert got == {("b1", 2, 0, dt.datetime(2024, 1, 2, 10), at, 1.5), ("b2", 0, 2, None, at, None), ("b3", 1, 0, None, None, None)}
+
+
+def test_merge_takes_the_newest_version_of_each_key(spark):
+    # Made-up catalog rows: key 1 is stored twice, key 2 stays, key 3 is new and sent twice.
+    t = dt.datetime(2024, 1, 1)
+    stored = session_warehouse(spark, "merge_small")
+    stored.write(spark.createDataFrame([(1, t, "bear"), (1, t, "Bear"), (2, t, "fox"), (2, t, "fox")], PRODUCTS.schema), "products", PRODUCTS.layout)
+    changes = spark.createDataFrame([("d1", 1, t, "old"), ("d2", 1, None, "new"), ("d2", 3, t, "owl"), ("d1", 3, t, "egg")],
+                                    "batch string, product_id long, created_at timestamp_ntz, product_name string")
+    wanted = [(1, None, "new"), (2, t, "fox"), (2, t, "fox"), (3, t, "owl")]
+    for action in ("inserted", "updated"):  # the second run finds the keys of the first
+        got = {tuple(r) for r in merge_newest(stored, "products", changes).collect()}
+        assert got == {("products", 1, "updated", 2, "d2"), ("products", 3, action, 2, "d2")}
+        assert sorted((tuple(r) for r in stored.table("products").collect()), key=str) == sorted(wanted, key=str)
+
+
+@SCALES
+def test_merge_of_delta_exports(spark, scale):
+    got = exports.merge_delta_exports(spark, folder_of(scale)).collect()
+    stored = session_warehouse(spark, "merged", 16)
+    assert len({(r.table_name, r.record_key) for r in got}) == len(got) > 0
+    con = connect(folder_of(scale))
+    for name in {r.table_name for r in got}:
+        key = SPECS[name].key
+        before = Counter(k for k, in con.execute(f"SELECT {key} FROM {name}").fetchall())
+        changed = {r.record_key: r.action for r in got if r.table_name == name}
+        assert changed == {k: "updated" if k in before else "inserted" for k in changed}
+        after = Counter(r[0] for r in stored.table(name).select(key).collect())
+        assert after == Counter({**before, **dict.fromkeys(changed, 1)})
+        assert stored.layout(name) == SPECS[name].layout
