@@ -1,7 +1,6 @@
 """Predictive models: session conversion propensity and item refund risk.
 
-Both are Spark ML pipelines (index and one-hot encode categories, assemble,
-logistic regression) trained and applied on executors; no data passes through
+Both are Spark ML pipelines (hashed features, logistic regression) trained and applied on executors; no data passes through
 the driver. Features are built with joins and aggregations keyed by session or
 order, and each entity is reduced to one row first, so repeated or corrected
 rows do not weigh twice.
@@ -12,24 +11,21 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SID = "website_session_id"
+HASHED_FEATURES = 1 << 14
 
 
 def _pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
-    idx = [f"{c}_idx" for c in categorical]
-    vec = [f"{c}_vec" for c in categorical]
-    stages = [
-        StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-        VectorAssembler(inputCols=vec + numeric, outputCol="features", handleInvalid="keep"),
+    """Logistic regression over hashed features: its size doesn't grow with the number of distinct URLs or campaigns."""
+    return Pipeline(stages=[
+        FeatureHasher(inputCols=categorical + numeric, outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ]
-    return Pipeline(stages=stages)
+    ])
 
 
 def _text(c: str) -> F.Column:
