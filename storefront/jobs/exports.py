@@ -124,25 +124,30 @@ def external_view(spark: SparkSession, location: str, view: str, spec: TableSpec
     query, so files added or removed at ``location`` are seen. Files are read
     in parallel, one task per file, under the declared schema, never inferred.
     Quoted empty fields stay empty strings, unquoted ones are NULL. A record
-    with the wrong field count or a value its type cannot hold makes a query of
-    the view fail.
+    with the wrong field count or a value its type cannot hold makes every query
+    of the view fail, also one that reads other columns or only counts.
     """
     raw_table = f"{view}_files"
     columns = ", ".join(f"`{f.name}` STRING" for f in spec.schema.fields)
     spark.sql(f"DROP TABLE IF EXISTS `{raw_table}`")
     spark.sql(
         f"CREATE TABLE `{raw_table}` ({columns}) USING csv OPTIONS (header 'false', multiLine 'true', "
-        f"mode 'FAILFAST', quote '\\\"', escape '\\\"', nullValue '\\u0001') LOCATION '{location}'")
-    typed = []
+        f"mode 'FAILFAST', columnPruning 'false', quote '\\\"', escape '\\\"', nullValue '\\u0001') LOCATION '{location}'")
+    typed, unreadable = [], []
     for f in spec.schema.fields:
         c = f"`{f.name}`"
+        if not isinstance(f.dataType, T.StringType):
+            value = (f"try_to_timestamp({c}, 'y-M-d H:m:s')" if isinstance(f.dataType, T.TimestampNTZType)
+                     else f"try_cast(trim({c}) AS {f.dataType.simpleString()})")
+            unreadable.append(f"({c} <> '' AND {value} IS NULL)")
         if isinstance(f.dataType, T.StringType):
             typed.append(c)
         elif isinstance(f.dataType, T.TimestampNTZType):
             typed.append(f"CASE WHEN {c} = '' THEN NULL ELSE to_timestamp_ntz({c}, 'y-M-d H:m:s') END AS {c}")
         else:
             typed.append(f"CASE WHEN {c} = '' THEN NULL ELSE CAST(trim({c}) AS {f.dataType.simpleString()}) END AS {c}")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{view}` AS SELECT {', '.join(typed)} FROM `{raw_table}`")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{view}` AS SELECT {', '.join(typed)} FROM `{raw_table}` "
+              f"WHERE CASE WHEN {' OR '.join(unreadable)} THEN raise_error('unreadable value in {view}') ELSE true END")
     return read_external_view(spark, view)
 
 

@@ -231,3 +231,17 @@ def test_session_values_parse_as_written(spark, sf001):
                 r.created_at.hour, r.created_at.minute, r.created_at.second)
         elif r.created_at_text is not None:
             assert not _readable(r.created_at_text, WEBSITE_TS)
+
+
+@pytest.mark.parametrize("record,readable", [('3,2024-1-2 3:04:05, 7 ,1,"",,,mobile,', True), ("3,soon,7,1,,,,mobile,", False),
+                                             ("3,2024-01-02 03:04:05,seven,1,,,,mobile,", False), ("3,2024-01-02 03:04:05,7,1", False)])
+def test_external_view_fails_on_any_bad_record(spark, tmp_path, record, readable):
+    # Made-up session records, the second one good or bad.
+    (tmp_path / "sessions.csv").write_text(f"1,2024-01-02 03:04:05,7,0,qsearch,,,desktop,\n{record}\n")
+    exports.external_view(spark, str(tmp_path), "checked_sessions")
+    for query in ("SELECT COUNT(*) FROM checked_sessions", "SELECT COUNT(device_type) FROM checked_sessions"):
+        if readable:
+            assert spark.sql(query).first()[0] == 2
+        else:
+            with pytest.raises(Exception, match="unreadable value|MALFORMED"):
+                spark.sql(query).collect()
