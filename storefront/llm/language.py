@@ -105,7 +105,7 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
     counts = np.diff(first)
     order = np.argsort(-counts, kind="stable")
     at, running = first[:-1][order], np.searchsorted(-counts[order], -np.arange(1, counts.max(initial=0) + 1), "right")
-    stays, best_before = np.ones(scores.shape, bool), np.zeros(len(scores), np.int8)
+    stays, best_before = np.ones(scores.shape, bool), np.zeros(len(scores), np.int32)
     total = np.zeros((len(counts), scores.shape[1]), np.float32)
     for t, n in enumerate(running.tolist()):
         now, rows = total[:n], at[:n] + t
@@ -115,7 +115,7 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
             stays[rows], best_before[rows] = now >= switch, top
             np.maximum(now, switch, out=now)
         now += scores[rows]
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int32)
     current = total.argmax(1)
     for t in range(len(running) - 1, -1, -1):
         n = int(running[t])

@@ -41,3 +41,10 @@ def test_held_out_and_mixed_texts(spark):
     assert identify(docs.limit(0), model).count() == 0
     empty = train(docs.where(F.lit(False)))
     assert {r.lang_pred for r in identify(docs, empty).select("lang_pred").collect()} == {"und"}
+
+
+def test_two_hundred_languages(spark):
+    # Made-up languages, each with one word of its own.
+    words = ["".join(p) for p in itertools.islice(itertools.product("bdfgklmn", "aeiou", "prstvz", "aeiou"), 0, 1200, 6)]
+    docs = spark.createDataFrame([(f"{w} " * 40, f"x{i:03d}") for i, w in enumerate(words)], "text string, lang string")
+    assert identify(docs, train(docs)).where("lang != lang_pred").count() == 0
