@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -132,22 +133,29 @@ def nearest(embeddings: DataFrame, is_query: str, k: int = 5, recall: float = 0.
 
     ``embeddings``: ``vec_id``, ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score`` (the cosine in
     doubles); ties go to the smaller ``vec_id``. Vectors that are null, zero, or hold null or non-finite components, and
-    rows without ``vec_id``, take no part; only vectors of the most frequent length are searched. The tree is fitted to about ``sample`` vectors; about ``calibration``
-    queries decide how many leaves to visit for a ``recall`` of exact neighbours.
+    rows without ``vec_id``, take no part. Vectors of different lengths have no cosine: each length is searched on its own,
+    with a tree fitted to about ``sample`` of its vectors; about ``calibration`` of its queries decide how many leaves to
+    visit for a ``recall`` of exact neighbours.
     """
     for module in ("storefront.llm.words", "storefront.llm.vectors", __name__):
         ship_with_tasks(module)
-    spark = embeddings.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(embeddings.sparkSession)
     rows = embeddings.where("vec_id is not null").where(USABLE).select("vec_id", "embedding", F.expr(is_query).alias("asks"), F.size("embedding").alias("d"))
-    length = rows.groupBy("d").count().orderBy(F.desc("count"), "d").first()
-    rows = rows.where(F.col("d") == (length.d if length else 0)).select("vec_id", "asks", "embedding", F.xxhash64("embedding").alias("node"))
+    asked = rows.groupBy("d").agg(F.max("asks").alias("asks")).where("asks").orderBy("d").collect()
+    found = [nearest_of_length(rows.where(F.col("d") == d), d, k, recall, sample, calibration) for d in [r.d for r in asked] or [1]]
+    return reduce(DataFrame.union, found)
+
+
+def nearest_of_length(rows: DataFrame, length: int, k: int, recall: float, sample: int, calibration: int) -> DataFrame:
+    """``nearest`` for usable vectors of one length: ``vec_id``, ``embedding``, ``asks``."""
+    spark = rows.sparkSession
+    rows = rows.select("vec_id", "asks", "embedding", F.xxhash64("embedding").alias("node"))
 
     # Equal vectors are searched once. Of their ids only the k + 1 smallest can be among anyone's k nearest.
     nodes = rows.groupBy("node").agg(F.first("embedding").alias("embedding"), F.max("asks").alias("asks")).checkpoint()
     first_ids = rows.select("node", "vec_id").withColumn("nth", F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))).where(F.col("nth") <= k + 1).drop("nth")
 
-    unit = np.array([r.embedding for r in bounded_sample(nodes, sample, "node").select("embedding").collect()], float).reshape(-1, length.d if length else 1)
+    unit = np.array([r.embedding for r in bounded_sample(nodes, sample, "node").select("embedding").collect()], float).reshape(-1, length)
     tree = build(unit / norms(unit)[:, None]) if len(unit) else Tree([np.ones(1)], [[]])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

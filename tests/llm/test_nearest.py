@@ -36,3 +36,20 @@ def test_few_rows(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(r.rank, r.vec_id) for r in nearest(df, "vec_id = 0").orderBy("rank").collect()] == [(1, 1), (2, 2)]
     assert nearest(df.limit(0), "true").count() == 0
+
+
+def test_each_length_is_searched(spark):
+    rng = np.random.default_rng(3)
+    x = {i: rng.normal(size=8 if i % 3 else 12).astype(np.float32) for i in range(300)}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in x.items()], "vec_id long, embedding array<float>")
+    got = {}
+    for r in nearest(df, "vec_id % 10 = 0", k=3, recall=1.0).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert set(got) == set(range(0, 300, 10))
+    cosine = lambda a, b: float(a.astype(float) @ b / np.linalg.norm(a.astype(float)) / np.linalg.norm(b.astype(float)))
+    hits = 0
+    for q, near in got.items():
+        others = [i for i in x if i != q and len(x[i]) == len(x[q])]
+        assert len(near) == 3 and set(near) <= set(others)
+        hits += len(set(near) & set(sorted(others, key=lambda i: -cosine(x[q], x[i]))[:3]))
+    assert hits >= 0.9 * 3 * len(got)
