@@ -28,6 +28,23 @@ def test_disguised_words_are_restored():
     assert (rows, tokens) == ([2, 2], ["idiot", "cl0wn"])
 
 
+def test_words_in_runs_and_endings():
+    letters = np.log((toxicity.letter_model(pa.array(["you are a moron class pass grass you are a moron"] * 30)) + 0.01) / 1000)
+    words = {w: np.log(0.1) for w in ["you", "are", "a", "moron"]}
+    # Deliberately disguised words, made up for the test.
+    assert toxicity.disguised(pa.array(["an a55, an a$$ and a word"])) == ([0, 0], ["a55,", "a$$"])
+    assert toxicity.restore_runs(["amoron", "youaream0r0n" * 20], letters, words) == [["a", "moron"], ["you", "are", "a", "moron"] * 20]
+
+
+def test_spelled_out_insults_count(spark):
+    rng = random.Random(5)
+    rows = [(text(rng, rng.sample(INSULTS, 2) if i % 4 == 0 else ()), int(i % 4 == 0)) for i in range(900)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    spelled = [" ".join("under" + "the" * n + "grumpf" + "and" + "blarg") for n in (0, 30)] + [" ".join("underthewintertable" * 5)]
+    got = toxicity.evidence(pa.array(spelled), model)
+    assert got[0] > 3 and got[1] > 3 and got[2] == 0
+
+
 def test_toxicity(spark):
     rng = random.Random(1)
     rows = [(i, text(rng, rng.sample(INSULTS, 2) if i % 4 == 0 else ()), int(i % 4 == 0)) for i in range(1200)]
