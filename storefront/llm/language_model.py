@@ -5,13 +5,17 @@ the most frequent words, one each, and groups of the rest by how they end. The c
 features: the previous word, the one before it (a skip), and both together. Every task trains on its own texts in
 mini-batches; the updates are averaged, each row of weights by how often a task saw it.
 
+Within a class of many words a second softmax depends on the previous word. Every pair of words seen in training has a weight
+of its own there. Under a Dirichlet prior around the words' frequencies the best weights have a closed form in the counts of
+pairs, and the normaliser one in the counts of (previous word, class); so both are looked up like word counts.
+
 Word counts are exact and stay distributed: frequent words, of which there is a bounded number, go to every task; requests
 for the counts of all others travel to the partition that holds them, and sums per text travel back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,20 +28,25 @@ from storefront.llm.exchange import pack, slot_of, slots, to_slots, unpack
 from storefront.llm.words import mix, run_starts, small_batches, split_words
 from storefront.session import checkpoint_dir, ship_with_tasks
 
-OWN_CLASS, ENDINGS = 12, 20
+OWN_CLASS, ENDINGS = 24, 40
 CLASSES = OWN_CLASS + ENDINGS
 FREQUENT = 50_000  # a word is frequent if it is at least one in so many tokens: there are at most so many of them
 BUCKETS = 1 << 13
 ROWS = 3 * BUCKETS
 END = np.uint64(0x656E64)  # stands for the end of a text, which is a token
 STEP, BATCH = 1.5, 1 << 16
+PRIOR = 100.0  # how many observations the words' frequencies in a class count for, against those after one word
+HIGH = np.uint64(0xFFFFFFFF00000000)  # the part of a key that decides its slot
 SLICES = 16
 COUNTS = "slot int, keys binary, counts binary, endings binary"
 
 
 @dataclass
 class WordModel:
-    """``keys``, ``counts``: frequent words; ``tokens``, ``types``: of the training texts; ``mass``: of each class."""
+    """``keys``, ``counts``: frequent words; ``tokens``, ``types``: of the training texts; ``mass``: of each class.
+
+    ``contexts``, ``context_counts``: frequent keys of ``pair_keys``.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
@@ -46,6 +55,8 @@ class WordModel:
     own: np.ndarray
     mass: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.zeros((ROWS, CLASSES), np.float32))
+    contexts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    context_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,6 +76,19 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, sorted_keys[at] == keys
 
 
+def look_up(sorted_keys: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The count of each key, 0 where it is not in ``sorted_keys``, and whether it is there."""
+    at, there = find(sorted_keys, keys)
+    out = np.zeros(len(keys), np.int64)
+    out[there] = counts[at[there]]
+    return out, there
+
+
+def lift(counts: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """By how much counts raise a log10 probability, or lower it where ``factor`` is negative."""
+    return np.sign(factor) * np.log10(1 + counts * np.abs(factor))
+
+
 def classes(model: WordModel, keys: np.ndarray, endings: np.ndarray) -> np.ndarray:
     at, known = find(model.own, keys)
     return np.where(known, at, endings.astype(np.int64) + OWN_CLASS)
@@ -79,6 +103,18 @@ def context_rows(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.stack([(h % np.uint64(BUCKETS)).astype(np.int64) + k * BUCKETS for k, h in enumerate(hashed)], 1)
 
 
+def pair_keys(model: WordModel, keys: np.ndarray, endings: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of (previous word, word) and of (previous word, class by ending) of each token.
+
+    A pair that ends in a rarer word has that word's slot, where the word's own count is.
+    """
+    before = np.zeros_like(keys)
+    before[1:] = np.where(text[1:] == text[:-1], keys[:-1], 0)
+    before = mix(before + np.uint64(4))
+    pair = mix(before ^ keys)
+    return np.where(find(model.keys, keys)[1], pair, keys & HIGH | pair & ~HIGH), mix(before + endings.astype(np.uint64) + np.uint64(1))
+
+
 def class_shares(model: WordModel, rows: np.ndarray) -> np.ndarray:
     """Probability of every class in each context."""
     x = model.weights[rows[:, 0]] + model.weights[rows[:, 1]] + model.weights[rows[:, 2]] + np.log(model.mass / model.mass.sum()).astype(np.float32)
@@ -87,7 +123,24 @@ def class_shares(model: WordModel, rows: np.ndarray) -> np.ndarray:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Exact counts of all tokens, one packed row per slot."""
+    """Exact counts of all tokens."""
+    return count_keys(texts, lambda column: tokens(column)[:2])
+
+
+def count_pairs(texts: DataFrame, model: WordModel) -> DataFrame:
+    """Exact counts of ``pair_keys`` of all tokens whose class has several words."""
+
+    def read(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        keys, endings, text = tokens(column)
+        shared = ~find(model.own, keys)[1]
+        found = np.concatenate([k[shared] for k in pair_keys(model, keys, endings, text)])
+        return found, np.zeros(len(found), np.uint8)
+
+    return count_keys(texts, read)
+
+
+def count_keys(texts: DataFrame, read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Exact counts of the keys that ``read`` finds in texts, each with its ending; one packed row per slot."""
     n = slots(texts.sparkSession)
 
     def merge(keys, counts, endings):
@@ -98,7 +151,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint8))
         for b in small_batches(batches):
-            keys, endings, _ = tokens(b["text"])
+            keys, endings = read(b["text"])
             new = merge(keys, np.ones(len(keys), np.int64), endings)
             held = merge(*(np.concatenate(x) for x in zip(held, new)))
             if len(held[0]) > 2_000_000:
@@ -118,6 +171,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return to_slots(texts.select("text").mapInArrow(send, COUNTS)).mapInArrow(total, COUNTS)
 
 
+def frequent(counts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``keys, counts, endings`` of the keys that are at least one in ``FREQUENT`` of ``n`` tokens, by key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            k, c, e = unpack(b["keys"], np.uint64), unpack(b["counts"], np.int64), unpack(b["endings"], np.uint8)
+            use = c * FREQUENT >= n
+            yield pa.RecordBatch.from_arrays([pa.array(x[use]) for x in (k.view(np.int64), c, e.astype(np.int64))], ["k", "c", "e"])
+
+    head = counts.mapInArrow(run, "k long, c long, e long").toPandas()
+    keys = head["k"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], head["c"].to_numpy(np.int64)[order], head["e"].to_numpy(np.int64)[order]
+
+
 def summarise(counts: DataFrame) -> WordModel:
     """Totals and the frequent words."""
 
@@ -129,21 +197,13 @@ def summarise(counts: DataFrame) -> WordModel:
     ending = [F.sum(F.col("mass")[k]) for k in range(ENDINGS)]
     n, v, *mass = [x or 0 for x in counts.mapInArrow(totals, "n long, v long, mass array<double>").agg(F.sum("n"), F.sum("v"), *ending).first()]
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            k, c, e = unpack(b["keys"], np.uint64), unpack(b["counts"], np.int64), unpack(b["endings"], np.uint8)
-            use = c * FREQUENT >= n
-            yield pa.RecordBatch.from_arrays([pa.array(x[use]) for x in (k.view(np.int64), c, e.astype(np.int64))], ["k", "c", "e"])
-
-    head = counts.mapInArrow(frequent, "k long, c long, e long").toPandas()
-    keys, count, ending = head["k"].to_numpy(np.int64).view(np.uint64), head["c"].to_numpy(np.int64), head["e"].to_numpy(np.int64)
+    keys, count, ending = frequent(counts, n)
     own = np.lexsort((keys, -count))[:OWN_CLASS]
     own = own[np.argsort(keys[own])]
     # Each class also keeps room for one word never seen.
     mass = np.array(mass, float) - np.bincount(ending[own], weights=count[own] + 1, minlength=ENDINGS)
-    order = np.argsort(keys)
     single = np.append(count[own] + 1.0, np.full(OWN_CLASS - len(own), 1e-9))
-    return WordModel(keys[order], count[order], int(n), int(v), keys[own], np.append(single, mass + 1))
+    return WordModel(keys, count, int(n), int(v), keys[own], np.append(single, mass + 1))
 
 
 def train_weights(texts: DataFrame, model: WordModel) -> np.ndarray:
@@ -197,10 +257,12 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = count_words(training).checkpoint()
     model = summarise(counts)
     model.weights = train_weights(training, model)
+    pairs = count_pairs(training, model).checkpoint()
+    model.contexts, model.context_counts, _ = frequent(pairs, model.tokens)
     total = np.log10(model.tokens + model.types + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a task can tell of its texts (kind 0), and requests for the counts of rarer words (kind 1)."""
+        """What a task can tell of its texts (kind 0), and requests for the counts of rarer words (kind 1) and pairs (kind 3)."""
         for b in small_batches(batches):
             keys, endings, text = tokens(b["text"])
             kind = classes(model, keys, endings)
@@ -213,6 +275,16 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             per_text = lambda x: np.bincount(text, weights=x, minlength=b.num_rows)
             known = np.zeros(len(keys))
             known[head] = np.log10(model.counts[place[head]] + 1.0)
+            # A pair seen n times raises a word's share by 1 + n * scale; all pairs of its context lower it by 1 + n / PRIOR.
+            pair, context = pair_keys(model, keys, endings, text)
+            scale, shared = model.mass[kind] / PRIOR, kind >= OWN_CLASS
+            scale[head] /= model.counts[place[head]] + 1.0
+            asked = np.concatenate([pair[head & shared], context[shared]])
+            factor = np.concatenate([scale[head & shared], np.full(shared.sum(), -1 / PRIOR)])
+            of = np.concatenate([np.flatnonzero(head & shared), np.flatnonzero(shared)])
+            at, here = find(model.contexts, asked)
+            share += np.bincount(of[here], weights=lift(model.context_counts[at[here]], factor[here]), minlength=len(keys))
+            asked, factor, of = asked[~here], factor[~here], of[~here]
             # Equal rows have equal keys; each brings all of its sums, and they share them out again.
             first = run_starts(text)
             content = np.add.reduceat(mix(keys + mix(np.arange(len(keys)).astype(np.uint64) - np.repeat(first, np.diff(np.append(first, len(keys)))).astype(np.uint64))), first)
@@ -222,28 +294,30 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             packed = pack(slot_of(row, n), rows=row, facts=np.ascontiguousarray(facts).view("V32")[:, 0], ids=ids, valid=valid)
             yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.zeros(packed.num_rows, np.int32)), *packed.columns[1:]], ["slot", "kind", "a", "b", "c", "d"])
             tail = ~head
-            packed = pack(slot_of(keys[tail], n), keys=keys[tail], rows=row[text[tail]])
-            nothing = pa.nulls(packed.num_rows, pa.binary())
-            yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.ones(packed.num_rows, np.int32)), *packed.columns[1:], nothing, nothing], ["slot", "kind", "a", "b", "c", "d"])
+            packed = pack(slot_of(keys[tail], n), keys=keys[tail], rows=row[text[tail]], pairs=pair[tail], scale=scale[tail].astype(np.float32))
+            yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.ones(packed.num_rows, np.int32)), *packed.columns[1:]], ["slot", "kind", "a", "b", "c", "d"])
+            packed = pack(slot_of(asked, n), keys=asked, rows=row[text[of]], factor=factor.astype(np.float32))
+            yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.full(packed.num_rows, 3, np.int32)), *packed.columns[1:], pa.nulls(packed.num_rows, pa.binary())], ["slot", "kind", "a", "b", "c", "d"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over each text's rarer words, from the counts of this slot (kind 2). Rows of kind 0 pass through."""
-        parts = {1: [], 2: []}
+        """Sums over each text's rarer words and pairs, from the counts of this slot (kind 2). Rows of kind 0 pass through."""
+        kinds = {1: (np.uint64, np.uint64, np.uint64, np.float32), 2: (np.uint64, np.int64), 3: (np.uint64, np.uint64, np.float32), 4: (np.uint64, np.int64)}
+        parts = {kind: [[np.zeros(0, t) for t in types]] for kind, types in kinds.items()}
         for b in batches:
             yield b.filter(pa.compute.equal(b["kind"], 0))
-            for kind, types in ((1, np.uint64), (2, np.int64)):
+            for kind, types in kinds.items():
                 own = b.filter(pa.compute.equal(b["kind"], kind))
                 if own.num_rows:
-                    parts[kind].append((unpack(own["a"], np.uint64).copy(), unpack(own["b"], types).copy()))
-        if parts[1]:
-            keys, rows = (np.concatenate(x) for x in zip(*parts[1]))
-            have, count = (np.concatenate(x) for x in zip(*parts[2])) if parts[2] else (keys[:0], np.zeros(0, np.int64))
-            place, known = find(have, keys)
-            value = np.zeros(len(keys))
-            value[known] = np.log10(count[place[known]] + 1.0)
-            row, number = np.unique(rows, return_inverse=True)
-            sums = np.stack([np.zeros(len(row)), np.bincount(number, weights=known), np.bincount(number, weights=value), np.zeros(len(row))], 1)
-            packed = pack(slot_of(row, n), rows=row, facts=np.ascontiguousarray(sums[:, 1:3]).view("V16")[:, 0])
+                    parts[kind].append([unpack(own[c], t).copy() for c, t in zip("abcd", types)])
+        words, counts, requests, pairs = ([np.concatenate(x) for x in zip(*parts.pop(kind))] for kind in (1, 2, 3, 4))
+        count, known = look_up(*counts, words[0])
+        higher = lift(look_up(*pairs, words[2])[0], words[3] / (count + 1.0))
+        higher = np.append(higher, lift(look_up(*pairs, requests[0])[0], requests[2]))
+        row, number = np.unique(np.append(words[1], requests[1]), return_inverse=True)
+        if len(row):
+            per_row = lambda x: np.bincount(number[: len(x)], weights=x, minlength=len(row))
+            sums = np.stack([per_row(known), per_row(np.log10(count + 1.0)), per_row(higher)], 1)
+            packed = pack(slot_of(row, n), rows=row, facts=np.ascontiguousarray(sums).view("V24")[:, 0])
             nothing = pa.nulls(packed.num_rows, pa.binary())
             yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.full(packed.num_rows, 2, np.int32)), *packed.columns[1:], nothing, nothing], ["slot", "kind", "a", "b", "c", "d"])
 
@@ -254,22 +328,24 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             if x.num_rows:
                 own.append((unpack(x["a"], np.uint64).copy(), unpack(x["b"], float).reshape(-1, 4).copy(), unpack(x["c"], np.int64).copy(), unpack(x["d"], bool).copy()))
             if y.num_rows:
-                more.append((unpack(y["a"], np.uint64).copy(), unpack(y["b"], float).reshape(-1, 2).copy()))
+                more.append((unpack(y["a"], np.uint64).copy(), unpack(y["b"], float).reshape(-1, 3).copy()))
         if own:
             rows, facts, ids, valid = (np.concatenate(x) for x in zip(*own))
             _, number, copies = np.unique(rows, return_inverse=True, return_counts=True)
-            known, value = facts[:, 1].copy(), facts[:, 2].copy()
+            known, value, share = facts[:, 1].copy(), facts[:, 2].copy(), facts[:, 3].copy()
             if more:
                 asked, sums = (np.concatenate(x) for x in zip(*more))
                 at = np.searchsorted(np.unique(rows), asked)
                 known += (np.bincount(at, weights=sums[:, 0], minlength=len(copies)) / copies)[number]
                 value += (np.bincount(at, weights=sums[:, 1], minlength=len(copies)) / copies)[number]
+                share += (np.bincount(at, weights=sums[:, 2], minlength=len(copies)) / copies)[number]
             out = [pa.array(ids, mask=~valid), pa.array(facts[:, 0].astype(np.int64)), pa.array(known.round().astype(np.int64)), pa.array(np.full(len(ids), model.tokens)),
-                   pa.array(value - facts[:, 0] * total), pa.array(value + facts[:, 3])]
+                   pa.array(value - facts[:, 0] * total), pa.array(value + share)]
             yield pa.RecordBatch.from_arrays(out, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kinds = "slot int, kind int, a binary, b binary, c binary, d binary"
     sent = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, kinds)
-    table = counts.select("slot", F.lit(2).alias("kind"), F.col("keys").alias("a"), F.col("counts").alias("b"), F.lit(None).cast("binary").alias("c"), F.lit(None).cast("binary").alias("d"))
-    answers = to_slots(sent.union(table)).mapInArrow(answer, kinds)
+    nothing = F.lit(None).cast("binary")
+    tables = [x.select("slot", F.lit(kind).alias("kind"), F.col("keys").alias("a"), F.col("counts").alias("b"), nothing.alias("c"), nothing.alias("d")) for kind, x in ((2, counts), (4, pairs))]
+    answers = to_slots(sent.union(tables[0]).union(tables[1])).mapInArrow(answer, kinds)
     return to_slots(answers).mapInArrow(gather, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -38,3 +38,13 @@ def test_scores(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) * 0.95
     assert lm.score(docs.limit(0), training).count() == 0
     assert {r.n_known for r in lm.score(docs, docs.limit(0)).collect()} == {0}
+
+
+def test_words_of_a_class_depend_on_the_previous_word(spark):
+    # Made-up text: 200 words with one ending, each always followed by a partner of its own, which also share an ending.
+    rng = random.Random(8)
+    pairs = [f"w{i}xx w{i}yy" for i in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(pairs, k=60))) for i in range(600)], "doc_id long, text string")
+    swapped = spark.createDataFrame([(1, " ".join(pairs)), (2, " ".join(f"w{i}xx w{(i + 1) % 200}yy" for i in range(200)))], "doc_id long, text string")
+    right, wrong = [r.score for r in lm.score(swapped, docs).orderBy("doc_id").collect()]
+    assert right > wrong + 100
