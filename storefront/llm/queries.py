@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import (byte_bpe, language, language_model, near_copies, near_vectors, nearest, packing, quality, repeats,
-                            toxicity)
+from storefront.llm import (alignment, byte_bpe, infill, language, language_model, near_copies, near_vectors, nearest, packing, quality,
+                            repeats, suffixes, toxicity)
 
 
 # Texts reach Python in batches of about this size; a longer text is a batch of its own.
@@ -110,3 +110,27 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest.nearest(table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests of the new text and of the one restored from it."""
+    made = infill.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"), seed=42, percent=50, spm_percent=80)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", digest(F.col("arranged")).alias("output_sha256"),
+                       digest(infill.restored("arranged", "form")).alias("restored_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how usual these meetings are in the corpus."""
+    path = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    met = alignment.align(docs, os.path.join(path, "byte_bpe_50k.json"), os.path.join(path, "piece_bpe_32k.model"))
+    digests = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256")
+    counted = alignment.with_link_counts(met.select("doc_id", "n_a", "n_b", "n_groups", digests, "links"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere, as a digest."""
+    kept = suffixes.remove_repeated_bytes(table(spark, folder, "documents").select("doc_id", "text"), window=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
