@@ -8,8 +8,10 @@ tokens are linked when their bytes overlap.
 
 from __future__ import annotations
 
-import itertools
+import gc
+import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +26,8 @@ from storefront.session import new_scratch_path, ship_with_tasks
 # Ids of a link's two tokens stand in one integer.
 SHIFT = 32
 BATCH_BYTES = 1_000_000
+# Parts of texts that a task remembers at least.
+RECENT_PARTS = 250_000
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -41,17 +45,6 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-class Vocabulary:
-    """The bytes of each id."""
-
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
-        self.sizes = np.array([len(t) for t in tokens])
-
-    def spell(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
-
 def byte_ends(spans: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Where each token ends in bytes.
 
@@ -66,55 +59,102 @@ def byte_ends(spans: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.nd
     return known + decoded - np.where(last >= 0, decoded[last], 0)
 
 
+# After a letter (not a raised or lowered digit) and before white space or punctuation, or after a word and before a space.
+PART_END = re.compile(r"(?<=[^\W\d_²³¹\u2070-\u209f])(?=[\s!-/:-@\[-`{-~])|(?<=\S)(?= )")
+# A part's tokens on both sides, its groups, the groups as text, and its links.
+Part = tuple[int, int, int, str, bytes]
+
+
 class Aligner:
-    """Both tokenizers, from the contents of their files."""
+    """Both tokenizers, from the contents of their files, and the parts of texts aligned so far.
+
+    No token of either side reaches from a letter to white space or punctuation behind it, nor over a space after a word, so
+    texts are aligned in parts that end there. Most parts have been seen before.
+    """
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        from sentencepiece import SentencePieceProcessor
+        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
         from tokenizers import Tokenizer
 
         alphabet = byte_level_alphabet()
         self.a = Tokenizer.from_buffer(byte_level)
         self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=pieces)
-        tokens = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.words_a = Vocabulary([bytes(map(alphabet.__getitem__, t)) if alphabet.keys() >= set(t) else t.encode() for t in tokens])
-        self.words_b = Vocabulary([piece_bytes(self.b.IdToPiece(i)) for i in range(self.b.GetPieceSize())])
+        model = sentencepiece_model_pb2.ModelProto.FromString(pieces)
+        model.normalizer_spec.add_dummy_prefix = False  # texts come with their space
+        self.b = SentencePieceProcessor(model_proto=model.SerializeToString())
+        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
+        self.words = ([bytes(map(alphabet.__getitem__, t)) if alphabet.keys() >= set(t) else t.encode() for t in names],
+                      [piece_bytes(self.b.IdToPiece(i)) for i in range(self.b.GetPieceSize())])
+        joined = any(len(PART_END.split(t.decode(errors="ignore"))) > 1 for i, t in enumerate(self.words[1]) if not (self.b.IsControl(i) or self.b.IsUnknown(i)))
+        self.parts = (lambda text: [text]) if joined else PART_END.split
+        self.sizes = [np.array([len(t) for t in words]) for words in self.words]
         # Written ids with what may follow them: a comma, or the end of one side of a group.
-        self.written = [f"{i}{end}" for n, ends in ((len(tokens), ",|"), (self.b.GetPieceSize(), ",;")) for end in ends for i in range(n)]
-
-    def ends(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-        """Ids and byte ends in `` text`` for both tokenizers; None where a tokenizer changes the text."""
-        spaced = " " + text
-        whole = spaced.encode()
-        first = self.a.encode(spaced, add_special_tokens=False)
-        second = self.b.encode(text, return_type="offset_mapping")
-        ids_a, ids_b = first.ids, second["ids"]
-        if self.words_a.spell(ids_a) != whole or self.words_b.spell(ids_b) != whole:
-            return None
-        if len(whole) == len(spaced):
-            places = np.arange(len(whole) + 1)
-        else:
-            places = np.append(np.flatnonzero((np.frombuffer(whole, np.uint8) & 0xC0) != 0x80), len(whole))
-        out = []
-        for ids, offsets, words, shift in ((ids_a, first.offsets, self.words_a, 0), (ids_b, second["offsets"], self.words_b, 1)):
-            spans = np.fromiter(itertools.chain.from_iterable(offsets), np.int64, 2 * len(ids)).reshape(-1, 2) + shift
-            ids = np.array(ids)
-            out += [ids, byte_ends(spans, words.sizes[ids], places)]
-        return tuple(out)
-
-    def groups(self, ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.ndarray) -> tuple[int, str, np.ndarray]:
-        """Number of groups, the groups as text, and one integer per link."""
+        self.written = [f"{i}{end}" for words, ends in zip(self.words, (",|", ",;")) for end in ends for i in range(len(words))]
+        self.recent: dict[str, Part | None] = {}
+        self.older: dict[str, Part | None] = {}
+
+    def align(self, texts: list[str]) -> list[Part | None]:
+        """The alignment of each text after a space; None where a tokenizer changes the text."""
+        cut = [self.parts(" " + t) for t in texts]
+        used = set().union(*cut).difference(self.recent)
+        known = {p: self.older[p] for p in used if p in self.older}
+        new = list(used.difference(known))
+        known.update(zip(new, self.learn(new)))
+        if len(self.recent) + len(known) > RECENT_PARTS:  # parts not used again are forgotten with the older ones
+            self.older, self.recent = self.recent, {}
+            known.update((p, self.older[p]) for p in set().union(*cut).difference(known))
+        self.recent.update(known)
+        out: list[Part | None] = []
+        for parts in cut:
+            found = [self.recent[p] for p in parts]
+            if None in found:
+                out.append(None)
+            else:
+                n_a, n_b, n_groups, groups, links = zip(*found)
+                out.append((sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)))
+        return out
+
+    def learn(self, parts: list[str]) -> list[Part | None]:
+        """Align new parts, all at once: they are laid end to end, and every part ends with a token on both sides."""
+        if not parts:
+            return []
+        first = self.a.encode_batch(parts, add_special_tokens=False)
+        second = self.b.encode(parts, return_type="offset_mapping", num_threads=1)
+        ids = [e.ids for e in first], [e["ids"] for e in second]
+        spelled = [[b"".join(map(words.__getitem__, i)) for i in own] for words, own in zip(self.words, ids)]
+        whole = [p.encode() for p in parts]
+        if spelled[0] != whole or spelled[1] != whole:
+            same = [a == b == c for a, b, c in zip(whole, *spelled)]
+            rest = iter(self.learn([p for p, s in zip(parts, same) if s]))
+            return [next(rest) if s else None for s in same]
+        data = np.frombuffer(b"".join(whole), np.uint8)
+        places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        start = np.cumsum([0, *map(len, parts)])
+        flat, ends, bounds = [], [], []
+        for side, offsets in enumerate(([e.offsets for e in first], [e["offsets"] for e in second])):
+            counts = np.array([len(i) for i in ids[side]])
+            bounds.append(np.append(0, np.cumsum(counts)))
+            flat.append(np.fromiter(chain.from_iterable(ids[side]), np.int64, counts.sum()))
+            spans = np.fromiter(chain.from_iterable(chain.from_iterable(offsets)), np.int64, 2 * counts.sum()).reshape(-1, 2)
+            ends.append(byte_ends(spans + np.repeat(start[:-1], counts)[:, None], self.sizes[side][flat[side]], places))
+        return self.grouped(*flat, *ends, *bounds, places[start])
+
+    def grouped(self, ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, bounds_a: np.ndarray, bounds_b: np.ndarray,
+                bounds: np.ndarray) -> list[Part]:
+        """Groups and links of parts whose tokens, token ends and own bounds are given."""
         common_a, common_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
-        n_a, n_b = len(self.words_a.tokens), len(self.words_b.tokens)
+        n_a, n_b = map(len, self.words)
         codes = np.concatenate([ids_a + n_a * common_a, 2 * n_a + ids_b + n_b * common_b])
         group = np.concatenate([2 * (np.cumsum(common_a) - common_a), 2 * (np.cumsum(common_b) - common_b) + 1])
-        text = "".join(map(self.written.__getitem__, codes[np.argsort(group, kind="stable")].tolist()))[:-1]
+        written = list(map(self.written.__getitem__, codes[np.argsort(group, kind="stable")].tolist()))
         # Each stretch between two ends of either side is the overlap of one pair.
         ends = np.concatenate([ends_a, ends_b[~common_b]])
         ends.sort()
-        links = ids_a[np.searchsorted(ends_a, ends)] << SHIFT | ids_b[np.searchsorted(ends_b, ends)]
-        return int(common_a.sum()), text, links
+        links = (ids_a[np.searchsorted(ends_a, ends)] << SHIFT | ids_b[np.searchsorted(ends_b, ends)]).tobytes()
+        groups = np.append(0, np.cumsum(common_a))[bounds_a]
+        tokens, link = (bounds_a + bounds_b).tolist(), (8 * np.searchsorted(ends, bounds, "right")).tolist()
+        texts = ["".join(written[x:y])[:-1] for x, y in pairwise(tokens)]
+        return list(zip(*(np.diff(x).tolist() for x in (bounds_a, bounds_b, groups)), texts, [links[x:y] for x, y in pairwise(link)]))
 
 
 def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -133,18 +173,14 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("row"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # millions of small values without cycles
         aligner = None
         for b in batches:
             aligner = aligner or Aligner(*files.value)
             for part in small_batches([b], most_bytes=BATCH_BYTES):
-                out = []
-                for text in part["text"].to_pylist():
-                    found = aligner.ends(text) if text else None
-                    if found is None:
-                        out.append((0, 0, 0, "", b""))
-                    else:
-                        n, written, links = aligner.groups(*found)
-                        out.append((len(found[0]), len(found[2]), n, written, links.tobytes()))
+                texts = part["text"].to_pylist()
+                found = iter(aligner.align([t for t in texts if t]))
+                out = [(next(found) if t else None) or (0, 0, 0, "", b"") for t in texts]
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([part["row"], *columns], ["row", *added])
 
