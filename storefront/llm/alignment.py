@@ -27,7 +27,7 @@ from storefront.session import new_scratch_path, ship_with_tasks
 SHIFT = 32
 BATCH_BYTES = 1_000_000
 # Parts of texts that a task remembers at least.
-RECENT_PARTS = 250_000
+RECENT_PARTS = 150_000
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -173,16 +173,17 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("row"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(*files.value)
         gc.disable()  # millions of small values without cycles
-        aligner = None
-        for b in batches:
-            aligner = aligner or Aligner(*files.value)
-            for part in small_batches([b], most_bytes=BATCH_BYTES):
-                texts = part["text"].to_pylist()
+        try:
+            for b in small_batches(batches, most_bytes=BATCH_BYTES):
+                texts = b["text"].to_pylist()
                 found = iter(aligner.align([t for t in texts if t]))
                 out = [(next(found) if t else None) or (0, 0, 0, "", b"") for t in texts]
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([part["row"], *columns], ["row", *added])
+                yield pa.RecordBatch.from_arrays([b["row"], *columns], ["row", *added])
+        finally:
+            gc.enable()
 
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups string, links binary").select("row.*", *added)
 
