@@ -26,8 +26,8 @@ from storefront.session import new_scratch_path, ship_with_tasks
 # Ids of a link's two tokens stand in one integer.
 SHIFT = 32
 BATCH_BYTES = 1_000_000
-# Parts of texts that a task remembers at least.
-RECENT_PARTS = 150_000
+# Parts of texts that a task remembers at least, and how many new ones are aligned at once.
+RECENT_PARTS, NEW_PARTS = 120_000, 4_000
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -99,7 +99,8 @@ class Aligner:
         used = set().union(*cut).difference(self.recent)
         known = {p: self.older[p] for p in used if p in self.older}
         new = list(used.difference(known))
-        known.update(zip(new, self.learn(new)))
+        for i in range(0, len(new), NEW_PARTS):
+            known.update(zip(new[i : i + NEW_PARTS], self.learn(new[i : i + NEW_PARTS])))
         if len(self.recent) + len(known) > RECENT_PARTS:  # parts not used again are forgotten with the older ones
             self.older, self.recent = self.recent, {}
             known.update((p, self.older[p]) for p in set().union(*cut).difference(known))
