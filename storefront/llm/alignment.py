@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import gc
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -25,7 +25,7 @@ from storefront.session import new_scratch_path, ship_with_tasks
 
 # Ids of a link's two tokens stand in one integer.
 SHIFT = 32
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 2_000_000
 # Parts of texts that a task remembers at least, and how many new ones are aligned at once.
 RECENT_PARTS, NEW_PARTS = 120_000, 4_000
 
@@ -158,79 +158,92 @@ class Aligner:
         return list(zip(*(np.diff(x).tolist() for x in (bounds_a, bounds_b, groups)), texts, [links[x:y] for x, y in pairwise(link)]))
 
 
-def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
-    """Encode every text after a space by a byte-level vocabulary (a) and by sentence pieces (b), and align the tokens.
+ALIGNED = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups": pa.string(), "links": pa.binary()}
+ALIGNED_SCHEMA = "n_a long, n_b long, n_groups long, groups string"
 
-    ``byte_level`` is the path of a tokenizer file in JSON, ``pieces`` that of a sentence-piece model. Strings of special tokens
-    in a text are ordinary text. Returns all rows and columns of ``docs`` with
-    ``n_a``, ``n_b``, ``n_groups`` (long), ``groups`` (``a1,a2|b1;a3|b2``: ids in order) and ``links`` (binary: per link one
-    64-bit integer, a's id << 32 | b's id) added or replaced. Texts that are null or empty, or that a tokenizer changes, have
-    zeros, an empty text and no links.
-    """
+
+def aligned(batches: Iterator[pa.RecordBatch], files: tuple[bytes, bytes], groups_as: Callable[[str], str] | None = None) -> Iterator[pa.RecordBatch]:
+    """Batches of ``row, text`` with the columns of ``ALIGNED`` in place of ``text``."""
+    aligner = Aligner(*files)
+    gc.disable()  # millions of small values without cycles
+    try:
+        for b in small_batches(batches, most_bytes=BATCH_BYTES):
+            texts = b["text"].to_pylist()
+            found = iter(aligner.align([t for t in texts if t]))
+            *numbers, groups, links = zip(*[(next(found) if t else None) or (0, 0, 0, "", b"") for t in texts])
+            columns = [*numbers, list(map(groups_as, groups)) if groups_as else groups, links]
+            yield pa.RecordBatch.from_arrays([b["row"], *map(pa.array, columns, ALIGNED.values())], ["row", *ALIGNED])
+    finally:
+        gc.enable()
+
+
+def rows_and_texts(docs: DataFrame, added: list[str]) -> tuple[DataFrame, str]:
+    """``row, text`` of ``docs``, where ``row`` holds all columns that ``added`` won't replace, and the type of ``row``."""
     for module in ("storefront.llm.words", __name__):
         ship_with_tasks(module)
-    files = docs.sparkSession.sparkContext.broadcast([Path(p).read_bytes() for p in (byte_level, pieces)])
-    added = ["n_a", "n_b", "n_groups", "groups", "links"]
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("row"), "text")
+    return rows, rows.schema["row"].dataType.simpleString()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
-        gc.disable()  # millions of small values without cycles
-        try:
-            for b in small_batches(batches, most_bytes=BATCH_BYTES):
-                texts = b["text"].to_pylist()
-                found = iter(aligner.align([t for t in texts if t]))
-                out = [(next(found) if t else None) or (0, 0, 0, "", b"") for t in texts]
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([b["row"], *columns], ["row", *added])
-        finally:
-            gc.enable()
-
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups string, links binary").select("row.*", *added)
 
+def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+    """Encode every text after a space by a byte-level vocabulary (a) and by sentence pieces (b), and align the tokens.
 
-def with_link_counts(aligned: DataFrame) -> DataFrame:
-    """Add what the whole corpus says about each row's ``links``: ``n_links``, ``n_best`` and ``count_sum``.
+    ``byte_level`` is the path of a tokenizer file in JSON, ``pieces`` that of a sentence-piece model. Strings of special tokens
+    in a text are ordinary text. Returns all rows and columns of ``docs`` with ``n_a``, ``n_b``, ``n_groups`` (long), ``groups``
+    (``a1,a2|b1;a3|b2``: ids in order) and ``links`` (binary: per link one 64-bit integer, a's id << 32 | b's id) added or
+    replaced. Texts that are null or empty, or that a tokenizer changes, have zeros, an empty text and no links.
+    """
+    files = docs.sparkSession.sparkContext.broadcast(tuple(Path(p).read_bytes() for p in (byte_level, pieces)))
+    rows, kind = rows_and_texts(docs, list(ALIGNED))
+    return rows.mapInArrow(lambda batches: aligned(batches, files.value), f"row {kind}, {ALIGNED_SCHEMA}, links binary").select("row.*", *ALIGNED)
+
+
+def pack_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block per batch of ``aligned``: its rows, its distinct pairs, and which of these each link is."""
+    block = TaskContext.get().partitionId() << 32
+    for b in batches:
+        data, bounds = text_bytes(b["links"])
+        pairs, used, copies = np.unique(data.view(np.int64) if len(data) else np.zeros(0, np.int64), return_inverse=True, return_counts=True)
+        named = pa.StructArray.from_arrays([pa.array(pairs), pa.array(copies)], ["pair", "copies"])
+        rows = pa.StructArray.from_arrays([b[c] for c in b.schema.names if c != "links"], [c for c in b.schema.names if c != "links"])
+        packed = [np.diff(bounds // 8).astype("<i8").tobytes(), used.astype("<i4").tobytes()]
+        columns = [pa.array([block]), pa.ListArray.from_arrays([0, b.num_rows], rows), *(pa.array([x], pa.binary()) for x in packed),
+                   pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), named)]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "rows", "sizes", "used", "pairs"])
+        block += 1
+
+
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block with sums over their links, from the block's ``counts``."""
+    for b in batches:
+        for i in range(b.num_rows):
+            block = b.slice(i, 1)
+            sizes, used = (np.frombuffer(block[c][0].as_py(), t) for c, t in (("sizes", "<i8"), ("used", "<i4")))
+            counts = block["counts"].flatten()
+            order = counts.field("pair").to_numpy().argsort()
+            bounds = np.append(0, np.cumsum(sizes))
+            sums = [np.diff(np.append(0, np.cumsum(counts.field(c).cast(pa.int64()).to_numpy()[order][used]))[bounds]) for c in ("best", "count")]
+            rows = block["rows"].flatten()
+            yield pa.RecordBatch.from_arrays([*rows.flatten(), pa.array(sizes), *map(pa.array, sums)], [*(f.name for f in rows.type), "n_links", "n_best", "count_sum"])
+
+
+def align_and_count(docs: DataFrame, byte_level: str, pieces: str, groups_as: Callable[[str], str] | None = None) -> DataFrame:
+    """``align`` with what the whole corpus says about each row's links: ``n_links``, ``n_best`` and ``count_sum`` in place of ``links``.
 
     A pair of ids counts as often as links hold it in all rows. ``n_best`` are the row's links whose pair is the most
-    frequent one of its b id, ties included; ``count_sum`` adds up the counts over the row's links. ``links`` itself is dropped.
+    frequent one of its b id, ties included; ``count_sum`` adds up the counts over the row's links. ``groups_as`` turns
+    ``groups``, which is several times as long as the text, into what is kept of it, such as a digest.
 
     Rows travel in blocks. A block names its distinct pairs once, so only these are counted and joined, not every link.
     """
-    spark = aligned.sparkSession
-    for module in ("storefront.llm.words", __name__):
-        ship_with_tasks(module)
-    added = ["n_links", "n_best", "count_sum"]
-    rows = aligned.select(F.struct(*[c for c in aligned.columns if c not in ("links", *added)]).alias("row"), "links")
-    kind = rows.schema["row"].dataType.simpleString()
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for b in small_batches(batches, "links", most_bytes=8_000_000):
-            data, bounds = text_bytes(b["links"])
-            pairs, used, copies = np.unique(data.view(np.int64) if len(data) else np.zeros(0, np.int64), return_inverse=True, return_counts=True)
-            one = pa.array([0, len(pairs)], pa.int32())
-            named = pa.StructArray.from_arrays([pa.array(pairs), pa.array(copies)], ["pair", "copies"])
-            columns = [pa.array([block]), pa.ListArray.from_arrays([0, b.num_rows], b["row"]), pa.array([np.diff(bounds // 8).astype("<i8").tobytes()], pa.binary()),
-                       pa.array([used.astype("<i4").tobytes()], pa.binary()), pa.ListArray.from_arrays(one, named)]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "rows", "sizes", "used", "pairs"])
-            block += 1
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for i in range(b.num_rows):
-                block = b.slice(i, 1)
-                sizes, used = (np.frombuffer(block[c][0].as_py(), t) for c, t in (("sizes", "<i8"), ("used", "<i4")))
-                counts = block["counts"].flatten()
-                numbers = np.zeros((2, len(counts)), np.int64)
-                order = counts.field("pair").to_numpy().argsort()
-                numbers[0], numbers[1] = counts.field("best").cast(pa.int64()).to_numpy()[order], counts.field("count").to_numpy()[order]
-                bounds = np.append(0, np.cumsum(sizes))
-                sums = [np.diff(np.append(0, np.cumsum(x[used]))[bounds]) for x in numbers]
-                yield pa.RecordBatch.from_arrays([block["rows"].flatten(), pa.array(sizes), *map(pa.array, sums)], ["row", *added])
-
+    spark = docs.sparkSession
+    files = spark.sparkContext.broadcast(tuple(Path(p).read_bytes() for p in (byte_level, pieces)))
+    added = [*ALIGNED, "n_links", "n_best", "count_sum"]
+    rows, kind = rows_and_texts(docs, added)
+    fields = f"row: {kind}, " + ALIGNED_SCHEMA.replace(" ", ": ").replace(",:", ",")
+    packed = rows.mapInArrow(lambda batches: pack_links(aligned(batches, files.value, groups_as)),
+                             f"block long, rows array<struct<{fields}>>, sizes binary, used binary, pairs array<struct<pair: long, copies: long>>")
     path = new_scratch_path(spark, "links")
-    packed = rows.mapInArrow(pack, f"block long, rows array<{kind}>, sizes binary, used binary, pairs array<struct<pair: long, copies: long>>")
     packed.write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
     uses = blocks.select("block", F.inline("pairs"))
@@ -239,4 +252,5 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     judged = counts.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
     answers = uses.join(judged, "pair").groupBy("block").agg(F.collect_list(F.struct("pair", "count", "best")).alias("counts"))
     return (blocks.join(answers, "block", "left").select("rows", "sizes", "used", "counts")
-            .mapInArrow(add_up, f"row {kind}, n_links long, n_best long, count_sum long").select("row.*", *added))
+            .mapInArrow(add_up, f"row {kind}, {ALIGNED_SCHEMA}, n_links long, n_best long, count_sum long")
+            .select("row.*", *[c for c in added if c != "links"]))

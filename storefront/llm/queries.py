@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,11 +124,9 @@ def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How the tokens of two vocabularies meet in every document, and how usual these meetings are in the corpus."""
     path = tokenizers or os.environ["TOKENIZER_DIR"]
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    met = alignment.align(docs, os.path.join(path, "byte_bpe_50k.json"), os.path.join(path, "piece_bpe_32k.model"))
-    digests = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256")
-    counted = alignment.with_link_counts(met.select("doc_id", "n_a", "n_b", "n_groups", digests, "links"))
-    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    counted = alignment.align_and_count(table(spark, folder, "documents").select("doc_id", "text"), os.path.join(path, "byte_bpe_50k.json"),
+                                        os.path.join(path, "piece_bpe_32k.model"), lambda groups: groups and sha256(groups.encode()).hexdigest())
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
