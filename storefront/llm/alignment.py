@@ -25,9 +25,9 @@ from storefront.session import new_scratch_path, ship_with_tasks
 
 # Ids of a link's two tokens stand in one integer.
 SHIFT = 32
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 # Parts of texts that a task remembers at least, and how many new ones are aligned at once.
-RECENT_PARTS, NEW_PARTS = 120_000, 4_000
+RECENT_PARTS, NEW_PARTS = 300_000, 4_000
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -59,8 +59,9 @@ def byte_ends(spans: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.nd
     return known + decoded - np.where(last >= 0, decoded[last], 0)
 
 
-# After a letter (not a raised or lowered digit) and before white space or punctuation, or after a word and before a space.
-PART_END = re.compile(r"(?<=[^\W\d_²³¹\u2070-\u209f])(?=[\s!-/:-@\[-`{-~])|(?<=\S)(?= )")
+# Parts of a text: white space and the word behind it, without punctuation after its last letter. Raised and lowered digits
+# are no letters; pieces may join punctuation with a carriage return.
+PARTS = re.compile(r"\s*[^\W\d_²³¹\u2070-\u209f]+(?=[\s!-/:-@\[-`{-~])|\s*\S+(?:\r\s*\S*)*|\s+")
 # A part's tokens on both sides, its groups, the groups as text, and its links.
 Part = tuple[int, int, int, str, bytes]
 
@@ -68,8 +69,7 @@ Part = tuple[int, int, int, str, bytes]
 class Aligner:
     """Both tokenizers, from the contents of their files, and the parts of texts aligned so far.
 
-    No token of either side reaches from a letter to white space or punctuation behind it, nor over a space after a word, so
-    texts are aligned in parts that end there. Most parts have been seen before.
+    No token of either side reaches from one part to the next, which is checked for the pieces. Most parts have been seen before.
     """
 
     def __init__(self, byte_level: bytes, pieces: bytes):
@@ -85,8 +85,8 @@ class Aligner:
         names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
         self.words = ([bytes(map(alphabet.__getitem__, t)) if alphabet.keys() >= set(t) else t.encode() for t in names],
                       [piece_bytes(self.b.IdToPiece(i)) for i in range(self.b.GetPieceSize())])
-        joined = any(len(PART_END.split(t.decode(errors="ignore"))) > 1 for i, t in enumerate(self.words[1]) if not (self.b.IsControl(i) or self.b.IsUnknown(i)))
-        self.parts = (lambda text: [text]) if joined else PART_END.split
+        joined = any(len(PARTS.findall(t.decode(errors="ignore"))) > 1 for i, t in enumerate(self.words[1]) if not (self.b.IsControl(i) or self.b.IsUnknown(i)))
+        self.parts = (lambda text: [text]) if joined else PARTS.findall
         self.sizes = [np.array([len(t) for t in words]) for words in self.words]
         # Written ids with what may follow them: a comma, or the end of one side of a group.
         self.written = [f"{i}{end}" for words, ends in zip(self.words, (",|", ",;")) for end in ends for i in range(len(words))]

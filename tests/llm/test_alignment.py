@@ -39,7 +39,7 @@ def test_documents(spark):
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(x): x for x in printable} | {chr(256 + n): x for n, x in enumerate(x for x in range(256) if x not in printable)}
     rng = random.Random(4)
-    parts = ["the ", "tokenizers", " überall", "東京", "🙂", "𓀀", "\n\n", "  ", "don't", "1234", "\t", "<s>", "<|endoftext|>", "é", ".", "\0"]
+    parts = ["the ", ";\r\n", "x\r", ")\r ", "², ", "tokenizers", " überall", "東京", "🙂", "𓀀", "\n\n", "  ", "don't", "1234", "\t", "<s>", "<|endoftext|>", "é", ".", "\0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(150)] + [None, "", " ", "a▁b", "\r\n", "x" * 3000, "𓀀𓀁", "ﬁ ½ é"]
     rows = [(i % 90 or None, t, 3) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows + rows[:4], "doc_id long, text string, n_a int").repartition(4)
