@@ -199,14 +199,15 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
 
 def pack_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One block per batch of ``aligned``: its rows, its distinct pairs, and which of these each link is."""
+    """One block per batch of ``aligned``: its rows, its distinct pairs, and which of these each link is (compressed, as it
+    travels as one value)."""
     block = TaskContext.get().partitionId() << 32
     for b in batches:
         data, bounds = text_bytes(b["links"])
         pairs, used, copies = np.unique(data.view(np.int64) if len(data) else np.zeros(0, np.int64), return_inverse=True, return_counts=True)
         named = pa.StructArray.from_arrays([pa.array(pairs), pa.array(copies)], ["pair", "copies"])
         rows = pa.StructArray.from_arrays([b[c] for c in b.schema.names if c != "links"], [c for c in b.schema.names if c != "links"])
-        packed = [np.diff(bounds // 8).astype("<i8").tobytes(), used.astype("<i4").tobytes()]
+        packed = [np.diff(bounds // 8).astype("<i8").tobytes(), pa.compress(used.astype("<i4").tobytes(), "zstd", asbytes=True)]
         columns = [pa.array([block]), pa.ListArray.from_arrays([0, b.num_rows], rows), *(pa.array([x], pa.binary()) for x in packed),
                    pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), named)]
         yield pa.RecordBatch.from_arrays(columns, ["block", "rows", "sizes", "used", "pairs"])
@@ -218,7 +219,8 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         for i in range(b.num_rows):
             block = b.slice(i, 1)
-            sizes, used = (np.frombuffer(block[c][0].as_py(), t) for c, t in (("sizes", "<i8"), ("used", "<i4")))
+            sizes = np.frombuffer(block["sizes"][0].as_py(), "<i8")
+            used = np.frombuffer(pa.decompress(block["used"][0].as_py(), 4 * int(sizes.sum()), "zstd"), "<i4")
             counts = block["counts"].flatten()
             order = counts.field("pair").to_numpy().argsort()
             bounds = np.append(0, np.cumsum(sizes))
