@@ -122,22 +122,20 @@ class Aligner:
         first = self.a.encode_batch(parts, add_special_tokens=False)
         second = self.b.encode(parts, return_type="offset_mapping", num_threads=1)
         ids = [e.ids for e in first], [e["ids"] for e in second]
-        spelled = [[b"".join(map(words.__getitem__, i)) for i in own] for words, own in zip(self.words, ids)]
-        whole = [p.encode() for p in parts]
-        if spelled[0] != whole or spelled[1] != whole:
-            same = [a == b == c for a, b, c in zip(whole, *spelled)]
-            rest = iter(self.learn([p for p, s in zip(parts, same) if s]))
-            return [next(rest) if s else None for s in same]
-        data = np.frombuffer(b"".join(whole), np.uint8)
-        places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        whole = "".join(parts).encode()
+        places = np.append(np.flatnonzero((np.frombuffer(whole, np.uint8) & 0xC0) != 0x80), len(whole))
         start = np.cumsum([0, *map(len, parts)])
         flat, ends, bounds = [], [], []
         for side, offsets in enumerate(([e.offsets for e in first], [e["offsets"] for e in second])):
-            counts = np.array([len(i) for i in ids[side]])
-            bounds.append(np.append(0, np.cumsum(counts)))
-            flat.append(np.fromiter(chain.from_iterable(ids[side]), np.int64, counts.sum()))
-            spans = np.fromiter(chain.from_iterable(chain.from_iterable(offsets)), np.int64, 2 * counts.sum()).reshape(-1, 2)
-            ends.append(byte_ends(spans + np.repeat(start[:-1], counts)[:, None], self.sizes[side][flat[side]], places))
+            bounds.append(np.cumsum([0, *map(len, ids[side])]))
+            flat.append(np.fromiter(chain.from_iterable(ids[side]), np.int64, bounds[side][-1]))
+            sizes, words = self.sizes[side][flat[side]], self.words[side]
+            if (np.append(0, np.cumsum(sizes))[bounds[side]] != places[start]).any() or b"".join(map(words.__getitem__, flat[side].tolist())) != whole:
+                same = [b"".join(map(words.__getitem__, i)) == p.encode() for i, p in zip(ids[side], parts)]
+                rest = iter(self.learn([p for p, s in zip(parts, same) if s]))
+                return [next(rest) if s else None for s in same]
+            spans = np.fromiter(chain.from_iterable(chain.from_iterable(offsets)), np.int64, 2 * len(sizes)).reshape(-1, 2)
+            ends.append(byte_ends(spans + np.repeat(start[:-1], np.diff(bounds[side]))[:, None], sizes, places))
         return self.grouped(*flat, *ends, *bounds, places[start])
 
     def grouped(self, ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, bounds_a: np.ndarray, bounds_b: np.ndarray,
@@ -205,6 +203,10 @@ def pack_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         data, bounds = text_bytes(b["links"])
         pairs, used, copies = np.unique(data.view(np.int64) if len(data) else np.zeros(0, np.int64), return_inverse=True, return_counts=True)
+        order = np.lexsort((pairs, -copies))  # frequent pairs get small numbers, which compress well
+        number = np.empty(len(pairs), np.int64)
+        number[order] = np.arange(len(pairs))
+        pairs, copies, used = pairs[order], copies[order], number[used]
         named = pa.StructArray.from_arrays([pa.array(pairs), pa.array(copies)], ["pair", "copies"])
         rows = pa.StructArray.from_arrays([b[c] for c in b.schema.names if c != "links"], [c for c in b.schema.names if c != "links"])
         packed = [np.diff(bounds // 8).astype("<i8").tobytes(), pa.compress(used.astype("<i4").tobytes(), "zstd", asbytes=True)]
@@ -222,7 +224,7 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.frombuffer(block["sizes"][0].as_py(), "<i8")
             used = np.frombuffer(pa.decompress(block["used"][0].as_py(), 4 * int(sizes.sum()), "zstd"), "<i4")
             counts = block["counts"].flatten()
-            order = counts.field("pair").to_numpy().argsort()
+            order = np.lexsort((counts.field("pair").to_numpy(), -counts.field("copies").to_numpy()))
             bounds = np.append(0, np.cumsum(sizes))
             sums = [np.diff(np.append(0, np.cumsum(counts.field(c).cast(pa.int64()).to_numpy()[order][used]))[bounds]) for c in ("best", "count")]
             rows = block["rows"].flatten()
@@ -252,7 +254,7 @@ def align_and_count(docs: DataFrame, byte_level: str, pieces: str, groups_as: Ca
     counts = uses.groupBy("pair").agg(F.sum("copies").alias("count")).withColumn("b", F.expr(f"pair & {(1 << SHIFT) - 1}"))
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
     judged = counts.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
-    answers = uses.join(judged, "pair").groupBy("block").agg(F.collect_list(F.struct("pair", "count", "best")).alias("counts"))
+    answers = uses.join(judged, "pair").groupBy("block").agg(F.collect_list(F.struct("pair", "copies", "count", "best")).alias("counts"))
     return (blocks.join(answers, "block", "left").select("rows", "sizes", "used", "counts")
             .mapInArrow(add_up, f"row {kind}, {ALIGNED_SCHEMA}, n_links long, n_best long, count_sum long")
             .select("row.*", *[c for c in added if c != "links"]))
