@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storefront.jobs.common import REPORT_BUCKETS, session_warehouse, shop_frames
-from storefront.model import PRODUCTS, SHOP_TABLES, SPECS, WEBSITE_SESSIONS, Layout, TableSpec
+from storefront.jobs.common import session_warehouse, shop_frames
+from storefront.model import SHOP_TABLES, SPECS, WEBSITE_SESSIONS, Layout, TableSpec
 from storefront.operators import loads
 from storefront.operators.layout import Warehouse
 from storefront.session import checkpoint_dir, configure, new_scratch_path
@@ -64,7 +64,11 @@ def staged_records(checked: dict[str, DataFrame], outcomes: DataFrame, name: str
 def stage_exports(spark: SparkSession, lines: DataFrame, staging: Warehouse) -> DataFrame:
     """Check every export file, write one staging table per table from its
     loaded files (replacing earlier content), and return each file's outcome."""
-    records = assembled_records(spark, lines)
+    return stage_records(assembled_records(spark, lines), staging)
+
+
+def stage_records(records: DataFrame, staging: Warehouse) -> DataFrame:
+    """``stage_exports`` from records that are assembled already."""
     checked = {name: df.persist() for name, df in checked_exports(records).items()}
     outcomes = file_outcomes(records, checked).checkpoint()
     for spec in SHOP_TABLES:
@@ -270,20 +274,3 @@ def load_latency_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     loads = log.groupBy("batch").agg(F.min("loaded_at").alias("loaded_at"))
     micros = [F.unix_micros(F.col(c).cast("timestamp_ltz")) for c in ("loaded_at", "newest_record_at")]
     return per_batch.join(loads, "batch", "left").withColumn("delay_seconds", (micros[0] - micros[1]) / 1e6)
-
-
-def merge_delta_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse tables brought up to date from delta exports, with what happened to each exported key.
-
-    Files with a bad record change nothing. The catalog has no deltas.
-    """
-    specs = tuple(s for s in SHOP_TABLES if s.name != PRODUCTS.name)
-    wh = session_warehouse(spark, "merged", REPORT_BUCKETS)
-    loads.transfer(wh, shop_frames(spark, folder, tuple(s.name for s in specs)))
-    lines = spark.read.parquet(table_path(folder, "delta_lines")).select("file_name", "line_no", "line")
-    records = assembled_records(spark, lines)
-    checked = checked_exports(records, specs)
-    passing = file_outcomes(records, checked).where(F.col("status") == "loaded").select("file_name").checkpoint()
-    return reduce(DataFrame.unionByName, [
-        loads.merge_newest(wh, s.name, checked[s.name].join(passing, "file_name", "left_semi").select(batch_of_file(), *X.staged_columns(s)))
-        for s in specs])

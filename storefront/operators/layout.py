@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,17 @@ def _ident(name: str) -> str:
     return f"`{name}`"
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """Files of a laid-out table, described so that any later session can read them."""
+
+    path: str
+    columns: str
+    policy: str
+    key: str | None
+    buckets: int
+
+
 class Warehouse:
     """One catalog database of laid-out tables.
 
@@ -104,6 +116,26 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.fq(fresh)} RENAME TO {self.fq(name)}")
         return self.table(name)
 
+    def write_files(self, df: DataFrame, path: str, layout: Layout, *, buckets: int | None = None) -> StoredTable:
+        """Write ``df`` in ``layout`` to the new folder ``path``. The files belong to no table until one is attached to them."""
+        buckets = buckets or self.buckets
+        passing = f"files__{uuid.uuid4().hex[:8]}"
+        self._writer(df, layout, buckets).format("parquet").option("path", path).saveAsTable(self.fq(passing))
+        self.drop(passing)
+        columns = ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+        return StoredTable(path, columns, layout.policy, layout.key, buckets)
+
+    def attach(self, name: str, stored: StoredTable, properties: dict[str, str] | None = None) -> DataFrame:
+        """Make ``name`` a table over files that ``write_files`` wrote, in this application or another. Nothing is copied, and
+        dropping or replacing the table leaves the files alone."""
+        layout = Layout(stored.policy, stored.key)
+        key = _ident(stored.key) if stored.key else None
+        clustered = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {stored.buckets} BUCKETS " if key else ""
+        self.drop(name)
+        self.spark.sql(f"CREATE TABLE {self.fq(name)} ({stored.columns}) USING parquet {clustered}LOCATION '{stored.path}'")
+        self._set_properties(name, {POLICY_PROPERTY: layout.describe(), **(properties or {})})
+        return self.table(name)
+
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows by column position; bucketed tables keep their buckets."""
         layout = self.layout(name)
@@ -196,23 +228,10 @@ class Warehouse:
         return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
-def load_tables(warehouse: Warehouse, frames: dict[str, DataFrame], sources: dict[str, str] | None = None,
-                layouts: dict[str, Layout] | None = None) -> dict[str, DataFrame]:
-    """Write each frame as a warehouse table in its declared layout.
-
-    ``sources`` maps a table to a fingerprint of its source; a table whose
-    recorded fingerprint and bucket count match is left as it is.
-    """
-    out = {}
-    for name, df in frames.items():
-        layout = (layouts or {}).get(name) or SPECS[name].layout
-        stamp = (sources or {}).get(name)
-        if stamp and warehouse.exists(name):
-            props = warehouse.properties(name)
-            same_layout = props.get(POLICY_PROPERTY) == layout.describe() and (
-                layout.policy != "hash" or warehouse.bucket_count(name) == warehouse.buckets)
-            if props.get(SOURCE_PROPERTY) == stamp and same_layout:
-                out[name] = warehouse.table(name)
-                continue
-        out[name] = warehouse.write(df, name, layout, properties={SOURCE_PROPERTY: stamp} if stamp else None)
-    return out
+def is_current(warehouse: Warehouse, name: str, layout: Layout, stamp: str) -> bool:
+    """Whether ``name`` was written from the source that ``stamp`` names, in ``layout`` and with the warehouse's bucket count."""
+    if not warehouse.exists(name):
+        return False
+    props = warehouse.properties(name)
+    return (props.get(SOURCE_PROPERTY) == stamp and props.get(POLICY_PROPERTY) == layout.describe()
+            and (layout.policy != "hash" or warehouse.bucket_count(name) == warehouse.buckets))

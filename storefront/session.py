@@ -60,6 +60,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The shared folder of warehouses that outlast a session: ``spark.storefront.warehouse``, or a part of the checkpoint folder."""
+    return spark.conf.get("spark.storefront.warehouse", None) or f"{checkpoint_dir(spark)}/storefront/warehouse"
+
+
 def run_tag(spark: SparkSession) -> str:
     """A short identifier of this Spark application, safe in table names."""
     return re.sub(r"[^0-9a-zA-Z]", "_", spark.sparkContext.applicationId).lower()

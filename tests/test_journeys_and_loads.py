@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duck import connect, same_rows
-from storefront.jobs import exports, reports, warehouse
-from storefront.jobs.common import session_warehouse
+from storefront.jobs import exports, releases, reports, warehouse
+from storefront.jobs.common import lasting_warehouse, session_warehouse
 from storefront.model import PRODUCTS, SPECS
 from storefront.operators.clean_load import ConstraintViolation, clean_load, require_clean
 from storefront.operators.loads import merge_newest
@@ -119,21 +119,20 @@ def test_load_latency(spark, tmp_path):
 def test_merge_takes_the_newest_version_of_each_key(spark):
     # Made-up catalog rows: key 1 is stored twice, key 2 stays, key 3 is new and sent twice.
     t = dt.datetime(2024, 1, 1)
-    stored = session_warehouse(spark, "merge_small")
-    stored.write(spark.createDataFrame([(1, t, "bear"), (1, t, "Bear"), (2, t, "fox"), (2, t, "fox")], PRODUCTS.schema), "products", PRODUCTS.layout)
+    table = spark.createDataFrame([(1, t, "bear"), (1, t, "Bear"), (2, t, "fox"), (2, t, "fox")], PRODUCTS.schema)
     changes = spark.createDataFrame([("d1", 1, t, "old"), ("d2", 1, None, "new"), ("d2", 3, t, "owl"), ("d1", 3, t, "egg")],
                                     "batch string, product_id long, created_at timestamp_ntz, product_name string")
     wanted = [(1, None, "new"), (2, t, "fox"), (2, t, "fox"), (3, t, "owl")]
     for action in ("inserted", "updated"):  # the second run finds the keys of the first
-        got = {tuple(r) for r in merge_newest(stored, "products", changes).collect()}
-        assert got == {("products", 1, "updated", 2, "d2"), ("products", 3, action, 2, "d2")}
-        assert sorted((tuple(r) for r in stored.table("products").collect()), key=str) == sorted(wanted, key=str)
+        table, actions = merge_newest(table, changes, "products")
+        assert {tuple(r) for r in actions.collect()} == {("products", 1, "updated", 2, "d2"), ("products", 3, action, 2, "d2")}
+        assert sorted((tuple(r) for r in table.collect()), key=str) == sorted(wanted, key=str)
 
 
 @SCALES
 def test_merge_of_delta_exports(spark, scale):
-    got = exports.merge_delta_exports(spark, folder_of(scale)).collect()
-    stored = session_warehouse(spark, "merged", 16)
+    got = releases.merge_delta_exports(spark, folder_of(scale)).collect()
+    stored = lasting_warehouse(spark, folder_of(scale)).open()
     assert len({(r.table_name, r.record_key) for r in got}) == len(got) > 0
     con = connect(folder_of(scale))
     for name in {r.table_name for r in got}:
