@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storefront.jobs.common import session_warehouse, shop_frames
+from storefront.jobs.common import REPORT_BUCKETS, session_warehouse, shop_frames
 from storefront.model import SHOP_TABLES, SPECS, WEBSITE_SESSIONS, Layout, TableSpec
 from storefront.operators import loads
+from storefront.operators.differences import differing_rows
 from storefront.operators.layout import Warehouse
 from storefront.session import checkpoint_dir, configure, new_scratch_path
 from storefront.sources import csv_exports as X
@@ -183,11 +184,9 @@ def csv_external_view(spark: SparkSession, folder: str) -> DataFrame:
     return external_view(spark, location, "website_sessions_csv")
 
 
-def direct_csv_load_reconcile(spark: SparkSession, folder: str, buckets: int = 2) -> DataFrame:
-    """Load exported sessions directly from CSV and through staging, each into
-    a table hashed by session id, and compare both with the source record count."""
-    records = assembled_records(spark, export_lines(spark, folder))
-    wh = session_warehouse(spark, "reconcile", buckets)
+def load_sessions_both_ways(spark: SparkSession, records: DataFrame, wh: Warehouse) -> None:
+    """Load the exported sessions into ``sessions_direct``, straight from CSV, and ``sessions_staged``, through the staging
+    rules; both hashed by session id."""
     location = new_scratch_path(spark, "sessions-csv")
     write_session_files(spark, records, location)
     view = "sessions_direct_source"
@@ -199,18 +198,34 @@ def direct_csv_load_reconcile(spark: SparkSession, folder: str, buckets: int = 2
     checked = checked_exports(records, (WEBSITE_SESSIONS,))
     outcomes = file_outcomes(_session_files(records), checked)
     wh.write(staged_records(checked, outcomes, WEBSITE_SESSIONS.name), "sessions_staged", layout)
+    spark.catalog.dropTempView(view)
+    spark.sql(f"DROP TABLE IF EXISTS `{view}_files`")
 
+
+def direct_csv_load_reconcile(spark: SparkSession, folder: str, buckets: int = 2) -> DataFrame:
+    """Load exported sessions directly from CSV and through staging, each into
+    a table hashed by session id, and compare both with the source record count."""
+    records = assembled_records(spark, export_lines(spark, folder))
+    wh = session_warehouse(spark, "reconcile", buckets)
+    load_sessions_both_ways(spark, records, wh)
     original = _session_files(records).where(~F.col("is_header"))
     counts = [
         ("direct", wh.table("sessions_direct").count()),
         ("staged", wh.table("sessions_staged").count()),
         ("original", original.count()),
     ]
-    spark.catalog.dropTempView(view)
-    spark.sql(f"DROP TABLE IF EXISTS `{view}_files`")
     return spark.createDataFrame(counts, "method string, rows bigint")
 
 
+def load_path_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The session rows, of full and delta exports, that a direct load and one through staging hold a different number of times."""
+    configure(spark)
+    lines = [spark.read.parquet(table_path(folder, t)).select("file_name", "line_no", "line") for t in ("export_lines", "delta_lines")]
+    wh = session_warehouse(spark, "load_paths", REPORT_BUCKETS)
+    load_sessions_both_ways(spark, assembled_records(spark, lines[0].unionByName(lines[1])), wh)
+    return differing_rows(wh.table("sessions_direct"), wh.table("sessions_staged"), "direct_rows", "staged_rows")
+
+
 def union_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the loaded tables stacked with record counts of the exports."""
     tables = shop_frames(spark, folder)

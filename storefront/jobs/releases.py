@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.jobs.common import folder_stamp, lasting_warehouse, shop_frames, source_stamps, source_stats
+from storefront.jobs.common import REPORT_BUCKETS, folder_stamp, lasting_warehouse, session_warehouse, shop_frames, source_stamps, source_stats
 from storefront.jobs.exports import assembled_records, batch_of_file, checked_exports, file_outcomes, stage_records
-from storefront.model import PRODUCTS, SHOP_TABLES, SPECS
+from storefront.model import PRODUCTS, SHOP_TABLES, SPECS, WEBSITE_SESSIONS, TableSpec
+from storefront.operators.history import extend_history, start_history
 from storefront.operators.layout import Warehouse
 from storefront.operators.loads import merge_newest
 from storefront.operators.releases import LastingWarehouse
@@ -29,12 +30,13 @@ def publish_shop(spark: SparkSession, folder: str) -> tuple[LastingWarehouse, in
     return lasting, number
 
 
-def delta_changes(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def delta_changes(spark: SparkSession, folder: str, specs: tuple[TableSpec, ...] = CHANGING) -> dict[str, DataFrame]:
     """Per table, the records of passing delta exports with their ``batch``. Files with a bad record change nothing."""
     records = assembled_records(spark, spark.read.parquet(table_path(folder, "delta_lines")).select("file_name", "line_no", "line"))
-    checked = checked_exports(records, CHANGING)
+    checked = checked_exports(records, specs)
+    records = records.where(F.col("table_name").isin([s.name for s in specs]))
     passing = file_outcomes(records, checked).where(F.col("status") == "loaded").select("file_name").checkpoint()
-    return {s.name: checked[s.name].join(passing, "file_name", "left_semi").select(batch_of_file(), *X.staged_columns(s)) for s in CHANGING}
+    return {s.name: checked[s.name].join(passing, "file_name", "left_semi").select(batch_of_file(), *X.staged_columns(s)) for s in specs}
 
 
 def merged_tables(spark: SparkSession, folder: str, base: Warehouse) -> dict[str, tuple[DataFrame, DataFrame]]:
@@ -66,6 +68,14 @@ def merge_delta_exports(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [actions for _, actions in merged.values()])
 
 
+def session_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each session with the delta batches between which it held, stored as a warehouse table."""
+    changes = delta_changes(spark, folder, (WEBSITE_SESSIONS,))[WEBSITE_SESSIONS.name]
+    sessions = shop_frames(spark, folder, (WEBSITE_SESSIONS.name,))[WEBSITE_SESSIONS.name]
+    history = extend_history(start_history(sessions), changes, WEBSITE_SESSIONS.key)
+    return session_warehouse(spark, "history", REPORT_BUCKETS).write(history, "session_history", WEBSITE_SESSIONS.layout)
+
+
 def release_counts(lasting: LastingWarehouse) -> DataFrame:
     """Rows of every table in every release, counted from storage, and which release is live."""
     live = lasting.live()
