@@ -197,8 +197,8 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
 
 def pack_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One block per batch of ``aligned``: its rows, its distinct pairs, and which of these each link is (compressed, as it
-    travels as one value)."""
+    """One block per batch of ``aligned``: its rows, its distinct pairs, and which of these each link is (compressed, all
+    first bytes before all second ones, as it travels as one value)."""
     block = TaskContext.get().partitionId() << 32
     for b in batches:
         data, bounds = text_bytes(b["links"])
@@ -209,7 +209,7 @@ def pack_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, copies, used = pairs[order], copies[order], number[used]
         named = pa.StructArray.from_arrays([pa.array(pairs), pa.array(copies)], ["pair", "copies"])
         rows = pa.StructArray.from_arrays([b[c] for c in b.schema.names if c != "links"], [c for c in b.schema.names if c != "links"])
-        packed = [np.diff(bounds // 8).astype("<i8").tobytes(), pa.compress(used.astype("<i4").tobytes(), "zstd", asbytes=True)]
+        packed = [np.diff(bounds // 8).astype("<i8").tobytes(), pa.compress(used.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)]
         columns = [pa.array([block]), pa.ListArray.from_arrays([0, b.num_rows], rows), *(pa.array([x], pa.binary()) for x in packed),
                    pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), named)]
         yield pa.RecordBatch.from_arrays(columns, ["block", "rows", "sizes", "used", "pairs"])
@@ -222,7 +222,8 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(b.num_rows):
             block = b.slice(i, 1)
             sizes = np.frombuffer(block["sizes"][0].as_py(), "<i8")
-            used = np.frombuffer(pa.decompress(block["used"][0].as_py(), 4 * int(sizes.sum()), "zstd"), "<i4")
+            planes = np.frombuffer(pa.decompress(block["used"][0].as_py(), 4 * int(sizes.sum()), "zstd"), np.uint8).reshape(4, -1)
+            used = np.ascontiguousarray(planes.T).view("<u4")[:, 0]
             counts = block["counts"].flatten()
             order = np.lexsort((counts.field("pair").to_numpy(), -counts.field("copies").to_numpy()))
             bounds = np.append(0, np.cumsum(sizes))
@@ -232,7 +233,8 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def align_and_count(docs: DataFrame, byte_level: str, pieces: str, groups_as: Callable[[str], str] | None = None) -> DataFrame:
-    """``align`` with what the whole corpus says about each row's links: ``n_links``, ``n_best`` and ``count_sum`` in place of ``links``.
+    """``align`` with what the whole corpus says about each row's links: ``n_links``, ``n_best`` and ``count_sum`` in place of ``links``
+    and ``text``.
 
     A pair of ids counts as often as links hold it in all rows. ``n_best`` are the row's links whose pair is the most
     frequent one of its b id, ties included; ``count_sum`` adds up the counts over the row's links. ``groups_as`` turns
@@ -243,7 +245,7 @@ def align_and_count(docs: DataFrame, byte_level: str, pieces: str, groups_as: Ca
     spark = docs.sparkSession
     files = spark.sparkContext.broadcast(tuple(Path(p).read_bytes() for p in (byte_level, pieces)))
     added = [*ALIGNED, "n_links", "n_best", "count_sum"]
-    rows, kind = rows_and_texts(docs, added)
+    rows, kind = rows_and_texts(docs, ["text", *added])
     fields = f"row: {kind}, " + ALIGNED_SCHEMA.replace(" ", ": ").replace(",:", ",")
     packed = rows.mapInArrow(lambda batches: pack_links(aligned(batches, files.value, groups_as)),
                              f"block long, rows array<struct<{fields}>>, sizes binary, used binary, pairs array<struct<pair: long, copies: long>>")

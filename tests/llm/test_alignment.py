@@ -53,10 +53,10 @@ def test_documents(spark):
         left, right, groups, links = plain[r.text]
         assert (r.n_a, r.n_b, r.groups, r.n_groups) == (len(left), len(right), groups, groups.count(";") + bool(groups))
         assert sorted(np.frombuffer(r.links, np.int64).tolist()) == sorted(i << 32 | j for i, j in links)
-    counted = align_and_count(docs, A, B, lambda groups: groups[::-1])
+    counted = align_and_count(docs.withColumn("source", docs.text), A, B, lambda groups: groups[::-1])
     for r in counted.collect():
-        links = plain[r.text][3]
-        assert r.groups == plain[r.text][2][::-1]
+        links = plain[r.source][3]
+        assert r.groups == plain[r.source][2][::-1]
         assert (r.n_links, r.n_best, r.count_sum) == (len(links), sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links))
     assert len(got.collect()) == counted.count() == len(rows) + 4
     assert align_and_count(docs.limit(0), A, B).count() == 0
