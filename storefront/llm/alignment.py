@@ -27,7 +27,7 @@ from storefront.session import new_scratch_path, ship_with_tasks
 SHIFT = 32
 BATCH_BYTES = 1_000_000
 # Parts of texts that a task remembers at least, and how many new ones are aligned at once.
-RECENT_PARTS, NEW_PARTS = 150_000, 2_000
+RECENT_PARTS, NEW_PARTS = 240_000, 2_000
 
 
 def byte_level_alphabet() -> dict[str, int]:
