@@ -28,7 +28,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space and the text up to the next: no piece reaches beyond such a part.
 PART = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 NONE = np.int32(2**31 - 1)
-KNOWN_PARTS = 200_000
+KNOWN_PARTS = 200_000  # how many parts an encoder remembers, and as many again that it used before
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -138,37 +138,58 @@ class Merges:
             rank[some, left[some]] = self.rank(ids[some, left[some]], merged[some])
 
 
+class Remembered:
+    """Values computed for keys, kept for those used lately: at most about twice ``most`` keys."""
+
+    def __init__(self, compute: Callable[[list], list[bytes]], most: int):
+        self.compute, self.most = compute, most
+        self.recent: dict = {}
+        self.older: dict = {}
+
+    def values(self, keys: set) -> dict:
+        """A dictionary that holds at least ``keys``."""
+        if len(self.recent) > self.most:
+            self.recent, self.older = {}, self.recent
+        new = keys.difference(self.recent)
+        known = new.intersection(self.older)
+        self.recent.update((k, self.older[k]) for k in known)
+        new = list(new - known)
+        self.recent.update(zip(new, self.compute(new)))
+        return self.recent
+
+
 def by_parts(encode_parts: Callable[[list[str]], list[bytes]]) -> Callable[[list[str]], list[bytes]]:
-    """An encoder of texts from one of parts, which remembers the parts it has seen, up to ``KNOWN_PARTS``."""
-    known: dict[str, bytes] = {}
+    """An encoder of texts from one of parts, which remembers the parts it has seen lately."""
+    known = Remembered(encode_parts, KNOWN_PARTS)
 
     def learn(texts: list[str]) -> list[bytes]:
         parts = [PART.findall(t) for t in texts]
-        new = list(set().union(*parts).difference(known))
-        if len(known) + len(new) > KNOWN_PARTS:
-            known.clear()
-            new = list(set().union(*parts))
-        known.update(zip(new, encode_parts(new)))
-        return [b"".join(map(known.__getitem__, p)) for p in parts]
+        ids = known.values(set().union(*parts))
+        return [b"".join(map(ids.__getitem__, p)) for p in parts]
 
     return learn
 
 
-def part_encoder(ranks: dict[bytes, int], special: dict[str, int] | None = None) -> Callable[[list[str]], list[bytes]]:
+def part_encoder(merges: Merges, special: dict[str, int] | None = None) -> Callable[[list[str]], list[bytes]]:
     """An encoder of parts. Strings of ``special``, which hold no white space, become their own ids."""
     import regex
 
-    merges, split = Merges(ranks), regex.compile(SPLIT_PATTERN).findall
+    split = regex.compile(SPLIT_PATTERN).findall
     if special:
         found, plain = re.compile("(" + "|".join(map(re.escape, special)) + ")").split, split
         split = lambda part: [p for i, own in enumerate(found(part)) for p in ([own] if i % 2 else plain(own))]
-    fixed = {text.encode(): np.uint32(i).astype("<u4").tobytes() for text, i in (special or {}).items()}
+    fixed = {text: np.uint32(i).astype("<u4").tobytes() for text, i in (special or {}).items()}
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        return [fixed.get(p, ids) for p, ids in zip(pieces, merges.encode([p.encode() for p in pieces]))]
+
+    # Many parts differ only in the signs after a word: the word's ids are looked up.
+    known = Remembered(encode_pieces, KNOWN_PARTS // 2)
 
     def encode(parts: list[str]) -> list[bytes]:
-        pieces = [[p.encode() for p in split(part)] for part in parts]
-        distinct = list({p for own in pieces for p in own})
-        ids = dict(zip(distinct, merges.encode(distinct))) | fixed
-        return [b"".join([ids[p] for p in own]) for own in pieces]
+        pieces = [split(part) for part in parts]
+        ids = known.values(set().union(*pieces))
+        return [b"".join(map(ids.__getitem__, own)) for own in pieces]
 
     return encode
 
@@ -197,9 +218,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Null and empty texts have no ids. Special tokens are ordinary text. An ``ids`` column in ``docs`` is replaced.
     """
     ship()
+    merges = Merges(ranks)
 
     def make():
-        learn = by_parts(part_encoder(ranks))
+        learn = by_parts(part_encoder(merges))
         return lambda texts: packed(learn(texts.fill_null("").to_pylist()))
 
     return add_column(docs, "ids", "binary", make, "text")

@@ -2,8 +2,9 @@
 
 Each document is cut into whole sequences and one rest. The rests are the orders, a sequence is the stock: column
 generation over the histogram of rest lengths finds the patterns (how many rests of which lengths share a sequence) that
-need the fewest sequences. The linear program's size depends on the sequence length alone, not on the corpus. Documents
-are then ranked within their length class by Spark, and a document's rank decides its sequence.
+need the fewest sequences. The linear program's size depends on the sequence length alone, not on the corpus. Short rests
+of equal length are ordered in bundles, which waste less than one rest in a place of rounded width. Documents are then
+ranked within their length by Spark, and a document's rank decides its sequence.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from storefront.llm.byte_bpe import by_parts, part_encoder, ship
+from storefront.llm.byte_bpe import Merges, by_parts, part_encoder, ship
 from storefront.llm.exchange import slots
 from storefront.llm.words import small_batches
 from storefront.session import checkpoint_dir, ship_with_tasks
 
-CLASS_WIDTH = 16  # rests are planned as if rounded up to a multiple of this many tokens
+UNIT = 16  # orders are planned as if rounded up to a multiple of this many tokens
 TOLERANCE = 2e-3  # column generation ends this close to the optimum
 
 
@@ -87,8 +88,27 @@ def cutting_patterns(widths: np.ndarray, demand: np.ndarray, stock: int) -> list
     return used + [(pattern, 1) for pattern in filled]
 
 
+def orders(lengths: np.ndarray, counts: np.ndarray, stock: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows ``length, first rank, rests in an order, width, first number``, by length and rank, and the orders of each width.
+
+    ``width`` is in units; an order's number counts the orders of its width. As many rests as possible are bundled to fill
+    a sequence, then 16 units, wherever that fills the width at least as well as one order after another of the least width.
+    """
+    rows, number = [], np.zeros(stock + 1, np.int64)
+    for length, n in zip(lengths.tolist(), counts.tolist()):
+        least, rank = -(-length // UNIT), 0
+        for width in [w for w in (stock, 16) if least < w <= stock] + [least]:
+            each = width * UNIT // length
+            times = -(-(n - rank) // each) if width == least else (n - rank) // each
+            if times and each * least >= width * (least * UNIT // length):
+                rows.append((length, rank, each, width, number[width]))
+                number[width] += times
+                rank += times * each
+    return np.array(rows, np.int64).reshape(-1, 5), number
+
+
 def assignment(patterns: list[tuple[np.ndarray, int]]) -> np.ndarray:
-    """Rows ``class, first rank, pieces of the class in the pattern, first sequence``, by class and rank."""
+    """Rows ``class, first number, orders of the class in the pattern, first sequence``, by class and number."""
     rows, sequence = [], 0
     reached = np.zeros(len(patterns[0][0]) if patterns else 0, np.int64)
     for pattern, times in patterns:
@@ -102,9 +122,10 @@ def assignment(patterns: list[tuple[np.ndarray, int]]) -> np.ndarray:
 def cut_documents(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str, int]], end_id: int, length: int) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens``; a document's last id is ``end_id``."""
     end = np.uint32(end_id).astype("<u4").tobytes()
+    merges, special = Merges(vocabulary[0]), vocabulary[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = by_parts(part_encoder(*vocabulary))
+        encode = by_parts(part_encoder(merges, special))
         for b in small_batches(batches, most_bytes=1_000_000):
             rows = []
             for doc, ids in zip(b["doc_id"].to_pylist(), encode(b["text"].fill_null("").to_pylist())):
@@ -131,31 +152,28 @@ def pack_documents(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str
     ship_with_tasks(__name__)
     checkpoint_dir(docs.sparkSession)
     n = slots(docs.sparkSession)
-    pieces = cut_documents(docs, vocabulary, end_id, length).withColumn("class", F.expr(f"cast((length + {CLASS_WIDTH - 1}) div {CLASS_WIDTH} as int)"))
-    pieces = pieces.withColumn("salt", F.expr(f"cast(pmod(xxhash64(doc_id, start, ids_crc32), {n}) as int)")).checkpoint()
-
-    histogram = pieces.groupBy("class").count().orderBy("class").toPandas()  # at most length / CLASS_WIDTH rows
-    widths, demand = histogram["class"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64)
-    plan = assignment(cutting_patterns(widths, demand, length // CLASS_WIDTH))
-
-    # Ranks within a class: a place among the rows with the same salt, after all rows with smaller ones.
-    before = Window.partitionBy("class").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = pieces.groupBy("class", "salt").count().select("class", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("class", "salt").orderBy("doc_id", "start", "ids_crc32")
-    ranked = pieces.withColumn("place", F.row_number().over(within)).join(earlier, ["class", "salt"])
+    pieces = cut_documents(docs, vocabulary, end_id, length).withColumn("salt", F.expr(f"cast(pmod(xxhash64(doc_id, start, ids_crc32), {n}) as int)")).checkpoint()
+
+    histogram = pieces.groupBy("length").count().orderBy("length").toPandas()  # at most ``length`` rows
+    ordered, demand = orders(histogram["length"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64), length // UNIT)
+    widths = np.flatnonzero(demand)
+    plan = assignment(cutting_patterns(widths, demand[widths], length // UNIT))
+
+    # Ranks within a length: a place among the rows with the same salt, after all rows with smaller ones.
+    before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = pieces.groupBy("length", "salt").count().select("length", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("length", "salt").orderBy("doc_id", "start", "ids_crc32")
+    ranked = pieces.withColumn("place", F.row_number().over(within)).join(earlier, ["length", "salt"])
     ranked = ranked.select(*[c for c in pieces.columns if c != "salt"], (F.col("earlier") + F.col("place") - 1).alias("rank"))
 
-    starts = np.searchsorted(plan[:, 0], np.arange(len(widths) + 1))
-
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = lambda rows, kind, rank: rows[np.searchsorted(rows[:, 0] << 48 | rows[:, 1], kind << 48 | rank, "right") - 1]
         for b in batches:
-            kind, rank = np.searchsorted(widths, b["class"].to_numpy()), b["rank"].to_numpy()
-            sequence = np.zeros(len(kind), np.int64)
-            for k in np.unique(kind):
-                own = plan[starts[k] : starts[k + 1]]
-                rows = np.flatnonzero(kind == k)
-                use = own[np.searchsorted(own[:, 1], rank[rows], "right") - 1]
-                sequence[rows] = use[:, 3] + (rank[rows] - use[:, 1]) // use[:, 2]
+            rank = b["rank"].to_numpy()
+            own = last(ordered, b["length"].to_numpy(), rank)
+            number = own[:, 4] + (rank - own[:, 1]) // own[:, 2]
+            use = last(plan, np.searchsorted(widths, own[:, 3]), number)
+            sequence = use[:, 3] + (number - use[:, 1]) // use[:, 2]
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
             yield pa.RecordBatch.from_arrays([*(b[c] for c in names), pa.array(sequence)], [*names, "sequence_id"])
 

@@ -12,7 +12,7 @@ from storefront.llm import byte_bpe
 
 RANKS = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 REFERENCE = tiktoken.Encoding("reference", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
-ENCODE = byte_bpe.by_parts(byte_bpe.part_encoder(RANKS))
+ENCODE = byte_bpe.by_parts(byte_bpe.part_encoder(byte_bpe.Merges(RANKS)))
 
 
 @settings(max_examples=300, deadline=None)
@@ -32,3 +32,12 @@ def test_documents(spark):
         assert np.frombuffer(bytes(r.ids), "<u4").tolist() == REFERENCE.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
     assert byte_bpe.encode(docs.limit(0), RANKS).count() == 0
+
+
+def test_forgotten_parts_are_encoded_again():
+    asked = []
+    known = byte_bpe.Remembered(lambda keys: asked.extend(keys) or [k.encode() for k in keys], 2)
+    for keys in ("abc", "ad", "ef", "gh", "a", "b"):
+        found = known.values(set(keys))
+        assert all(found[k] == k.encode() for k in keys)
+    assert sorted(asked) == sorted("abcdefgh" + "b") and len(known.recent) + len(known.older) <= 8

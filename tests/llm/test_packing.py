@@ -49,3 +49,12 @@ def test_every_token_in_one_piece(spark):
         assert [offset for offset, _ in sorted(own)] == ends[:-1] and ends[-1] <= 2048
     assert len(sequences) * 2048 < 1.05 * sum(p.length for p in pieces) + 2048
     assert pack_documents(docs.limit(0), read_vocabulary(FILE)).count() == 0
+
+
+def test_short_documents_fill_sequences(spark):
+    vocabulary = read_vocabulary(FILE)
+    for words in (0, 16, 32, 64):
+        docs = spark.range(3000).selectExpr("id as doc_id", f"repeat(' the', {words}) as text")
+        pieces = pack_documents(docs, vocabulary).groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
+        assert pieces.sum() == 3000 * (words + 1) and pieces.max() <= 2048
+        assert pieces.sum() >= 0.95 * 2048 * (len(pieces) - 1)
