@@ -151,9 +151,8 @@ class Remembered:
         if len(self.recent) > self.most:
             self.recent, self.older = {}, self.recent
         new = keys.difference(self.recent)
-        known = new.intersection(self.older)
-        self.recent.update((k, self.older[k]) for k in known)
-        new = list(new - known)
+        self.recent.update({k: self.older[k] for k in new if k in self.older})
+        new = list(new.difference(self.recent))
         self.recent.update(zip(new, self.compute(new)))
         return self.recent
 
@@ -176,8 +175,8 @@ def part_encoder(merges: Merges, special: dict[str, int] | None = None) -> Calla
 
     split = regex.compile(SPLIT_PATTERN).findall
     if special:
-        found, plain = re.compile("(" + "|".join(map(re.escape, special)) + ")").split, split
-        split = lambda part: [p for i, own in enumerate(found(part)) for p in ([own] if i % 2 else plain(own))]
+        found, plain = re.compile("(" + "|".join(map(re.escape, special)) + ")"), split
+        split = lambda part: [p for i, own in enumerate(found.split(part)) for p in ([own] if i % 2 else plain(own))] if found.search(part) else plain(part)
     fixed = {text: np.uint32(i).astype("<u4").tobytes() for text, i in (special or {}).items()}
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:

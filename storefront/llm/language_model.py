@@ -1,13 +1,14 @@
 """A hashed maximum-entropy language model of words, trained and applied over a whole corpus.
 
-The probability of a word is that of its class after the words before it, times the word's share of its class. Classes are
-the most frequent words, one each, and groups of the rest by how they end. The class softmax sums weights of hashed
-features: the previous word, the one before it (a skip), and both together. Every task trains on its own texts in
-mini-batches; the updates are averaged, each row of weights by how often a task saw it.
+Words are the leaves of a tree of classes: a class has 16 subclasses, and these have 16 leaves each. Each frequent word has a
+leaf of its own; all others share leaves by how they end. The probability of a leaf is the product of three softmaxes, of the
+class, the subclass and the leaf in it, and a word's is that times its share of the leaf. Each softmax sums weights of hashed
+features: the previous word, the one before it (a skip), and both together. Leaves that follow the same words are put in the
+same class.
 
-Within a class of many words a second softmax depends on the previous word. Every pair of words seen in training has a weight
-of its own there. Under a Dirichlet prior around the words' frequencies the best weights have a closed form in the counts of
-pairs, and the normaliser one in the counts of (previous word, class); so both are looked up like word counts.
+Weights are trained by gradient. Spark deals the texts into groups of a fixed number of tokens by a hash of the document, so
+that the result does not depend on how the input is partitioned. Each group starts from the words' frequencies and takes steps
+in mini-batches; the changes are averaged, each row of weights by how often a group saw it.
 
 Word counts are exact and stay distributed: frequent words, of which there is a bounded number, go to every task; requests
 for the counts of all others travel to the partition that holds them, and sums per text travel back.
@@ -15,7 +16,7 @@ for the counts of all others travel to the partition that holds them, and sums p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,24 +29,23 @@ from storefront.llm.exchange import pack, slot_of, slots, to_slots, unpack
 from storefront.llm.words import mix, run_starts, small_batches, split_words
 from storefront.session import checkpoint_dir, ship_with_tasks
 
-OWN_CLASS, ENDINGS = 24, 40
-CLASSES = OWN_CLASS + ENDINGS
+WAYS = 16
+LEAVES, ENDINGS = WAYS**3, 256  # so many of the leaves are shared, by ending
 FREQUENT = 50_000  # a word is frequent if it is at least one in so many tokens: there are at most so many of them
-BUCKETS = 1 << 13
-ROWS = 3 * BUCKETS
 END = np.uint64(0x656E64)  # stands for the end of a text, which is a token
-STEP, BATCH = 1.5, 1 << 16
-PRIOR = 100.0  # how many observations the words' frequencies in a class count for, against those after one word
-HIGH = np.uint64(0xFFFFFFFF00000000)  # the part of a key that decides its slot
+STEP, BATCH = 1.5, 1 << 15
+GROUP = 8_000_000  # tokens that one task trains on
+LEAST_ROWS, MOST_ROWS = 1 << 14, 1 << 20  # rows of weights grow with the corpus within these bounds; the upper one takes 64 MB
+PROFILE = 64  # groups of previous words by which leaves are compared
 SLICES = 16
 COUNTS = "slot int, keys binary, counts binary, endings binary"
 
 
 @dataclass
 class WordModel:
-    """``keys``, ``counts``: frequent words; ``tokens``, ``types``: of the training texts; ``mass``: of each class.
+    """``keys``, ``counts``: frequent words; ``tokens``, ``types``: of the training texts.
 
-    ``contexts``, ``context_counts``: frequent keys of ``pair_keys``.
+    ``own``: words with leaves of their own. ``leaf``: the leaves of these and of each ending; ``mass``: of each leaf.
     """
 
     keys: np.ndarray
@@ -53,10 +53,20 @@ class WordModel:
     tokens: int
     types: int
     own: np.ndarray
+    leaf: np.ndarray
     mass: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.zeros((ROWS, CLASSES), np.float32))
-    contexts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    context_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros((LEAST_ROWS, WAYS), np.float32))
+
+    def arranged(self, order: np.ndarray) -> WordModel:
+        """The same model, with the leaves in another order."""
+        place = np.empty(LEAVES, np.int64)
+        place[order] = np.arange(LEAVES)
+        return WordModel(**(vars(self) | {"leaf": place[self.leaf], "mass": self.mass[order]}))
+
+    def priors(self) -> np.ndarray:
+        """Log shares of the 16 branches of every node: the root, then classes, then subclasses."""
+        levels = [self.mass.reshape(WAYS**k, WAYS, -1).sum(2) for k in range(3)]
+        return np.log(np.concatenate([x / x.sum(1, keepdims=True) for x in levels])).astype(np.float32)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,63 +94,72 @@ def look_up(sorted_keys: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> tu
     return out, there
 
 
-def lift(counts: np.ndarray, factor: np.ndarray) -> np.ndarray:
-    """By how much counts raise a log10 probability, or lower it where ``factor`` is negative."""
-    return np.sign(factor) * np.log10(1 + counts * np.abs(factor))
-
-
-def classes(model: WordModel, keys: np.ndarray, endings: np.ndarray) -> np.ndarray:
+def leaves(model: WordModel, keys: np.ndarray, endings: np.ndarray) -> np.ndarray:
     at, known = find(model.own, keys)
-    return np.where(known, at, endings.astype(np.int64) + OWN_CLASS)
-
-
-def context_rows(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """The three feature rows of each token's context; before a text's start stands 0."""
-    one, two = np.zeros_like(keys), np.zeros_like(keys)
-    one[1:] = np.where(text[1:] == text[:-1], keys[:-1], 0)
-    two[2:] = np.where(text[2:] == text[:-2], keys[:-2], 0)
-    hashed = [mix(one + np.uint64(1)), mix(two + np.uint64(2)), mix(one * np.uint64(3) + mix(two + np.uint64(3)))]
-    return np.stack([(h % np.uint64(BUCKETS)).astype(np.int64) + k * BUCKETS for k, h in enumerate(hashed)], 1)
-
-
-def pair_keys(model: WordModel, keys: np.ndarray, endings: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of (previous word, word) and of (previous word, class by ending) of each token.
-
-    A pair that ends in a rarer word has that word's slot, where the word's own count is.
-    """
-    before = np.zeros_like(keys)
-    before[1:] = np.where(text[1:] == text[:-1], keys[:-1], 0)
-    before = mix(before + np.uint64(4))
-    pair = mix(before ^ keys)
-    return np.where(find(model.keys, keys)[1], pair, keys & HIGH | pair & ~HIGH), mix(before + endings.astype(np.uint64) + np.uint64(1))
-
-
-def class_shares(model: WordModel, rows: np.ndarray) -> np.ndarray:
-    """Probability of every class in each context."""
-    x = model.weights[rows[:, 0]] + model.weights[rows[:, 1]] + model.weights[rows[:, 2]] + np.log(model.mass / model.mass.sum()).astype(np.float32)
-    np.exp(x - x.max(1, keepdims=True), out=x)
-    return x / x.sum(1, keepdims=True)
+    return model.leaf[np.where(known, at, endings.astype(np.int64) + LEAVES - ENDINGS)]
+
+
+def previous(keys: np.ndarray, text: np.ndarray, back: int = 1) -> np.ndarray:
+    """The key so many tokens before each one; before a text's start stands 0."""
+    out = np.zeros_like(keys)
+    out[back:] = np.where(text[back:] == text[:-back], keys[:-back], 0)
+    return out
+
+
+def contexts(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes of the three features of each token's context."""
+    one, two = previous(keys, text), previous(keys, text, 2)
+    return np.stack([mix(one + np.uint64(1)), mix(two + np.uint64(2)), mix(one * np.uint64(3) + mix(two + np.uint64(3)))])
+
+
+def branches(model: WordModel, priors: np.ndarray, context: np.ndarray, leaf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of the three steps from the root to ``leaf``: rows of weights, branch taken, and probabilities of all branches."""
+    for first, node, way in ((0, leaf * 0, leaf // WAYS**2), (1, leaf // WAYS**2, leaf // WAYS % WAYS), (1 + WAYS, leaf // WAYS, leaf % WAYS)):
+        node = node + first
+        rows = ((context ^ node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.int64) & len(model.weights) - 1
+        x = priors.take(node, 0)
+        for r in rows:
+            x += model.weights.take(r, 0)
+        np.exp(np.clip(x, -60, 60, out=x), out=x)
+        x /= (x @ np.ones(WAYS, np.float32))[:, None]
+        yield rows, way, x
+
+
+def log_shares(model: WordModel, priors: np.ndarray, context: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token's leaf in its context."""
+    out = np.zeros(len(leaf))
+    for at in range(0, len(leaf), BATCH):
+        part = slice(at, at + BATCH)
+        for _, way, x in branches(model, priors, context[:, part], leaf[part]):
+            out[part] += np.log10(np.maximum(x[np.arange(len(way)), way], 1e-30))
+    return out
+
+
+def train_on(model: WordModel, priors: np.ndarray, seen: np.ndarray, context: np.ndarray, leaf: np.ndarray) -> None:
+    """Mini-batch gradient steps that change ``model.weights``; ``seen`` counts the uses of each row."""
+    whole = model.weights.view(f"V{4 * WAYS}")[:, 0]
+    for at in range(0, len(leaf), BATCH):
+        part = slice(at, at + BATCH)
+        for rows, way, x in branches(model, priors, context[:, part], leaf[part]):
+            np.negative(x, out=x)
+            x[np.arange(len(way)), way] += 1
+            for r in rows:
+                row, order = np.divmod(np.sort(r * BATCH + np.arange(len(r))), BATCH)
+                starts = run_starts(row)
+                n = np.diff(np.append(starts, len(row)))
+                change = x.take(order[starts], 0)
+                several = np.repeat(n > 1, n)  # most rows are used once and need no sum
+                if several.any():
+                    change[n > 1] = np.add.reduceat(x.take(order[several], 0), run_starts(row[several]), axis=0)
+                row = row[starts]
+                seen[row] += n
+                change *= (STEP / (n + 2 + np.sqrt(seen[row]))).astype(np.float32)[:, None]
+                change += model.weights.take(row, 0)
+                whole[row] = change.view(whole.dtype)[:, 0]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Exact counts of all tokens."""
-    return count_keys(texts, lambda column: tokens(column)[:2])
-
-
-def count_pairs(texts: DataFrame, model: WordModel) -> DataFrame:
-    """Exact counts of ``pair_keys`` of all tokens whose class has several words."""
-
-    def read(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        keys, endings, text = tokens(column)
-        shared = ~find(model.own, keys)[1]
-        found = np.concatenate([k[shared] for k in pair_keys(model, keys, endings, text)])
-        return found, np.zeros(len(found), np.uint8)
-
-    return count_keys(texts, read)
-
-
-def count_keys(texts: DataFrame, read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Exact counts of the keys that ``read`` finds in texts, each with its ending; one packed row per slot."""
+    """Exact counts of all tokens, each with its ending; one packed row per slot."""
     n = slots(texts.sparkSession)
 
     def merge(keys, counts, endings):
@@ -151,7 +170,7 @@ def count_keys(texts: DataFrame, read: Callable[[pa.Array], tuple[np.ndarray, np
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint8))
         for b in small_batches(batches):
-            keys, endings = read(b["text"])
+            keys, endings = tokens(b["text"])[:2]
             new = merge(keys, np.ones(len(keys), np.int64), endings)
             held = merge(*(np.concatenate(x) for x in zip(held, new)))
             if len(held[0]) > 2_000_000:
@@ -198,55 +217,102 @@ def summarise(counts: DataFrame) -> WordModel:
     n, v, *mass = [x or 0 for x in counts.mapInArrow(totals, "n long, v long, mass array<double>").agg(F.sum("n"), F.sum("v"), *ending).first()]
 
     keys, count, ending = frequent(counts, n)
-    own = np.lexsort((keys, -count))[:OWN_CLASS]
+    own = np.lexsort((keys, -count))[: LEAVES - ENDINGS]
     own = own[np.argsort(keys[own])]
-    # Each class also keeps room for one word never seen.
+    # Each shared leaf also keeps room for one word never seen.
     mass = np.array(mass, float) - np.bincount(ending[own], weights=count[own] + 1, minlength=ENDINGS)
-    single = np.append(count[own] + 1.0, np.full(OWN_CLASS - len(own), 1e-9))
-    return WordModel(keys, count, int(n), int(v), keys[own], np.append(single, mass + 1))
+    single = np.append(count[own] + 1.0, np.full(LEAVES - ENDINGS - len(own), 1e-9))
+    return WordModel(keys, count, int(n), int(v), keys[own], np.arange(LEAVES), np.append(single, mass + 1))
 
 
-def train_weights(texts: DataFrame, model: WordModel) -> np.ndarray:
-    """One pass over all ``texts``: mini-batch updates in each task, averaged over tasks."""
+def similar_order(profile: np.ndarray) -> np.ndarray:
+    """An order of the rows in which each half, quarter and so on, down to 16 rows, holds similar ones."""
+    if len(profile) <= WAYS:
+        return np.arange(len(profile))
+    centred = profile - profile.mean(0)
+    order = np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1], kind="stable")
+    return np.concatenate([half[similar_order(profile[half])] for half in np.split(order, 2)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local, seen = WordModel(**(vars(model) | {"weights": model.weights.copy()})), np.zeros(ROWS, np.int64)
-        for b in small_batches(batches):
-            keys, endings, text = tokens(b["text"])
-            rows, true = context_rows(keys, text), classes(local, keys, endings)
-            for at in range(0, len(keys), BATCH):
-                part, y = rows[at : at + BATCH], true[at : at + BATCH]
-                error = -class_shares(local, part)
-                error[np.arange(len(y)), y] += 1
-                for k in range(3):
-                    order = np.argsort(part[:, k].astype(np.int32), kind="stable")
-                    starts = run_starts(part[order, k])
-                    row, n = part[order[starts], k], np.diff(np.append(starts, len(order)))
-                    local.weights[row] += np.add.reduceat(error[order], starts, axis=0) * (STEP / (n + 20))[:, None].astype(np.float32)
-                    seen[row] += n
-        if seen.any():
-            change = np.hstack([(local.weights - model.weights) * seen[:, None], seen[:, None]]).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLICES), pa.int32()), pa.array([x.tobytes() for x in np.split(change, SLICES)], pa.binary())], ["slot", "change"])
+
+def summed(parts: DataFrame, kind: type) -> np.ndarray:
+    """The sum of packed arrays that all tasks sent as rows ``slot, part``, one row per slot."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for b in batches:
-            for slot, change in zip(b["slot"].to_pylist(), b["change"]):
-                sums[slot] = sums.get(slot, 0) + np.frombuffer(change.as_buffer(), np.float32).astype(float)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.astype(np.float32).tobytes() for x in sums.values()], pa.binary())], ["slot", "change"])
+            for slot, part in zip(b["slot"].to_pylist(), b["part"]):
+                sums[slot] = sums.get(slot, 0) + np.frombuffer(part.as_buffer(), kind)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["slot", "part"])
+
+    found = parts.repartitionById(SLICES, F.col("slot")).mapInArrow(add, "slot int, part binary").collect()
+    return np.concatenate([np.frombuffer(r.part, kind) for r in sorted(found, key=lambda r: r.slot)] or [np.zeros(0, kind)])
+
+
+def sliced(array: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(SLICES), pa.int32()), pa.array([x.tobytes() for x in np.split(array, SLICES)], pa.binary())], ["slot", "part"])
+
+
+def count_profiles(column: pa.Array, model: WordModel) -> np.ndarray:
+    """How often each leaf follows each group of words."""
+    keys, endings, text = tokens(column)
+    group = (mix(previous(keys, text) + np.uint64(5)) % np.uint64(PROFILE)).astype(np.int64)
+    return np.bincount(leaves(model, keys, endings) * PROFILE + group, minlength=LEAVES * PROFILE)
+
+
+def arrange(texts: DataFrame, model: WordModel) -> WordModel:
+    """Put leaves that follow the same words into the same classes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield sliced(sum((count_profiles(b["text"], model) for b in small_batches(batches)), np.zeros(LEAVES * PROFILE, np.int64)))
+
+    profile = summed(texts.select("text").mapInArrow(run, "slot int, part binary"), np.int64).reshape(-1, PROFILE)
+    return model.arranged(class_order(profile)) if len(profile) else model
 
-    changes = texts.select("text").mapInArrow(run, "slot int, change binary").repartitionById(SLICES, F.col("slot")).mapInArrow(add, "slot int, change binary")
-    weights = model.weights.reshape(SLICES, -1, CLASSES).copy()
-    for r in changes.collect():  # as large as the weights, whatever the corpus
-        change = np.frombuffer(r.change, np.float32).reshape(-1, CLASSES + 1)
-        weights[r.slot] += change[:, :-1] / np.maximum(change[:, -1:], 1)
-    return weights.reshape(ROWS, CLASSES)
+
+def class_order(profile: np.ndarray) -> np.ndarray:
+    return similar_order(np.sqrt((profile + profile.sum(0) / profile.sum().clip(1)) / (profile.sum(1, keepdims=True) + 1)))
+
+
+def train_weights(training: DataFrame, model: WordModel) -> np.ndarray:
+    """One pass over the texts of all of ``training``, in groups that depend on the documents alone."""
+    rows = int(np.clip(1 << int(max(model.tokens, 1) / 4).bit_length(), LEAST_ROWS, MOST_ROWS))
+    groups, priors = 1 + model.tokens // GROUP, model.priors()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local, seen = WordModel(**(vars(model) | {"weights": np.zeros((rows, WAYS), np.float32)})), np.zeros(rows, np.int64)
+        for b in small_batches(batches):
+            keys, endings, text = tokens(b["text"])
+            train_on(local, priors, seen, contexts(keys, text), leaves(local, keys, endings))
+        for slot, own in enumerate(np.split(np.arange(rows), SLICES)):
+            own = own[seen[own] > 0]
+            if len(own):
+                # Sums of such rounded values are exact, in whatever order they arrive.
+                yield pa.RecordBatch.from_arrays([pa.array([slot], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (own.astype(np.int32), seen[own].astype(np.int32), local.weights[own].astype(np.float16)))], ["slot", "rows", "seen", "change"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for b in batches:
+            for slot, *parts in zip(b["slot"].to_pylist(), b["rows"], b["seen"], b["change"]):
+                own, seen, change = (np.frombuffer(x.as_buffer(), t) for x, t in zip(parts, (np.int32, np.int32, np.float16)))
+                total = sums.setdefault(slot, np.zeros((rows // SLICES, WAYS + 1)))
+                total[own - slot * (rows // SLICES)] += np.column_stack([change.reshape(-1, WAYS).astype(float) * seen[:, None], seen])
+        means = [(x[:, :-1] / np.maximum(x[:, -1:], 1)).astype(np.float32).tobytes() for x in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["slot", "weights"])
+
+    document = F.xxhash64("doc_id", "text")
+    dealt = training.select(F.pmod(document, F.lit(groups)).cast("int").alias("group"), document.alias("document"), "text")
+    dealt = dealt.repartitionById(groups, F.col("group")).sortWithinPartitions("document").select("text")
+    changes = dealt.mapInArrow(run, "slot int, rows binary, seen binary, change binary").repartitionById(SLICES, F.col("slot"))
+    weights = np.zeros((SLICES, rows // SLICES, WAYS), np.float32)
+    for r in changes.mapInArrow(average, "slot int, weights binary").collect():  # at most MOST_ROWS rows in all
+        weights[r.slot] = np.frombuffer(r.weights, np.float32).reshape(-1, WAYS)
+    return weights.reshape(rows, WAYS)
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probabilities of the ``text`` of all ``docs`` under models learned from the ``text`` of ``training``.
 
-    Returns ``doc_id``; ``n_tokens``, words and one end; ``n_known``, tokens that occur in training; ``train_tokens``;
+    ``training`` also has ``doc_id``. Returns ``doc_id``; ``n_tokens``, words and one end; ``n_known``, tokens that occur in training; ``train_tokens``;
     ``base_score``, under word frequencies with one added to each; ``score``, under the maximum-entropy model. Null and empty
     texts are an end alone. Equal rows each get a row.
     """
@@ -255,36 +321,21 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     n = slots(docs.sparkSession)
     counts = count_words(training).checkpoint()
-    model = summarise(counts)
+    model = arrange(training, summarise(counts))
     model.weights = train_weights(training, model)
-    pairs = count_pairs(training, model).checkpoint()
-    model.contexts, model.context_counts, _ = frequent(pairs, model.tokens)
+    priors = model.priors()
     total = np.log10(model.tokens + model.types + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a task can tell of its texts (kind 0), and requests for the counts of rarer words (kind 1) and pairs (kind 3)."""
+        """What a task can tell of its texts (kind 0), and requests for the counts of rarer words (kind 1)."""
         for b in small_batches(batches):
             keys, endings, text = tokens(b["text"])
-            kind = classes(model, keys, endings)
-            rows, share = context_rows(keys, text), np.zeros(len(keys))
-            for at in range(0, len(keys), BATCH):
-                part = class_shares(model, rows[at : at + BATCH])
-                share[at : at + BATCH] = np.log10(np.maximum(part[np.arange(len(part)), kind[at : at + BATCH]], 1e-30))
-            share -= np.log10(model.mass)[kind]
+            leaf = leaves(model, keys, endings)
+            share = log_shares(model, priors, contexts(keys, text), leaf) - np.log10(model.mass)[leaf]
             place, head = find(model.keys, keys)
             per_text = lambda x: np.bincount(text, weights=x, minlength=b.num_rows)
             known = np.zeros(len(keys))
             known[head] = np.log10(model.counts[place[head]] + 1.0)
-            # A pair seen n times raises a word's share by 1 + n * scale; all pairs of its context lower it by 1 + n / PRIOR.
-            pair, context = pair_keys(model, keys, endings, text)
-            scale, shared = model.mass[kind] / PRIOR, kind >= OWN_CLASS
-            scale[head] /= model.counts[place[head]] + 1.0
-            asked = np.concatenate([pair[head & shared], context[shared]])
-            factor = np.concatenate([scale[head & shared], np.full(shared.sum(), -1 / PRIOR)])
-            of = np.concatenate([np.flatnonzero(head & shared), np.flatnonzero(shared)])
-            at, here = find(model.contexts, asked)
-            share += np.bincount(of[here], weights=lift(model.context_counts[at[here]], factor[here]), minlength=len(keys))
-            asked, factor, of = asked[~here], factor[~here], of[~here]
             # Equal rows have equal keys; each brings all of its sums, and they share them out again.
             first = run_starts(text)
             content = np.add.reduceat(mix(keys + mix(np.arange(len(keys)).astype(np.uint64) - np.repeat(first, np.diff(np.append(first, len(keys)))).astype(np.uint64))), first)
@@ -294,30 +345,27 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             packed = pack(slot_of(row, n), rows=row, facts=np.ascontiguousarray(facts).view("V32")[:, 0], ids=ids, valid=valid)
             yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.zeros(packed.num_rows, np.int32)), *packed.columns[1:]], ["slot", "kind", "a", "b", "c", "d"])
             tail = ~head
-            packed = pack(slot_of(keys[tail], n), keys=keys[tail], rows=row[text[tail]], pairs=pair[tail], scale=scale[tail].astype(np.float32))
-            yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.ones(packed.num_rows, np.int32)), *packed.columns[1:]], ["slot", "kind", "a", "b", "c", "d"])
-            packed = pack(slot_of(asked, n), keys=asked, rows=row[text[of]], factor=factor.astype(np.float32))
-            yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.full(packed.num_rows, 3, np.int32)), *packed.columns[1:], pa.nulls(packed.num_rows, pa.binary())], ["slot", "kind", "a", "b", "c", "d"])
+            packed = pack(slot_of(keys[tail], n), keys=keys[tail], rows=row[text[tail]])
+            nothing = pa.nulls(packed.num_rows, pa.binary())
+            yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.ones(packed.num_rows, np.int32)), *packed.columns[1:], nothing, nothing], ["slot", "kind", "a", "b", "c", "d"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over each text's rarer words and pairs, from the counts of this slot (kind 2). Rows of kind 0 pass through."""
-        kinds = {1: (np.uint64, np.uint64, np.uint64, np.float32), 2: (np.uint64, np.int64), 3: (np.uint64, np.uint64, np.float32), 4: (np.uint64, np.int64)}
+        """Sums over each text's rarer words, from the counts of this slot (kind 2). Rows of kind 0 pass through."""
+        kinds = {1: (np.uint64, np.uint64), 2: (np.uint64, np.int64)}
         parts = {kind: [[np.zeros(0, t) for t in types]] for kind, types in kinds.items()}
         for b in batches:
             yield b.filter(pa.compute.equal(b["kind"], 0))
             for kind, types in kinds.items():
                 own = b.filter(pa.compute.equal(b["kind"], kind))
                 if own.num_rows:
-                    parts[kind].append([unpack(own[c], t).copy() for c, t in zip("abcd", types)])
-        words, counts, requests, pairs = ([np.concatenate(x) for x in zip(*parts.pop(kind))] for kind in (1, 2, 3, 4))
+                    parts[kind].append([unpack(own[c], t).copy() for c, t in zip("ab", types)])
+        words, counts = ([np.concatenate(x) for x in zip(*parts.pop(kind))] for kind in (1, 2))
         count, known = look_up(*counts, words[0])
-        higher = lift(look_up(*pairs, words[2])[0], words[3] / (count + 1.0))
-        higher = np.append(higher, lift(look_up(*pairs, requests[0])[0], requests[2]))
-        row, number = np.unique(np.append(words[1], requests[1]), return_inverse=True)
+        row, number = np.unique(words[1], return_inverse=True)
         if len(row):
-            per_row = lambda x: np.bincount(number[: len(x)], weights=x, minlength=len(row))
-            sums = np.stack([per_row(known), per_row(np.log10(count + 1.0)), per_row(higher)], 1)
-            packed = pack(slot_of(row, n), rows=row, facts=np.ascontiguousarray(sums).view("V24")[:, 0])
+            per_row = lambda x: np.bincount(number, weights=x, minlength=len(row))
+            sums = np.stack([per_row(known), per_row(np.log10(count + 1.0))], 1)
+            packed = pack(slot_of(row, n), rows=row, facts=np.ascontiguousarray(sums).view("V16")[:, 0])
             nothing = pa.nulls(packed.num_rows, pa.binary())
             yield pa.RecordBatch.from_arrays([packed["slot"], pa.array(np.full(packed.num_rows, 2, np.int32)), *packed.columns[1:], nothing, nothing], ["slot", "kind", "a", "b", "c", "d"])
 
@@ -328,17 +376,16 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             if x.num_rows:
                 own.append((unpack(x["a"], np.uint64).copy(), unpack(x["b"], float).reshape(-1, 4).copy(), unpack(x["c"], np.int64).copy(), unpack(x["d"], bool).copy()))
             if y.num_rows:
-                more.append((unpack(y["a"], np.uint64).copy(), unpack(y["b"], float).reshape(-1, 3).copy()))
+                more.append((unpack(y["a"], np.uint64).copy(), unpack(y["b"], float).reshape(-1, 2).copy()))
         if own:
             rows, facts, ids, valid = (np.concatenate(x) for x in zip(*own))
             _, number, copies = np.unique(rows, return_inverse=True, return_counts=True)
-            known, value, share = facts[:, 1].copy(), facts[:, 2].copy(), facts[:, 3].copy()
+            known, value, share = facts[:, 1].copy(), facts[:, 2].copy(), facts[:, 3]
             if more:
                 asked, sums = (np.concatenate(x) for x in zip(*more))
                 at = np.searchsorted(np.unique(rows), asked)
                 known += (np.bincount(at, weights=sums[:, 0], minlength=len(copies)) / copies)[number]
                 value += (np.bincount(at, weights=sums[:, 1], minlength=len(copies)) / copies)[number]
-                share += (np.bincount(at, weights=sums[:, 2], minlength=len(copies)) / copies)[number]
             out = [pa.array(ids, mask=~valid), pa.array(facts[:, 0].astype(np.int64)), pa.array(known.round().astype(np.int64)), pa.array(np.full(len(ids), model.tokens)),
                    pa.array(value - facts[:, 0] * total), pa.array(value + share)]
             yield pa.RecordBatch.from_arrays(out, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
@@ -346,6 +393,6 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     kinds = "slot int, kind int, a binary, b binary, c binary, d binary"
     sent = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, kinds)
     nothing = F.lit(None).cast("binary")
-    tables = [x.select("slot", F.lit(kind).alias("kind"), F.col("keys").alias("a"), F.col("counts").alias("b"), nothing.alias("c"), nothing.alias("d")) for kind, x in ((2, counts), (4, pairs))]
-    answers = to_slots(sent.union(tables[0]).union(tables[1])).mapInArrow(answer, kinds)
+    known = counts.select("slot", F.lit(2).alias("kind"), F.col("keys").alias("a"), F.col("counts").alias("b"), nothing.alias("c"), nothing.alias("d"))
+    answers = to_slots(sent.union(known)).mapInArrow(answer, kinds)
     return to_slots(answers).mapInArrow(gather, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -36,6 +36,10 @@ def test_scores(spark):
     assert {r.train_tokens for r in got} == {n}
     held_out = [r for r in got if r.doc_id and 400 <= r.doc_id < 600]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) * 0.95
+    scores = lambda rows: [r.score for r in sorted(rows, key=lambda r: (str(r.doc_id), r.n_tokens, r.base_score))]
+    for parts in (1, 16):
+        again = docs.repartition(parts)
+        assert np.allclose(scores(lm.score(again, again.where("doc_id < 400")).collect()), scores(got), rtol=1e-6)
     assert lm.score(docs.limit(0), training).count() == 0
     assert {r.n_known for r in lm.score(docs, docs.limit(0)).collect()} == {0}
 
@@ -48,3 +52,25 @@ def test_words_of_a_class_depend_on_the_previous_word(spark):
     swapped = spark.createDataFrame([(1, " ".join(pairs)), (2, " ".join(f"w{i}xx w{(i + 1) % 200}yy" for i in range(200)))], "doc_id long, text string")
     right, wrong = [r.score for r in lm.score(swapped, docs).orderBy("doc_id").collect()]
     assert right > wrong + 100
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    rng = np.random.default_rng(4)
+    texts = pa.array([" ".join(f"w{i}" for i in rng.zipf(1.3, 200) % 6000) for _ in range(300)])
+    keys, endings, text = lm.tokens(texts)
+    known, first, counts = np.unique(keys, return_index=True, return_counts=True)
+    own = np.sort(np.lexsort((known, -counts))[:1000])
+    shared = np.setdiff1d(np.arange(len(known)), own)
+    mass = np.bincount(endings[first[shared]], weights=counts[shared] + 1, minlength=lm.ENDINGS) + 1
+    single = np.append(counts[own] + 1.0, np.full(lm.LEAVES - lm.ENDINGS - len(own), 1e-9))
+    model = lm.WordModel(known, counts, len(keys), len(known), known[own], np.arange(lm.LEAVES), np.append(single, mass))
+    model = model.arranged(lm.class_order(lm.count_profiles(texts, model).reshape(lm.LEAVES, -1)))
+    leaf, context, priors = lm.leaves(model, keys, endings), lm.contexts(keys, text), model.priors()
+    before = lm.log_shares(model, priors, context, leaf).sum()
+    lm.train_on(model, priors, np.zeros(len(model.weights), np.int64), context, leaf)
+    assert lm.log_shares(model, priors, context, leaf).sum() > before
+    every = lm.leaves(model, known, endings[first])
+    for at in (0, 77, 5000):
+        share = 10 ** lm.log_shares(model, priors, np.repeat(context[:, at : at + 1], len(known), 1), every) / model.mass[every]
+        unseen = 10 ** lm.log_shares(model, priors, np.repeat(context[:, at : at + 1], lm.ENDINGS, 1), model.leaf[-lm.ENDINGS:]) / model.mass[model.leaf[-lm.ENDINGS:]]
+        assert abs(share @ (counts + 1) + unseen.sum() - 1) < 1e-3
