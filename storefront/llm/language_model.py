@@ -34,7 +34,7 @@ LEAVES, ENDINGS = WAYS**3, 256  # so many of the leaves are shared, by ending
 FREQUENT = 50_000  # a word is frequent if it is at least one in so many tokens: there are at most so many of them
 END = np.uint64(0x656E64)  # stands for the end of a text, which is a token
 STEP, BATCH = 1.5, 1 << 15
-GROUP = 8_000_000  # tokens that one task trains on
+GROUP = 16_000_000  # tokens that one task trains on, about 100 MB of text
 LEAST_ROWS, MOST_ROWS = 1 << 14, 1 << 20  # rows of weights grow with the corpus within these bounds; the upper one takes 64 MB
 PROFILE = 64  # groups of previous words by which leaves are compared
 SLICES = 16
@@ -296,16 +296,16 @@ def train_weights(training: DataFrame, model: WordModel) -> np.ndarray:
                 own, seen, change = (np.frombuffer(x.as_buffer(), t) for x, t in zip(parts, (np.int32, np.int32, np.float16)))
                 total = sums.setdefault(slot, np.zeros((rows // SLICES, WAYS + 1)))
                 total[own - slot * (rows // SLICES)] += np.column_stack([change.reshape(-1, WAYS).astype(float) * seen[:, None], seen])
-        means = [(x[:, :-1] / np.maximum(x[:, -1:], 1)).astype(np.float32).tobytes() for x in sums.values()]
+        means = [(x[:, :-1] / np.maximum(x[:, -1:], 1)).astype(np.float16).tobytes() for x in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["slot", "weights"])
 
     document = F.xxhash64("doc_id", "text")
     dealt = training.select(F.pmod(document, F.lit(groups)).cast("int").alias("group"), document.alias("document"), "text")
     dealt = dealt.repartitionById(groups, F.col("group")).sortWithinPartitions("document").select("text")
     changes = dealt.mapInArrow(run, "slot int, rows binary, seen binary, change binary").repartitionById(SLICES, F.col("slot"))
-    weights = np.zeros((SLICES, rows // SLICES, WAYS), np.float32)
+    weights = np.zeros((SLICES, rows // SLICES, WAYS), np.float16)  # every task gets a copy
     for r in changes.mapInArrow(average, "slot int, weights binary").collect():  # at most MOST_ROWS rows in all
-        weights[r.slot] = np.frombuffer(r.weights, np.float32).reshape(-1, WAYS)
+        weights[r.slot] = np.frombuffer(r.weights, np.float16).reshape(-1, WAYS)
     return weights.reshape(rows, WAYS)
 
 
@@ -328,10 +328,11 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What a task can tell of its texts (kind 0), and requests for the counts of rarer words (kind 1)."""
+        local = WordModel(**(vars(model) | {"weights": model.weights.astype(np.float32)}))
         for b in small_batches(batches):
             keys, endings, text = tokens(b["text"])
             leaf = leaves(model, keys, endings)
-            share = log_shares(model, priors, contexts(keys, text), leaf) - np.log10(model.mass)[leaf]
+            share = log_shares(local, priors, contexts(keys, text), leaf) - np.log10(model.mass)[leaf]
             place, head = find(model.keys, keys)
             per_text = lambda x: np.bincount(text, weights=x, minlength=b.num_rows)
             known = np.zeros(len(keys))
