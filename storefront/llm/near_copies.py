@@ -177,13 +177,13 @@ def linked(shingles: np.ndarray, owner: np.ndarray, n: np.ndarray, percent: int)
     column, owner = (np.cumsum(copies > 1) - 1)[column[use]], owner[use]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    common = np.zeros((len(n), len(n)), np.float32)
+    common = np.zeros((len(n), len(n)), np.int64)
     for at in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK):
         a, b = np.searchsorted(column, [at, at + BLOCK])
         part = np.zeros((len(n), BLOCK), np.float32)
         part[owner[a:b], column[a:b] - at] = 1
-        common += part @ part.T
-    link = common * (100 + percent) >= percent * (n[:, None] + n[None, :]).astype(np.float64)
+        common += (part @ part.T).astype(np.int64)
+    link = common * (100 + percent) >= percent * (n[:, None] + n[None, :])
     np.fill_diagonal(link, True)
     root = np.arange(len(n))
     while True:

@@ -84,7 +84,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, sample: int = 2
                 place[own] = x @ axes.get(int(d), np.eye(int(d)))[:, 0] / norms(x)
             yield b.append_column("place", pa.array(place))
 
-    placed = nodes.select("node", "area", "embedding", "copies").mapInArrow(add_place, "node long, area long, embedding array<float>, copies long, place double")
+    placed = nodes.select("node", "area", "embedding", "copies").mapInArrow(add_place, f"node long, area long, embedding {nodes.schema['embedding'].dataType.simpleString()}, copies long, place double")
     tiles = in_blocks(placed, "area", ["place", "node"], ["node", "embedding", "copies", "place"], TILE, slots(spark)).checkpoint()
 
     # Unit vectors with cosine >= t differ by at most sqrt(2 - 2 t) in any direction: only tiles that near can hold links.

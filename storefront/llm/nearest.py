@@ -163,7 +163,8 @@ def nearest_of_length(rows: DataFrame, length: int, k: int, recall: float, sampl
             x = matrix(b["embedding"])
             yield b.append_column("leaf", pa.array(leaf_of(x / norms(x)[:, None], tree) if len(x) else np.zeros(0, np.int64)))
 
-    filed = nodes.mapInArrow(file, "node long, embedding array<float>, asks boolean, leaf long").checkpoint()
+    kind = nodes.schema["embedding"].dataType.simpleString()
+    filed = nodes.mapInArrow(file, f"node long, embedding {kind}, asks boolean, leaf long").checkpoint()
     visits = calibrate(filed, tree, k, recall, calibration)
     sizes = {r.leaf: r["count"] for r in filed.groupBy("leaf").count().collect()}  # the tree's leaves, bounded by the sample
 
@@ -175,7 +176,7 @@ def nearest_of_length(rows: DataFrame, length: int, k: int, recall: float, sampl
             yield pa.RecordBatch.from_arrays([pa.array(np.array([leaf for o in order for leaf in o], np.int64)), b["node"].take(pa.array(row)), b["embedding"].take(pa.array(row))], ["leaf", "node", "embedding"])
 
     n = slots(spark)
-    asked = filed.where("asks").select("node", "embedding").mapInArrow(visit, "leaf long, node long, embedding array<float>")
+    asked = filed.where("asks").select("node", "embedding").mapInArrow(visit, f"leaf long, node long, embedding {kind}")
     asked = in_blocks(asked, "leaf", ["node"], ["node", "embedding"], BLOCK, n).select("leaf", F.col("node").alias("queries"), F.col("embedding").alias("query_vectors"))
     held = in_blocks(filed.select("leaf", "node", "embedding"), "leaf", ["node"], ["node", "embedding"], BLOCK, n).select("leaf", F.col("node").alias("nodes"), F.col("embedding").alias("vectors"))
     found = search_blocks(asked.join(held, "leaf"), k + 1)

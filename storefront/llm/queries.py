@@ -73,7 +73,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``text, quality, toxic`` of labelled documents outside the held-out fold."""
-    labels = table(spark, folder, "labels").where(fold(4) != 2)
+    labels = table(spark, folder, "labels").where(fold(4) != 2).select("doc_id", "quality", "toxic")
     return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "quality", "toxic")
 
 

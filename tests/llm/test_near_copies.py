@@ -3,7 +3,9 @@
 import random
 import re
 
-from storefront.llm.near_copies import drop_near_copies, near_copies
+import numpy as np
+
+from storefront.llm.near_copies import drop_near_copies, linked, near_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,3 +59,11 @@ def test_one_row_of_each_group_stays(spark):
     got = sorted((r.doc_id, r.text, r.set_key) for r in drop_near_copies(docs).collect())
     assert got == [(3, long + " more", 1), (7, None, 3), (7, None, 3), (9, "alone", 4)]
     assert drop_near_copies(docs.limit(0)).count() == 0 and near_copies(docs.limit(0)).count() == 0
+
+
+def test_links_of_very_long_texts_are_exact():
+    shared = 176_607  # exactly 90 % of a union of 196,230
+    for common, root in ((shared, [0, 0]), (shared - 1, [0, 1])):
+        sets = [np.arange(common + 9_000), np.append(np.arange(common), np.arange(200_000, 210_623))]
+        n = np.array([len(x) for x in sets])
+        assert linked(np.concatenate(sets), np.repeat([0, 1], n), n, 90).tolist() == root

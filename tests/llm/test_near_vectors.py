@@ -39,3 +39,9 @@ def test_equals_all_pairs(spark):
     assert got == plain(rows, 0.98)
     assert all(r.kept == (r.vec_id == r.component_id) for r in near_vectors(df.limit(30)).collect())
     assert near_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_of_doubles(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 1e-12], 0), (3, [0.0, 1.0], 0)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert sorted((r.vec_id, r.component_id) for r in near_vectors(df).collect()) == [(1, 1), (2, 1), (3, 3)]

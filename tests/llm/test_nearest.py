@@ -33,9 +33,10 @@ def test_recall_against_brute_force(spark):
 
 
 def test_few_rows(spark):
-    df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
-    assert [(r.rank, r.vec_id) for r in nearest(df, "vec_id = 0").orderBy("rank").collect()] == [(1, 1), (2, 2)]
-    assert nearest(df.limit(0), "true").count() == 0
+    for kind in ("float", "double"):
+        df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0])], f"vec_id long, embedding array<{kind}>")
+        assert [(r.rank, r.vec_id) for r in nearest(df, "vec_id = 0").orderBy("rank").collect()] == [(1, 1), (2, 2)]
+        assert nearest(df.limit(0), "true").count() == 0
 
 
 def test_each_length_is_searched(spark):

@@ -1,6 +1,7 @@
 """Both classifiers on held-out texts, odd rows, and restoring of disguised words."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,13 @@ def test_disguised_words_are_restored():
     assert (rows, tokens) == ([2, 2], ["idiot", "cl0wn"])
 
 
+def test_long_texts_without_spaces_take_linear_time():
+    texts = pa.array(["a1" * 500_000 + " 1d10t", "東" * 1_000_000, "a" + "1" * 1_000_000 + "é1b"])
+    start = time.process_time()
+    assert toxicity.disguised(texts) == ([0], ["1d10t"])
+    assert time.process_time() - start < 10
+
+
 def test_words_in_runs_and_endings():
     letters = np.log((toxicity.letter_model(pa.array(["you are a moron class pass grass you are a moron"] * 30)) + 0.01) / 1000)
     words = {w: np.log(0.1) for w in ["you", "are", "a", "moron"]}
