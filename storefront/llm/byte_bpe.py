@@ -173,10 +173,8 @@ def part_encoder(merges: Merges, special: dict[str, int] | None = None) -> Calla
     """An encoder of parts. Strings of ``special``, which hold no white space, become their own ids."""
     import regex
 
-    split = regex.compile(SPLIT_PATTERN).findall
-    if special:
-        found, plain = re.compile("(" + "|".join(map(re.escape, special)) + ")"), split
-        split = lambda part: [p for i, own in enumerate(found.split(part)) for p in ([own] if i % 2 else plain(own))] if found.search(part) else plain(part)
+    plain = regex.compile(SPLIT_PATTERN).findall
+    found = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
     fixed = {text: np.uint32(i).astype("<u4").tobytes() for text, i in (special or {}).items()}
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:
@@ -186,9 +184,12 @@ def part_encoder(merges: Merges, special: dict[str, int] | None = None) -> Calla
     known = Remembered(encode_pieces, KNOWN_PARTS // 2)
 
     def encode(parts: list[str]) -> list[bytes]:
-        pieces = [split(part) for part in parts]
+        if found and found.search("\n".join(parts)):
+            pieces = [[p for i, own in enumerate(found.split(part)) for p in ([own] if i % 2 else plain(own))] for part in parts]
+        else:
+            pieces = list(map(plain, parts))
         ids = known.values(set().union(*pieces))
-        return [b"".join(map(ids.__getitem__, own)) for own in pieces]
+        return [ids[own[0]] if len(own) == 1 else b"".join(map(ids.__getitem__, own)) for own in pieces]
 
     return encode
 
