@@ -4,11 +4,12 @@ Every text is the set of its distinct shingles; texts with equal sets count as o
 similarity if each holds few shingles that the other lacks, so filters come before any comparison:
 
 1. Shingles are counted over the corpus. A set with more private shingles than the similarity allows links with nothing.
-2. The rest are put in a global order, rare shingles first. Two similar sets share a shingle of their prefixes, whatever
-   breaks ties in the order. For each of several such orders, sets that share prefix shingles, directly or through
-   others, form a family. Linked sets are in one family under every order: the families are intersected.
-3. Within an intersection, blocks of sets are compared by matrix products, which give exact sizes of all
-   intersections; a block yields one row per linked set, not one per pair.
+2. The rest are put in a global order, rare shingles first. Two similar sets share a shingle of their prefixes. Sets that meet
+   at such a shingle are compared by signatures, one bit for the parity of many shingles: two signatures never differ in
+   more bits than the sets do in shingles, so no link is lost, and sets that only share a passage part here. Sets with
+   near signatures, directly or through others, form a family.
+3. Within a family, blocks of sets are compared by matrix products, which give exact sizes of all intersections; a block
+   yields one row per linked set, not one per pair.
 """
 
 from __future__ import annotations
@@ -22,11 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from storefront.llm.components import connected_components
-from storefront.llm.exchange import pack, slot_of, slots, to_slots, unpack
+from storefront.llm.exchange import binary_rows, pack, slot_of, slots, to_slots, unpack
 from storefront.llm.words import mix, run_starts, small_batches, split_words
 from storefront.session import checkpoint_dir, ship_with_tasks
 
-ORDERS = 2
 BLOCK = 2048
 FILTER_WORDS = 1 << 16
 
@@ -150,24 +150,91 @@ def members(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return found.join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"])
 
 
+def signatures(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_key, n, band, signature`` of each set, in every band in which it can meet a similar set.
+
+    Band ``b`` is for pairs whose larger set has ``2 ** b`` shingles or more, but not twice as many. Its signatures have about
+    two to four bits a shingle; a bit tells whether an odd number of the set's shingles fall on it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            n = b["shingles"].value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            shingle, owner = mix(b["shingles"].flatten().to_numpy().view(np.uint64)), np.repeat(np.arange(len(n)), n)
+            low, high = (np.frexp(x.astype(float))[1] - 1 for x in (n, n * 100 // percent))
+            for band in range(int(low.min(initial=99)), int(high.max(initial=0)) + 1):
+                rows = np.flatnonzero((low <= band) & (band <= high))
+                width, place = max(64, 4 << band), np.full(len(n), -1)
+                place[rows] = np.arange(len(rows))
+                use = place[owner] >= 0
+                bits = np.bincount(place[owner[use]] * width + (shingle[use] % np.uint64(width)).astype(np.int64), minlength=len(rows) * width)
+                packed = np.packbits((bits & 1).astype(bool))
+                columns = [b["set_key"].take(pa.array(rows)), pa.array(n[rows]), pa.array(np.full(len(rows), band, np.int32))]
+                yield pa.RecordBatch.from_arrays([*columns, binary_rows(packed, np.arange(len(rows) + 1) * (width // 8))], ["set_key", "n", "band", "signature"])
+
+    return sets.select("set_key", "shingles").mapInArrow(run, "set_key long, n long, band int, signature binary")
+
+
+def near_signatures(first: np.ndarray, n: np.ndarray, signature: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that join all rows of a group whose signatures allow the similarity, directly or through others.
+
+    Group ``i`` has the rows from ``first[i]`` to ``first[i + 1]``.
+    """
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        apart = np.bitwise_count(signature[a] ^ signature[b]).sum(1, dtype=np.int64)
+        return np.maximum(apart, np.abs(n[a] - n[b])) * (100 + percent) <= (n[a] + n[b]) * (100 - percent)
+
+    left, right, sizes = [], [], np.diff(first)
+    stop = np.repeat(np.where(sizes <= 16, first[1:], 0), sizes)
+    for step in range(1, 16):  # small groups: all pairs
+        a = np.flatnonzero(np.arange(len(n)) + step < stop)
+        a = a[near(a, a + step)]
+        left.append(a)
+        right.append(a + step)
+    for group in np.flatnonzero(sizes > 16):
+        rest = np.arange(first[group], first[group + 1])
+        found: list[int] = []
+        while len(rest):
+            if not found:
+                found, rest = [rest[0]], rest[1:]
+            at = np.array([found.pop()])
+            hit = near(at, rest)
+            left.append(np.repeat(at, hit.sum()))
+            right.append(rest[hit])
+            found.extend(rest[hit])
+            rest = rest[~hit]
+    return np.concatenate(left), np.concatenate(right)
+
+
 def families(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_key, family``: sets that can be linked have equal families; ``family`` is an array with one id per order."""
+    """``set_key, family``: sets that can be linked, directly or through others, have the same family."""
     tokens = sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = tokens.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     shared = tokens.join(common, "shingle")
-    # Private shingles come first in every order and match nothing: they only use up places of the prefix.
+    # Private shingles come first in the order and match nothing: they only use up places of the prefix.
     places = Window.partitionBy("set_key")
     ranked = shared.withColumn("places", F.expr(f"n - (n * {percent} + 99) div 100 + 1") - (F.col("n") - F.count("*").over(places)))
-    for k in range(ORDERS):
-        ranked = ranked.withColumn(f"rank{k}", F.row_number().over(places.orderBy("df", F.xxhash64("shingle", F.lit(k)))))
-    prefix = ranked.where(" or ".join(f"rank{k} <= places" for k in range(ORDERS))).select(
-        "set_key", "shingle", F.explode(F.array(*[F.when(F.col(f"rank{k}") <= F.col("places"), k) for k in range(ORDERS)])).alias("k")).where("k is not null")
-    prefix = prefix.select("k", "shingle", F.xxhash64("set_key", "k").alias("a"), "set_key").checkpoint()
-    stars = prefix.join(prefix.groupBy("k", "shingle").agg(F.min("a").alias("b")), ["k", "shingle"]).select("a", "b")
-    named = connected_components(stars)
-    nodes = prefix.select("set_key", "k", F.col("a").alias("node")).distinct().join(named, "node")
-    family = nodes.groupBy("set_key").agg(F.transform(F.array_sort(F.collect_list(F.struct("k", "component"))), lambda x: x.component).alias("family"))
-    return family.where(F.size("family") == ORDERS)
+    ranked = ranked.withColumn("rank", F.row_number().over(places.orderBy("df", F.xxhash64("shingle"))))
+    prefix = ranked.where("rank <= places").select("set_key", "shingle", F.expr(f"(df + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
+    # Sets that meet at a very frequent shingle are dealt into blocks; each pair of blocks is compared by itself.
+    prefix = prefix.withColumn("block", F.expr("pmod(xxhash64(set_key), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    placed = prefix.join(signatures(sets, percent), "set_key")
+    met = placed.groupBy("shingle", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
+        F.collect_list("set_key").alias("keys"), F.collect_list("n").alias("n"), F.collect_list("signature").alias("signatures")).where("size(keys) > 1")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            bands = b["band"].to_numpy()
+            for band in np.unique(bands):
+                rows = b.filter(pa.array(bands == band))
+                first = np.append(0, np.cumsum(rows["keys"].value_lengths().to_numpy(zero_copy_only=False)))
+                keys, n = rows["keys"].flatten().to_numpy(), rows["n"].flatten().to_numpy()
+                signature = unpack(rows["signatures"].flatten(), np.uint8).copy().view(np.uint64).reshape(len(keys), -1)
+                left, right = near_signatures(first, n, signature, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[left]), pa.array(keys[right])], ["a", "b"])
+
+    near = met.select("band", "keys", "n", "signatures").mapInArrow(compare, "a long, b long")
+    return connected_components(near).toDF("set_key", "family")
 
 
 def linked(shingles: np.ndarray, owner: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
@@ -230,7 +297,7 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     group but their own. Rows with equal ``doc_id`` are grouped by their texts; null ids never name a group that has others.
     """
     groups = set_groups(docs, size, percent)
-    rows = add_sets(docs.select("doc_id", "text"), size).select("doc_id", "n_shingles", "set_key")
+    rows = add_sets(docs.select("doc_id", "text"), size).select("doc_id", "n_shingles", "set_key").checkpoint()  # read twice below
     least = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("least"))
     named = least.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     roots = named.groupBy("component").agg(F.min("least").alias("component_id"))

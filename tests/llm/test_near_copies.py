@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from storefront.llm.near_copies import drop_near_copies, linked, near_copies
+from storefront.llm.near_copies import drop_near_copies, families, linked, members, near_copies, possible_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -67,3 +67,21 @@ def test_links_of_very_long_texts_are_exact():
         sets = [np.arange(common + 9_000), np.append(np.arange(common), np.arange(200_000, 210_623))]
         n = np.array([len(x) for x in sets])
         assert linked(np.concatenate(sets), np.repeat([0, 1], n), n, 90).tolist() == root
+
+
+def test_texts_that_only_share_passages_are_no_family(spark):
+    # Invented texts in a ring: each shares one half with the text before it and the other half with the next one.
+    half = [" ".join(f"p{i}w{k}" for k in range(60)) for i in range(40)]
+    texts = [f"{half[i]} {half[(i + 1) % 40]}" for i in range(40)]
+    texts += [texts[0] + " more", texts[7] + " more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    possible = possible_sets(docs, 3, 90)
+    assert possible.count() == 42
+    sizes = families(members(docs, possible, 3), 90).groupBy("family").count().collect()
+    assert [r["count"] for r in sizes] == [2, 2]
+    assert {r.doc_id: r.component_id for r in near_copies(docs).collect()} == {i: {40: 0, 41: 7}.get(i, i) for i in range(42)}
+
+
+def test_sets_at_a_frequent_shingle_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("storefront.llm.near_copies.BLOCK", 8)
+    test_equals_comparison_of_all_pairs(spark)
