@@ -316,4 +316,4 @@ def drop_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     ids = rows.where("set_key is not null").groupBy("set_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("id"))
     best = ids.join(groups, "set_key").groupBy("component").agg(F.min(F.struct("id", "set_key")).alias("best"))
     gone = groups.join(best, "component").where("set_key != best.set_key").select("set_key")
-    return first.join(gone, "set_key", "left_anti").select("doc.*").unionByName(rows.where("set_key is null").select("doc.*"))
+    return first.join(gone, "set_key", "left_anti").select("doc.*").unionByName(docs.where(F.col("text").isNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]")))
