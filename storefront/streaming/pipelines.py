@@ -1,7 +1,7 @@
 """Incremental versions of the reports and loads, on Structured Streaming.
 
 Every pipeline reads its source as a file stream (in file order, a bounded
-number of files per micro-batch), keeps its progress and state in a checkpoint
+amount of data per micro-batch), keeps its progress and state in a checkpoint
 folder, and writes a sink that a restart never duplicates:
 
 - append sinks are Spark file sinks, whose commit log makes each micro-batch
@@ -30,6 +30,8 @@ SID = "website_session_id"
 PVID = "website_pageview_id"
 # A burst continues while the gap to the previous pageview is at most 30 minutes.
 BURST_GAP = "30 minutes"
+# Each micro-batch opens and saves every partition of the state, however few rows it brings, so small files share one.
+BATCH_BYTES = 1 << 30
 
 
 def prepare(spark: SparkSession) -> None:
@@ -38,12 +40,14 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet folder (or a single Parquet file) as a stream, ``files_per_batch``
-    files per micro-batch. A single file is streamed from its folder, filtered
+def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet folder (or a single Parquet file) as a stream. A micro-batch takes
+    ``files_per_batch`` files or, by default, files of ``BATCH_BYTES`` in all (one
+    file, if it is larger). A single file is streamed from its folder, filtered
     to its name, since file streams watch folders."""
     prepare(spark)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     files = spark.read.parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1]) \
             and path.rstrip("/").endswith(".parquet"):

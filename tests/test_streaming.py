@@ -74,3 +74,14 @@ def test_bursts_split_only_beyond_thirty_minutes(spark, tmp_path):
                  for r in pipelines.activity_bursts(spark, src, str(tmp_path / "o"), str(tmp_path / "c")).collect())
     assert got == [(t, t + dt.timedelta(minutes=30), 2),
                    (t + dt.timedelta(minutes=60, seconds=1), t + dt.timedelta(minutes=60, seconds=1), 1)]
+
+
+def _micro_batches(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "commits")))
+
+
+def test_small_files_share_a_micro_batch_of_pageviews(spark, sf0001, tmp_path):
+    source, sink, checkpoint = str(tmp_path / "parts"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    _split_into_files(spark, f"{sf0001}/website_pageviews.parquet", source)
+    pipelines.dedup_pageviews(spark, source, sink, checkpoint)
+    assert _micro_batches(checkpoint) == 1
