@@ -99,3 +99,10 @@ def test_small_files_share_a_micro_batch_of_revenue(spark, sf0001, tmp_path):
     _split_into_files(spark, f"{sf0001}/order_items.parquet", source)
     pipelines.revenue_by_product(spark, source, spark.read.parquet(f"{sf0001}/products.parquet"), sink, checkpoint)
     assert _micro_batches(checkpoint) == 1
+
+
+def test_small_files_share_a_micro_batch_of_bursts(spark, sf0001, tmp_path):
+    source, sink, checkpoint = str(tmp_path / "parts"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    _split_into_files(spark, f"{sf0001}/website_pageviews.parquet", source)
+    pipelines.activity_bursts(spark, source, sink, checkpoint)
+    assert _micro_batches(checkpoint) == 1
