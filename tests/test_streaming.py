@@ -106,3 +106,11 @@ def test_small_files_share_a_micro_batch_of_bursts(spark, sf0001, tmp_path):
     _split_into_files(spark, f"{sf0001}/website_pageviews.parquet", source)
     pipelines.activity_bursts(spark, source, sink, checkpoint)
     assert _micro_batches(checkpoint) == 1
+
+
+def test_small_files_share_a_micro_batch_of_hours(spark, sf0001, tmp_path):
+    source, sink, checkpoint = str(tmp_path / "parts"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    _split_into_files(spark, f"{sf0001}/website_pageviews.parquet", source)
+    pipelines.pageviews_per_hour(spark, source, sink, checkpoint)
+    assert _micro_batches(f"{checkpoint}/pageviews") == 1
+    assert _micro_batches(f"{checkpoint}/sessions") == 1
