@@ -79,3 +79,10 @@ def test_quality(spark):
     odd = spark.createDataFrame([(1, None), (None, ""), (3, "x " * 3000)], "doc_id long, text string")
     assert quality.score(odd, model).where("quality_score between 0 and 1").count() == 3
     assert {r.quality_score for r in quality.score(odd, quality.train(docs.limit(0), docs)).collect()} == {0.5}
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    rng = random.Random(3)
+    rows = [(text(rng, ["grumpf"] if i % 10 == 0 else ["blarg"] if i % 2000 == 1 else (), n=8), int(i % 10 == 0 or i % 2000 == 1)) for i in range(40_000)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    assert (toxicity.evidence(pa.array(["the grumpf", "the blarg", "the river"]), model) > 0).tolist() == [True, True, False]
