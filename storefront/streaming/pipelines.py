@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storefront.model import ORDER_ITEMS, SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
 from storefront.session import configure, ship_with_tasks
@@ -32,6 +32,8 @@ PVID = "website_pageview_id"
 BURST_GAP = "30 minutes"
 # Each micro-batch opens and saves every partition of the state, however few rows it brings, so small files share one.
 BATCH_BYTES = 1 << 30
+# Saving a partition of the state takes a fixed time, mostly file operations, so each should hold the keys of so much input.
+STATE_BYTES = 64 << 20
 
 
 def prepare(spark: SparkSession) -> None:
@@ -56,20 +58,46 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def run(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query and raise its error, if any."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def run(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries that run side by side; raise the error of one that failed and stop the others."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise RuntimeError(str(query.exception()))
+    finally:
+        for query in queries:
+            query.stop()
 
 
-def _overwrite_each_batch(result: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def state_partitions(spark: SparkSession, source: str) -> int:
+    """Partitions for the state of a new stream over ``source``: one per ``STATE_BYTES`` of the files that it starts with,
+    at least one per core, and at most ``spark.sql.shuffle.partitions``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    size = files.agg(F.sum("length")).first()[0] or 0
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               max(spark.sparkContext.defaultParallelism, -(-size // STATE_BYTES)))
+
+
+def start(writer: DataStreamWriter, spark: SparkSession, source: str, checkpoint: str) -> StreamingQuery:
+    """Start a stateful query over what has arrived in ``source``. A resumed query keeps the partitions that it began with."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions(spark, source))
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
+def _overwrite_each_batch(result: DataFrame, sink: str) -> DataStreamWriter:
     def write(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    writer = (result.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(availableNow=True).start() if once else writer.start()
+    return result.writeStream.outputMode("complete").foreachBatch(write)
+
+
+def _append(rows: DataFrame, sink: str) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").outputMode("append").option("path", sink)
 
 
 def pageviews_per_hour(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
@@ -84,8 +112,8 @@ def pageviews_per_hour(spark: SparkSession, source: str, sink: str, checkpoint:
     views = (rows.dropDuplicates([PVID]).groupBy(hour).agg(F.count("*").alias("pageviews")))
     sessions = (rows.where(F.col(SID).isNotNull()).select(hour, SID).dropDuplicates(["window_start", SID])
                 .groupBy("window_start").agg(F.count("*").alias("sessions")))
-    run(_overwrite_each_batch(views, f"{sink}/pageviews", f"{checkpoint}/pageviews"))
-    run(_overwrite_each_batch(sessions, f"{sink}/sessions", f"{checkpoint}/sessions"))
+    run(*[start(_overwrite_each_batch(counts, f"{sink}/{name}"), spark, source, f"{checkpoint}/{name}")
+          for name, counts in (("pageviews", views), ("sessions", sessions))])
     return hourly_result(spark, sink)
 
 
@@ -100,8 +128,7 @@ def hourly_result(spark: SparkSession, sink: str) -> DataFrame:
 def dedup_pageviews(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
     """Each pageview id emitted once, appended to a Parquet table at ``sink``."""
     rows = read_stream(spark, source, WEBSITE_PAGEVIEWS.schema).dropDuplicates([PVID])
-    run(rows.writeStream.format("parquet").outputMode("append").option("path", sink)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run(start(_append(rows, sink), spark, source, checkpoint))
     return spark.read.parquet(sink)
 
 
@@ -119,9 +146,8 @@ def conversion_inputs(spark: SparkSession, sessions_source: str, orders_source:
     o = (read_stream(spark, orders_source, SHOP_ORDERS.schema)
          .where(F.col(SID).isNotNull() & F.col("order_id").isNotNull())
          .select(SID, "order_id").dropDuplicates([SID, "order_id"]))
-    for name, df in (("session_sources", s), ("session_orders", o)):
-        run(df.writeStream.format("parquet").outputMode("append").option("path", f"{sink}/{name}")
-            .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+    for name, pairs in (("session_sources", s), ("session_orders", o)):
+        run(_append(pairs, f"{sink}/{name}").option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
     return spark.read.parquet(f"{sink}/session_sources"), spark.read.parquet(f"{sink}/session_orders")
 
 
@@ -132,7 +158,7 @@ def revenue_by_product(spark: SparkSession, items_source: str, products: DataFra
     totals = (items.join(products.select("product_id", "product_name"), "product_id")
               .groupBy("product_id", "product_name")
               .agg(F.count("*").alias("items"), F.sum("price_usd").cast("decimal(20,2)").alias("revenue")))
-    run(_overwrite_each_batch(totals, sink, checkpoint))
+    run(_overwrite_each_batch(totals, sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return spark.read.parquet(sink)
 
 
@@ -151,7 +177,7 @@ def activity_bursts(spark: SparkSession, source: str, sink: str, checkpoint: str
               .agg(F.min("created_at").alias("burst_start"), F.max("created_at").alias("burst_end"),
                    F.count("*").alias("pageviews"))
               .select(SID, "burst_start", "burst_end", "pageviews"))
-    run(_overwrite_each_batch(bursts, sink, checkpoint))
+    run(_overwrite_each_batch(bursts, sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return spark.read.parquet(sink)
 
 

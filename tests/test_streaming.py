@@ -114,3 +114,13 @@ def test_small_files_share_a_micro_batch_of_hours(spark, sf0001, tmp_path):
     pipelines.pageviews_per_hour(spark, source, sink, checkpoint)
     assert _micro_batches(f"{checkpoint}/pageviews") == 1
     assert _micro_batches(f"{checkpoint}/sessions") == 1
+
+
+def _state_partitions(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "state", "0")))
+
+
+def test_state_of_a_small_source_has_few_partitions_of_hours(spark, sf0001, tmp_path):
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "ck")
+    pipelines.pageviews_per_hour(spark, f"{sf0001}/website_pageviews.parquet", sink, checkpoint)
+    assert _state_partitions(f"{checkpoint}/pageviews") == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
