@@ -146,8 +146,8 @@ def conversion_inputs(spark: SparkSession, sessions_source: str, orders_source:
     o = (read_stream(spark, orders_source, SHOP_ORDERS.schema)
          .where(F.col(SID).isNotNull() & F.col("order_id").isNotNull())
          .select(SID, "order_id").dropDuplicates([SID, "order_id"]))
-    for name, pairs in (("session_sources", s), ("session_orders", o)):
-        run(_append(pairs, f"{sink}/{name}").option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+    run(*[start(_append(pairs, f"{sink}/{name}"), spark, source, f"{checkpoint}/{name}")
+          for name, pairs, source in (("session_sources", s, sessions_source), ("session_orders", o, orders_source))])
     return spark.read.parquet(f"{sink}/session_sources"), spark.read.parquet(f"{sink}/session_orders")
 
 

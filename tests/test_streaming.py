@@ -124,3 +124,9 @@ def test_state_of_a_small_source_has_few_partitions_of_hours(spark, sf0001, tmp_
     sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "ck")
     pipelines.pageviews_per_hour(spark, f"{sf0001}/website_pageviews.parquet", sink, checkpoint)
     assert _state_partitions(f"{checkpoint}/pageviews") == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_state_of_a_small_source_has_few_partitions_conversion(spark, sf0001, tmp_path):
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "ck")
+    pipelines.conversion_inputs(spark, f"{sf0001}/website_sessions.parquet", f"{sf0001}/shop_orders.parquet", sink, checkpoint)
+    assert _state_partitions(f"{checkpoint}/session_sources") == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
