@@ -158,7 +158,7 @@ def revenue_by_product(spark: SparkSession, items_source: str, products: DataFra
     totals = (items.join(products.select("product_id", "product_name"), "product_id")
               .groupBy("product_id", "product_name")
               .agg(F.count("*").alias("items"), F.sum("price_usd").cast("decimal(20,2)").alias("revenue")))
-    run(_overwrite_each_batch(totals, sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run(start(_overwrite_each_batch(totals, sink), spark, items_source, checkpoint))
     return spark.read.parquet(sink)
 
 
