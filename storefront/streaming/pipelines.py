@@ -177,7 +177,7 @@ def activity_bursts(spark: SparkSession, source: str, sink: str, checkpoint: str
               .agg(F.min("created_at").alias("burst_start"), F.max("created_at").alias("burst_end"),
                    F.count("*").alias("pageviews"))
               .select(SID, "burst_start", "burst_end", "pageviews"))
-    run(_overwrite_each_batch(bursts, sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run(start(_overwrite_each_batch(bursts, sink), spark, source, checkpoint))
     return spark.read.parquet(sink)
 
 

@@ -136,3 +136,9 @@ def test_state_of_a_small_source_has_few_partitions_revenue(spark, sf0001, tmp_p
     sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "ck")
     pipelines.revenue_by_product(spark, f"{sf0001}/order_items.parquet", spark.read.parquet(f"{sf0001}/products.parquet"), sink, checkpoint)
     assert _state_partitions(checkpoint) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_state_of_a_small_source_has_few_partitions_bursts(spark, sf0001, tmp_path):
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "ck")
+    pipelines.activity_bursts(spark, f"{sf0001}/website_pageviews.parquet", sink, checkpoint)
+    assert _state_partitions(checkpoint) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
