@@ -6,9 +6,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-
-def data_folder(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from duck import data_folder
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,6 @@
 """Real CSV files read in splits against the same lines in a table, and a folder load with known answers."""
 
-from conftest import data_folder
+from duck import data_folder
 from pyspark.sql import functions as F
 
 from storefront.jobs.common import lasting_warehouse

@@ -3,7 +3,7 @@
 from collections import Counter
 
 import pytest
-from conftest import data_folder
+from duck import data_folder
 
 from storefront.jobs import exports, releases
 from storefront.jobs.common import session_warehouse

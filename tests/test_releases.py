@@ -6,7 +6,7 @@ import subprocess
 import sys
 
 import pytest
-from conftest import data_folder
+from duck import data_folder
 from pyspark.sql import functions as F
 
 from storefront.jobs import conversion, releases
