@@ -89,38 +89,43 @@ def possible_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
             if len(shingle):
                 # The slot fixes a part of the hash; 32 more bits tell shingles apart well enough for a filter.
                 keys = pack(slot, short=shingle.astype(np.uint32))
-                sets = pack(slot[order][starts], sets=key[owner[order][starts]], lengths=np.diff(np.append(starts, len(order))).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([*keys.columns, sets["sets"], sets["lengths"]], ["slot", "short", "sets", "lengths"])
+                runs = owner[order][starts]
+                sizes = np.zeros(len(runs), np.int32)
+                first_run = np.unique(runs, return_index=True)[1]  # a set's size goes once, to the first slot that it has a shingle in
+                sizes[first_run] = np.diff(first)[runs[first_run]]
+                sets = pack(slot[order][starts], sets=key[runs], lengths=np.diff(np.append(starts, len(order))).astype(np.int32), sizes=sizes)
+                yield pa.RecordBatch.from_arrays([*keys.columns, *sets.columns[1:]], ["slot", "short", "sets", "lengths", "sizes"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(unpack(b["short"], np.uint32).copy(), unpack(b["sets"], np.uint64).copy(), unpack(b["lengths"], np.int32).copy()) for b in batches]
+        parts = [(unpack(b["short"], np.uint32).copy(), *(unpack(b[c], kind).copy() for c, kind in (("sets", np.uint64), ("lengths", np.int32), ("sizes", np.int32)))) for b in batches]
         if not parts:
             return
-        short, sets, lengths = (np.concatenate(x) for x in zip(*parts))
+        short, sets, lengths, sizes = (np.concatenate(x) for x in zip(*parts))
         del parts
         known, number, sent = np.unique(sets, return_inverse=True, return_counts=True)
+        sizes = np.bincount(number, weights=sizes, minlength=len(known)).astype(np.int64) // sent  # a set that several batches sent counts once
         owner = np.repeat(number.astype(np.int32), lengths)
         order = np.argsort(short, kind="stable")
         short, owner = short[order], owner[order]
         starts = run_starts(short)
         low, high = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
-        alone = np.repeat(low == high, np.diff(np.append(starts, len(short))))
-        private = np.bincount(owner[alone], minlength=len(known)) // sent  # a set that several batches sent counts once
-        size_here = np.bincount(owner, minlength=len(known)) // sent
-        yield pack(slot_of(mix(known), n), sets=known, private=private.astype(np.int32), sizes=size_here.astype(np.int32))
+        several = np.repeat(low != high, np.diff(np.append(starts, len(short))))
+        shared = np.bincount(owner[several], minlength=len(known)) // sent
+        use = (shared > 0) | (sizes > 0)  # most sets share nothing here: they need no row
+        yield pack(slot_of(mix(known[use]), n), sets=known[use], shared=shared[use].astype(np.int32), sizes=sizes[use].astype(np.int32))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(unpack(b["sets"], np.uint64).copy(), unpack(b["private"], np.int32).copy(), unpack(b["sizes"], np.int32).copy()) for b in batches]
+        parts = [(unpack(b["sets"], np.uint64).copy(), unpack(b["shared"], np.int32).copy(), unpack(b["sizes"], np.int32).copy()) for b in batches]
         if parts:
-            sets, private, sizes = (np.concatenate(x) for x in zip(*parts))
+            sets, shared, sizes = (np.concatenate(x) for x in zip(*parts))
             known, number = np.unique(sets, return_inverse=True)
-            sums = [pa.array(np.bincount(number, weights=x).astype(np.int64)) for x in (private, sizes)]
-            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), *sums], ["set_key", "private", "n"])
+            sums = [pa.array(np.bincount(number, weights=x).astype(np.int64)) for x in (shared, sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), *sums], ["set_key", "shared", "n"])
 
-    sent = texts.select("text").mapInArrow(send, "slot int, short binary, sets binary, lengths binary")
-    counts = to_slots(sent).mapInArrow(count, "slot int, sets binary, private binary, sizes binary")
-    counts = to_slots(counts).mapInArrow(total, "set_key long, private long, n long")
-    return counts.where(F.col("private") <= F.expr(f"n - (n * {percent} + 99) div 100")).select("set_key")
+    sent = texts.select("text").mapInArrow(send, "slot int, short binary, sets binary, lengths binary, sizes binary")
+    counts = to_slots(sent).mapInArrow(count, "slot int, sets binary, shared binary, sizes binary")
+    counts = to_slots(counts).mapInArrow(total, "set_key long, shared long, n long")
+    return counts.where(F.col("shared") >= F.expr(f"(n * {percent} + 99) div 100")).select("set_key")
 
 
 def filter_bits(keys: DataFrame) -> np.ndarray:
