@@ -211,6 +211,17 @@ def near_signatures(first: np.ndarray, n: np.ndarray, signature: np.ndarray, per
     return np.concatenate(left), np.concatenate(right)
 
 
+def meetings(prefix: DataFrame) -> DataFrame:
+    """``meeting, set_key``: the sets that meet at a shingle in one pair of blocks.
+
+    Copies with small changes meet at most shingles of their prefixes. Sets that meet several times are listed once, so
+    their signatures travel once.
+    """
+    pairs = prefix.groupBy("shingle", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    keys = pairs.agg(F.sort_array(F.collect_list("set_key")).alias("keys")).where("size(keys) > 1").select("keys").distinct()
+    return keys.select(F.xxhash64("keys").alias("meeting"), F.explode("keys").alias("set_key"))
+
+
 def families(sets: DataFrame, percent: int) -> DataFrame:
     """``set_key, family``: sets that can be linked, directly or through others, have the same family."""
     tokens = sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
@@ -223,8 +234,7 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
     prefix = ranked.where("rank <= places").select("set_key", "shingle", F.expr(f"(df + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
     # Sets that meet at a very frequent shingle are dealt into blocks; each pair of blocks is compared by itself.
     prefix = prefix.withColumn("block", F.expr("pmod(xxhash64(set_key), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    placed = prefix.join(signatures(sets, percent), "set_key")
-    met = placed.groupBy("shingle", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
+    met = meetings(prefix).join(signatures(sets, percent), "set_key").groupBy("meeting", "band").agg(
         F.collect_list("set_key").alias("keys"), F.collect_list("n").alias("n"), F.collect_list("signature").alias("signatures")).where("size(keys) > 1")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

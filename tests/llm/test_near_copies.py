@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from storefront.llm.near_copies import drop_near_copies, families, linked, members, near_copies, possible_sets
+from storefront.llm.near_copies import drop_near_copies, families, linked, meetings, members, near_copies, possible_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -85,3 +85,10 @@ def test_texts_that_only_share_passages_are_no_family(spark):
 def test_sets_at_a_frequent_shingle_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("storefront.llm.near_copies.BLOCK", 8)
     test_equals_comparison_of_all_pairs(spark)
+
+
+def test_sets_that_meet_often_are_listed_once(spark):
+    rows = [(key, shingle, 0, 0) for shingle in range(40) for key in (7, 3)] + [(key, 50, 0, 0) for key in (3, 7, 9)] + [(9, 60, 0, 0)]
+    met = meetings(spark.createDataFrame(rows, "set_key long, shingle long, block long, other long")).collect()
+    groups = {m.meeting: sorted(r.set_key for r in met if r.meeting == m.meeting) for m in met}
+    assert sorted(groups.values()) == [[3, 7], [3, 7, 9]]
