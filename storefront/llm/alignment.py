@@ -216,20 +216,16 @@ def pack_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block += 1
 
 
-def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each block with sums over their links, from the block's ``counts``."""
-    for b in batches:
-        for i in range(b.num_rows):
-            block = b.slice(i, 1)
-            sizes = np.frombuffer(block["sizes"][0].as_py(), "<i8")
-            planes = np.frombuffer(pa.decompress(block["used"][0].as_py(), 4 * int(sizes.sum()), "zstd"), np.uint8).reshape(4, -1)
-            used = np.ascontiguousarray(planes.T).view("<u4")[:, 0]
-            counts = block["counts"].flatten()
-            order = np.lexsort((counts.field("pair").to_numpy(), -counts.field("copies").to_numpy()))
-            bounds = np.append(0, np.cumsum(sizes))
-            sums = [np.diff(np.append(0, np.cumsum(counts.field(c).cast(pa.int64()).to_numpy()[order][used]))[bounds]) for c in ("best", "count")]
-            rows = block["rows"].flatten()
-            yield pa.RecordBatch.from_arrays([*rows.flatten(), pa.array(sizes), *map(pa.array, sums)], [*(f.name for f in rows.type), "n_links", "n_best", "count_sum"])
+def add_up(blocks: pa.Table, counts: pa.Table) -> pa.Table:
+    """The rows of one block with sums over their links, from ``number, best, count`` of the block's pairs."""
+    block = blocks.combine_chunks().to_batches()[0]
+    sizes = np.frombuffer(block["sizes"][0].as_py(), "<i8")
+    planes = np.frombuffer(pa.decompress(block["used"][0].as_py(), 4 * int(sizes.sum()), "zstd"), np.uint8).reshape(4, -1)
+    used = np.ascontiguousarray(planes.T).view("<u4")[:, 0]
+    order = np.argsort(counts["number"].to_numpy())
+    bounds = np.append(0, np.cumsum(sizes))
+    sums = [np.diff(np.append(0, np.cumsum(counts[c].to_numpy().astype(np.int64)[order][used]))[bounds]) for c in ("best", "count")]
+    return pa.table([block["rows"].flatten(), pa.array(sizes), *map(pa.array, sums)], ["rows", "n_links", "n_best", "count_sum"])
 
 
 def align_and_count(docs: DataFrame, byte_level: str, pieces: str, groups_as: Callable[[str], str] | None = None) -> DataFrame:
@@ -252,11 +248,12 @@ def align_and_count(docs: DataFrame, byte_level: str, pieces: str, groups_as: Ca
     path = new_scratch_path(spark, "links")
     packed.write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
-    uses = blocks.select("block", F.inline("pairs"))
+    uses = blocks.select("block", F.posexplode("pairs").alias("number", "use")).select("block", "number", "use.*")
     counts = uses.groupBy("pair").agg(F.sum("copies").alias("count")).withColumn("b", F.expr(f"pair & {(1 << SHIFT) - 1}"))
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
-    judged = counts.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
-    answers = uses.join(judged, "pair").groupBy("block").agg(F.collect_list(F.struct("pair", "copies", "count", "best")).alias("counts"))
-    return (blocks.join(answers, "block", "left").select("rows", "sizes", "used", "counts")
-            .mapInArrow(add_up, f"row {kind}, {ALIGNED_SCHEMA}, n_links long, n_best long, count_sum long")
-            .select("row.*", *[c for c in added if c != "links"]))
+    judged = counts.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).cast("int").alias("best"))
+    # Blocks meet their counts as sorted rows, one block at a time: gathered into arrays, those of a whole partition would fill the memory.
+    answers = uses.join(judged, "pair").select(F.col("block").alias("of_block"), "number", "best", "count")
+    summed = (blocks.select("block", "rows", "sizes", "used").groupBy("block").cogroup(answers.groupBy("of_block"))
+              .applyInArrow(add_up, f"rows struct<{fields}>, n_links long, n_best long, count_sum long"))
+    return summed.select("rows.*", "n_links", "n_best", "count_sum").select("row.*", *[c for c in added if c != "links"])
