@@ -79,6 +79,7 @@ class Aligner:
         alphabet = byte_level_alphabet()
         self.a = Tokenizer.from_buffer(byte_level)
         self.a.encode_special_tokens = True
+        self.a.model._resize_cache(0)  # parts come once, and each thread's cache would outlast the tokenizer in a worker used again
         model = sentencepiece_model_pb2.ModelProto.FromString(pieces)
         model.normalizer_spec.add_dummy_prefix = False  # texts come with their space
         self.b = SentencePieceProcessor(model_proto=model.SerializeToString())

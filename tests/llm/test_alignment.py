@@ -1,14 +1,17 @@
 """Groups, links and counts against a plain comparison of all byte ranges."""
 
+import ctypes
+import gc
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from storefront.llm.alignment import align, align_and_count
+from storefront.llm.alignment import Aligner, align, align_and_count
 
 A = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 B = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -60,3 +63,15 @@ def test_documents(spark):
         assert (r.n_links, r.n_best, r.count_sum) == (len(links), sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links))
     assert len(got.collect()) == counted.count() == len(rows) + 4
     assert align_and_count(docs.limit(0), A, B).count() == 0
+
+
+def test_memory_returns_with_each_aligner():
+    files = Path(A).read_bytes(), Path(B).read_bytes()
+    words = [f"{random.Random(i).getrandbits(60):x}" for i in range(60_000)]
+    held = []
+    for _ in range(5):
+        Aligner(*files).learn(words)
+        gc.collect()
+        ctypes.CDLL(None).malloc_trim(0)  # else what is freed still counts
+        held.append(int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6)
+    assert held[-1] - held[1] < 30, held
