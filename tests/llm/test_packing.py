@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from storefront.llm.byte_bpe import read_vocabulary
 from storefront.llm.packing import cutting_patterns, pack_documents
+from storefront.llm.queries import token_sequences
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -58,3 +59,9 @@ def test_short_documents_fill_sequences(spark):
         pieces = pack_documents(docs, vocabulary).groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
         assert pieces.sum() == 3000 * (words + 1) and pieces.max() <= 2048
         assert pieces.sum() >= 0.95 * 2048 * (len(pieces) - 1)
+
+
+def test_long_texts_are_read_a_few_at_a_time(spark, tmp_path):
+    spark.range(3).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    assert token_sequences(spark, str(tmp_path)).count() == 3 * -(-(100_000 // 5 + 1) // 2048)
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) * 100_000 < 32_000_000
