@@ -28,7 +28,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space and the text up to the next: no piece reaches beyond such a part.
 PART = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 NONE = np.int32(2**31 - 1)
-KNOWN_PARTS = 200_000  # how many parts an encoder remembers, and as many again that it used before
+KNOWN_PARTS = 400_000  # how many parts an encoder remembers, and as many again that it used before
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
